@@ -48,3 +48,12 @@ def insert_new_only(new_rows: DataFrame, stored: DataFrame,
     """
     firsts = first_records(new_rows, required=("transaction_id",), order=order)
     return drop_stored(firsts, stored).select(*new_rows.columns)
+
+
+# The same result in plain SQL (DuckDB dialect), for tests.
+INSERT_NEW_ONLY_SQL = """
+SELECT transaction_id, customer_id, amount, feature_1, feature_2, feature_3, event_time, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY event_time, seq, transaction_id) AS rn
+  FROM payment_records WHERE transaction_id IS NOT NULL)
+WHERE rn = 1 AND transaction_id NOT IN (SELECT transaction_id FROM decisions WHERE transaction_id IS NOT NULL)
+"""

@@ -35,7 +35,10 @@ def inspect_messages(messages: DataFrame, rules: DecisionRules = DEFAULT_RULES)
     df = df.withColumn("_doc_ok", M.is_single_json_value(F.col("_text")))
     df = df.withColumn("_falsy", F.col("_doc_ok") & M.is_falsy_document(F.col("_text")))
     df = df.withColumn("_object", F.col("_doc_ok") & ~F.col("_falsy") & M.is_json_object(F.col("_text")))
-    df = df.withColumn("_fields", F.when(F.col("_object"), M.payment_variants(F.col("_text"))))
+    # The one-element explode is a barrier for predicate pushdown: a later
+    # filter on the outcome is evaluated above it instead of copying the JSON
+    # parse into every field reference below it.
+    df = df.withColumn("_fields", F.explode(F.array(F.when(F.col("_object"), M.payment_variants(F.col("_text"))))))
     df = df.withColumn("_problems", F.when(F.col("_object"), M.field_problems(F.col("_fields"), rules.max_id_length)))
     error = (F.when(value.isNull(), F.lit("null message value"))
              .when(F.length(value) == 0, F.lit("empty message value"))

@@ -42,3 +42,28 @@ def status_of_scores(model_scores: DataFrame, model_version: str = CURRENT_MODEL
     s = usable_scores(model_scores, model_version)
     return s.select("transaction_id", F.col("ml_score").alias("score"),
                     classify_status(F.col("ml_score")).alias("status"))
+
+
+# The same results in plain SQL (DuckDB dialect), for tests.
+LATEST_MODEL_SCORES_SQL = """
+SELECT transaction_id,
+       CASE WHEN ml_score IS NOT NULL AND NOT isnan(ml_score) AND ml_score BETWEEN 0 AND 1
+            THEN ml_score END AS ml_score,
+       scored_at
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY scored_at DESC) AS rn
+      FROM model_scores WHERE model_version = 'rf-2026.03')
+WHERE rn = 1
+"""
+
+BINARY_PREDICTION_SQL = """
+SELECT transaction_id, ml_score, CASE WHEN ml_score > 0.5 THEN 1 ELSE 0 END AS prediction
+FROM model_scores
+WHERE model_version = 'rf-2026.03' AND ml_score IS NOT NULL AND NOT isnan(ml_score) AND ml_score BETWEEN 0 AND 1
+"""
+
+CLASSIFY_STATUS_SQL = """
+SELECT transaction_id, ml_score AS score,
+       CASE WHEN ml_score >= 0.85 THEN 'DECLINED' WHEN ml_score >= 0.65 THEN 'REVIEW' ELSE 'APPROVED' END AS status
+FROM model_scores
+WHERE model_version = 'rf-2026.03' AND ml_score IS NOT NULL AND NOT isnan(ml_score) AND ml_score BETWEEN 0 AND 1
+"""

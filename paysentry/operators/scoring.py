@@ -171,3 +171,78 @@ def python_model_scorer(model, transform=None) -> Callable[[DataFrame], DataFram
 def score_with(df: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a scorer (any ``DataFrame -> DataFrame`` adding ``ml_score``)."""
     return scorer(df)
+
+
+# The same results in plain SQL (DuckDB dialect), for tests.
+_LATEST_USABLE_SQL = """
+ms AS (
+  SELECT transaction_id, ml_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY scored_at DESC) AS rn
+    FROM model_scores WHERE model_version = 'rf-2026.03')
+  WHERE rn = 1 AND ml_score IS NOT NULL AND NOT isnan(ml_score) AND ml_score BETWEEN 0 AND 1)
+"""
+
+_KEPT_SQL = """
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY event_time, seq, transaction_id) AS rn
+    FROM payment_records
+    WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND event_time IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+_EARLIER_IN_WINDOW = """
+  ON e.customer_id = k.customer_id
+ AND e.event_time >= k.event_time - INTERVAL 60 SECOND
+ AND (e.event_time < k.event_time
+      OR (e.event_time = k.event_time AND (e.seq < k.seq OR (e.seq = k.seq AND e.transaction_id < k.transaction_id))))
+"""
+
+VELOCITY_RULE_SQL = "WITH " + _KEPT_SQL + "," + _LATEST_USABLE_SQL + """,
+counted AS (
+  SELECT k.transaction_id, count(e.transaction_id)::BIGINT AS recent_count
+  FROM kept k LEFT JOIN kept e """ + _EARLIER_IN_WINDOW + """
+  GROUP BY k.transaction_id)
+SELECT c.transaction_id, c.recent_count, ms.ml_score,
+       CASE WHEN c.recent_count >= 12 THEN least(ms.ml_score + 0.15e0, 0.99e0) ELSE ms.ml_score END AS score,
+       CASE WHEN c.recent_count >= 12 THEN 'VELOCITY_RULE' ELSE 'ML_MODEL' END AS reason
+FROM counted c JOIN ms USING (transaction_id)
+"""
+
+VELOCITY_ALERT_EVENTS_SQL = "WITH " + _KEPT_SQL + "," + _LATEST_USABLE_SQL + """,
+counted AS (
+  SELECT k.transaction_id, k.customer_id, k.event_time, count(e.transaction_id)::BIGINT AS recent_count
+  FROM kept k LEFT JOIN kept e """ + _EARLIER_IN_WINDOW + """
+  GROUP BY k.transaction_id, k.customer_id, k.event_time)
+SELECT c.transaction_id, c.customer_id, c.recent_count, c.event_time
+FROM counted c JOIN ms USING (transaction_id) WHERE c.recent_count >= 12
+"""
+
+# score_payments without processed_at, which is the time of the run.
+SCORE_PAYMENTS_SQL = "WITH " + _KEPT_SQL + "," + _LATEST_USABLE_SQL + """,
+rem AS (
+  SELECT k.*, ms.ml_score FROM kept k JOIN ms USING (transaction_id)
+  WHERE length(k.transaction_id) <= 100 AND length(k.customer_id) <= 100
+    AND isfinite(k.amount) AND isfinite(k.feature_1) AND isfinite(k.feature_2) AND isfinite(k.feature_3)),
+counted AS (
+  SELECT k.transaction_id, count(e.transaction_id)::BIGINT AS recent_count
+  FROM rem k LEFT JOIN rem e """ + _EARLIER_IN_WINDOW + """
+  GROUP BY k.transaction_id),
+decided AS (
+  SELECT r.*, c.recent_count,
+         CASE WHEN c.recent_count >= 12 THEN least(r.ml_score + 0.15e0, 0.99e0) ELSE r.ml_score END AS score
+  FROM rem r JOIN counted c USING (transaction_id))
+SELECT transaction_id, customer_id, amount, score,
+       CASE WHEN ml_score > 0.5 THEN 1 ELSE 0 END AS prediction,
+       CASE WHEN score >= 0.85 THEN 'DECLINED' WHEN score >= 0.65 THEN 'REVIEW' ELSE 'APPROVED' END AS status,
+       CASE WHEN recent_count >= 12 THEN 'VELOCITY_RULE' ELSE 'ML_MODEL' END AS reason,
+       event_time AS created_at
+FROM decided
+"""
+
+CUSTOM_SCORER_SQL = """
+SELECT transaction_id,
+       least(greatest(feature_1 + feature_2 * 0.5e0 + feature_3 * 0.2e0 - 0.4e0, 0e0), 1e0) AS ml_score
+FROM payment_records
+WHERE isfinite(feature_1) AND isfinite(feature_2) AND isfinite(feature_3)
+"""

@@ -230,3 +230,33 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
 
     ensure_package_on_executors(payments.sparkSession)
     return u.groupBy(key, "_shard").applyInPandas(count_group, out_schema)
+
+
+# The same results in plain SQL (DuckDB dialect), for tests.  KEPT_RECORDS_SQL
+# is the shared first step: the first record per transaction_id in arrival order.
+KEPT_RECORDS_SQL = """
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY event_time, seq, transaction_id) AS rn
+    FROM payment_records
+    WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND event_time IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+VELOCITY_COUNT_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT k.transaction_id, k.customer_id, k.event_time, count(e.transaction_id)::BIGINT AS recent_count
+FROM kept k LEFT JOIN kept e
+  ON e.customer_id = k.customer_id
+ AND e.event_time >= k.event_time - INTERVAL 60 SECOND
+ AND (e.event_time < k.event_time
+      OR (e.event_time = k.event_time AND (e.seq < k.seq OR (e.seq = k.seq AND e.transaction_id < k.transaction_id))))
+GROUP BY k.transaction_id, k.customer_id, k.event_time
+"""
+
+COUNT_RECENT_HISTORY_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT k.transaction_id, k.customer_id, k.event_time, count(d.id)::BIGINT AS recent_stored
+FROM kept k LEFT JOIN decisions d
+  ON d.customer_id = k.customer_id
+ AND d.created_at BETWEEN k.event_time - INTERVAL 60 SECOND AND k.event_time
+GROUP BY k.transaction_id, k.customer_id, k.event_time
+"""

@@ -304,11 +304,10 @@ def dashboard_refresh_job(spark, tables_dir, as_of=None, minutes=5):
     """One monitoring refresh as (panel, item, value) rows.
 
     Panels: status totals, throughput, reason breakdown, latency, velocity
-    suspects, recent high-risk decisions and top customers.  The decision
-    columns the panels use are read once and cached for the refresh.
+    suspects, recent high-risk decisions and top customers.  Each panel reads
+    only the columns it needs and the time panels prune by created_at.
     """
-    d = _decisions(spark, tables_dir).select("transaction_id", "customer_id", "score", "status", "reason",
-                                             "created_at", "processed_at")
+    d = _decisions(spark, tables_dir)
     panels = [
         monitoring.status_totals(d).select(F.lit("status_totals").alias("panel"), F.col("status").alias("item"),
                                            F.col("total").cast("double").alias("value")),
@@ -324,10 +323,7 @@ def dashboard_refresh_job(spark, tables_dir, as_of=None, minutes=5):
         monitoring.velocity_suspects(d, as_of, 1).select(F.lit("velocity_suspects").alias("panel"),
                                                          F.col("customer_id").alias("item"),
                                                          F.col("tx_count").cast("double").alias("value")),
-        monitoring.recent_high_risk(d.withColumn("id", F.lit(None).cast("long"))
-                                    .withColumn("amount", F.lit(None).cast("double"))
-                                    .withColumn("prediction", F.lit(None).cast("int")), as_of, minutes)
-        .select(F.lit("recent_high_risk").alias("panel"), F.col("transaction_id").alias("item"),
+        monitoring.recent_high_risk(d, as_of, minutes).select(F.lit("recent_high_risk").alias("panel"), F.col("transaction_id").alias("item"),
                 F.col("score").alias("value")),
         monitoring.top_risk_customers(d).select(F.lit("top_risk_customers").alias("panel"),
                                                 F.col("customer_id").alias("item"),
