@@ -86,9 +86,21 @@ def export_csv(df: DataFrame, folder: str, filename: str) -> str | None:
     return target if ok else None
 
 
+# Stand-in for a quoted empty string while reading: Spark would otherwise read
+# both an empty field (null) and "" (empty text) as null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an exported CSV back with a known schema."""
+    """Read an exported CSV back with a known schema (nulls and empty text kept apart)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
     opts = dict(CSV_OPTIONS)
+    opts["emptyValue"] = _EMPTY_MARK
     opts["mode"] = "FAILFAST"
     opts["multiLine"] = "true"
-    return spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return df.select(*cols)
