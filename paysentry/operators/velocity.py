@@ -187,11 +187,48 @@ def count_earlier_in_window(t: np.ndarray, seq: np.ndarray, probe: np.ndarray, w
     return np.where(probe, out, 0)
 
 
+def separate_keys(keys: np.ndarray, t: np.ndarray, window_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Map (key, time) to one number per row so different keys never share a window.
+
+    Each key gets its own range of numbers, ``code * span + (t - t_min)`` with
+    ``span`` wider than all times plus a window, so a count over
+    [x - window, x] only ever sees rows of the same key.  Returns the numbers
+    and the per-row key codes.
+    """
+    codes, _ = pd.factorize(keys, sort=False)
+    codes = codes.astype(np.int64)
+    if len(t) == 0:
+        return t.astype(np.int64), codes
+    t0 = int(t.min())
+    span = int(t.max()) - t0 + 2 * window_us + 1
+    return codes * span + (t.astype(np.int64) - t0), codes
+
+
+def count_earlier_per_key(keys, t: np.ndarray, seq: np.ndarray, probe: np.ndarray, window_us: int,
+                          history_keys=None, history_t: np.ndarray | None = None) -> np.ndarray:
+    """``count_earlier_in_window`` for many keys at once, in one vectorised pass.
+
+    Rows are visited by (key, seq); within a key the counting is unchanged,
+    and keys never see each other's rows.
+    """
+    n = len(t)
+    all_keys = np.concatenate([np.asarray(keys, dtype=object),
+                               np.asarray(history_keys if history_keys is not None else [], dtype=object)])
+    all_t = np.concatenate([t.astype(np.int64),
+                            (history_t if history_t is not None else np.zeros(0)).astype(np.int64)])
+    sep, codes = separate_keys(all_keys, all_t, window_us)
+    own_sep, hist_sep = sep[:n], sep[n:]
+    # visit by key code first so the fast path sees one ascending sequence
+    order_key = codes[:n] * (int(seq.max()) - int(seq.min()) + 1 if n else 1) + (seq - (int(seq.min()) if n else 0))
+    return count_earlier_in_window(own_sep, order_key, probe, window_us, history_t=hist_sep)
+
+
 def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key: str = "customer_id",
                      time_col: str = "event_time", seq_col: str = "seq",
                      history_time: str = "created_at",
                      window_seconds: int = DEFAULT_RULES.velocity_window_seconds,
                      shard_seconds: int = DEFAULT_SHARD_SECONDS,
+                     key_buckets: int | None = None,
                      out_col: str = "recent_count") -> DataFrame:
     """Count, per payment, earlier-arrived payments and stored history in the window.
 
@@ -199,11 +236,17 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
     time in [t - window, t], plus ``history`` rows of the key with
     ``history_time`` in that range.  A late payment is counted against what had
     arrived before it, as a stream would decide it on arrival.
+
+    Work is grouped by (event-time shard, hash bucket of the key): one pandas
+    call handles all keys of a bucket at once, and a busy key is still split
+    by shard.  ``key_buckets`` defaults to the shuffle partition count.
     """
     window_us = window_seconds * MICROS_PER_SECOND
     shard_us = shard_seconds * MICROS_PER_SECOND
+    spark = payments.sparkSession
+    buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = payments.columns
-    p = _shard_columns(payments, time_col, window_us, shard_us, copy_to_next=True)
+    p = _shard_columns(payments.filter(F.col(key).isNotNull()), time_col, window_us, shard_us, copy_to_next=True)
     p = p.withColumn("_s", F.col(seq_col).cast("long")).withColumn("_hist", F.lit(False))
     if history is not None:
         h = history.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
@@ -214,6 +257,7 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
         u = p.unionByName(h, allowMissingColumns=True)
     else:
         u = p
+    u = u.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     in_schema = u.schema
     out_schema = T.StructType([in_schema[c] for c in cols] + [T.StructField(out_col, T.LongType())])
 
@@ -221,15 +265,17 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
         is_hist = pdf["_hist"].to_numpy(dtype=bool)
         pay = pdf.loc[~is_hist]
         own = pay["_own"].to_numpy(dtype=bool)
-        counts = count_earlier_in_window(pay["_t"].to_numpy(dtype=np.int64),
-                                         pay["_s"].to_numpy(dtype=np.int64), own, window_us,
-                                         history_t=pdf.loc[is_hist, "_t"].to_numpy(dtype=np.int64))
+        hist = pdf.loc[is_hist]
+        counts = count_earlier_per_key(pay[key].to_numpy(dtype=object), pay["_t"].to_numpy(dtype=np.int64),
+                                       pay["_s"].to_numpy(dtype=np.int64), own, window_us,
+                                       history_keys=hist[key].to_numpy(dtype=object),
+                                       history_t=hist["_t"].to_numpy(dtype=np.int64))
         res = pay.loc[own, cols].copy()
         res[out_col] = counts[own]
         return res
 
-    ensure_package_on_executors(payments.sparkSession)
-    return u.groupBy(key, "_shard").applyInPandas(count_group, out_schema)
+    ensure_package_on_executors(spark)
+    return u.groupBy("_shard", "_bucket").applyInPandas(count_group, out_schema)
 
 
 # The same results in plain SQL (DuckDB dialect), for tests.  KEPT_RECORDS_SQL

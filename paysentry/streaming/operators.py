@@ -6,8 +6,8 @@ that need history keep it in state:
 * ``first_delivery`` keeps, per transaction_id, whether a valid payment was
   already passed on; in each micro-batch the lowest ``seq`` of an unseen id
   passes.  Redeliveries hours later are dropped; a late first copy passes.
-* ``velocity_on_arrival`` keeps, per (customer_id, event-time shard), the event
-  times of the payments already seen.  Each new payment is counted against
+* ``velocity_on_arrival`` keeps, per (event-time shard, customer bucket), the
+  customers and event times of the payments already seen.  Each new payment is counted against
   that state and against payments earlier in its own micro-batch, in ``seq``
   order, so the result does not depend on how the stream is cut into batches.
 
@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_SECONDS
 from paysentry.functions.timeutil import MICROS_PER_SECOND
-from paysentry.operators.velocity import _shard_columns, count_earlier_in_window
+from paysentry.operators.velocity import _shard_columns, count_earlier_per_key
 from paysentry.session import ensure_package_on_executors
 
 
@@ -54,28 +54,45 @@ def first_delivery(payments: DataFrame, key: str = "transaction_id", seq_col: st
 
 def velocity_on_arrival(payments: DataFrame, key: str = "customer_id", time_col: str = "event_time",
                         seq_col: str = "seq", window_seconds: int = DEFAULT_RULES.velocity_window_seconds,
-                        shard_seconds: int = DEFAULT_SHARD_SECONDS, out_col: str = "recent_count") -> DataFrame:
-    """Count, per payment on arrival, the key's earlier-arrived payments within the window."""
+                        shard_seconds: int = DEFAULT_SHARD_SECONDS, key_buckets: int | None = None,
+                        out_col: str = "recent_count") -> DataFrame:
+    """Count, per payment on arrival, the key's earlier-arrived payments within the window.
+
+    State is kept per (event-time shard, hash bucket of the key): the keys and
+    event times already seen there.  A busy key is split by shard; quiet keys
+    share a bucket, so one pandas call serves many of them.
+    """
     window_us = window_seconds * MICROS_PER_SECOND
     shard_us = shard_seconds * MICROS_PER_SECOND
+    spark = payments.sparkSession
+    buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = payments.columns
-    sharded = _shard_columns(payments, time_col, window_us, shard_us, copy_to_next=True)
-    sharded = sharded.withColumn("_s", F.col(seq_col).cast("long"))
+    sharded = _shard_columns(payments.filter(F.col(key).isNotNull()), time_col, window_us, shard_us,
+                             copy_to_next=True)
+    sharded = (sharded.withColumn("_s", F.col(seq_col).cast("long"))
+               .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))))
     out_schema = T.StructType([payments.schema[c] for c in cols] + [T.StructField(out_col, T.LongType())])
 
     def count(_key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(pdfs), ignore_index=True)
         if batch.empty:
             return
-        seen = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.zeros(0, dtype=np.int64)
+        if state.exists:
+            seen_keys = np.asarray(state.get[0], dtype=object)
+            seen_t = np.asarray(state.get[1], dtype=np.int64)
+        else:
+            seen_keys = np.zeros(0, dtype=object)
+            seen_t = np.zeros(0, dtype=np.int64)
+        keys = batch[key].to_numpy(dtype=object)
         t = batch["_t"].to_numpy(dtype=np.int64)
         own = batch["_own"].to_numpy(dtype=bool)
-        counts = count_earlier_in_window(t, batch["_s"].to_numpy(dtype=np.int64), own, window_us, history_t=seen)
-        state.update((np.sort(np.concatenate([seen, t])).tolist(),))
+        counts = count_earlier_per_key(keys, t, batch["_s"].to_numpy(dtype=np.int64), own, window_us,
+                                       history_keys=seen_keys, history_t=seen_t)
+        state.update((np.concatenate([seen_keys, keys]).tolist(), np.concatenate([seen_t, t]).tolist()))
         res = batch.loc[own, cols].copy()
         res[out_col] = counts[own]
         yield res
 
-    ensure_package_on_executors(payments.sparkSession)
-    return sharded.groupBy(key, "_shard").applyInPandasWithState(
-        count, out_schema, "times array<long>", "append", GroupStateTimeout.NoTimeout)
+    ensure_package_on_executors(spark)
+    return sharded.groupBy("_shard", "_bucket").applyInPandasWithState(
+        count, out_schema, "keys array<string>, times array<long>", "append", GroupStateTimeout.NoTimeout)
