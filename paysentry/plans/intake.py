@@ -111,3 +111,14 @@ def dead_letter_summary(messages: DataFrame, model_scores: DataFrame) -> DataFra
     failed = classify_for_scoring(distinct_messages(messages), model_scores).filter(F.col("outcome") == INVALID)
     return (failed.groupBy(utc_date(F.col("event_time")).alias("day"), error_kind(F.col("error")).alias("kind"))
             .agg(F.count(F.lit(1)).alias("dead_letters")))
+
+
+# The same result in plain SQL (DuckDB dialect), for tests.
+LATE_ARRIVAL_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT seq, event_time FROM payment_messages),
+h AS (SELECT seq, event_time,
+             max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+      FROM m)
+SELECT seq, event_time, ((epoch_us(high) - epoch_us(event_time)) / 1000.0)::DOUBLE AS lateness_ms
+FROM h WHERE event_time < high
+"""

@@ -344,3 +344,5 @@ WITH c AS (
 SELECT id, transaction_id, reason, recent_count FROM c
 WHERE (reason = 'VELOCITY_RULE' AND recent_count < 12) OR (reason = 'ML_MODEL' AND recent_count >= 12)
 """
+
+EXPORT_FULL_DATASET_SQL = FULL_DATASET_SQL + " LIMIT 10000"

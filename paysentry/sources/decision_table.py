@@ -90,3 +90,17 @@ class DecisionTable:
 
     def append(self, rows: DataFrame) -> int:
         return write_scored(rows, self.path)
+
+
+# The stored table read back, and as written with its partition column, in
+# plain SQL (DuckDB dialect), for tests.
+READ_SCORED_SQL = """
+SELECT id, transaction_id, customer_id, amount, score, prediction, status, reason, created_at, processed_at
+FROM decisions
+"""
+
+WRITE_SCORED_SQL = """
+SELECT id, transaction_id, customer_id, amount, score, prediction, status, reason, created_at, processed_at,
+       (DATE '1970-01-01' + CAST(epoch_us(created_at) // 86400000000 AS INTEGER)) AS created_date
+FROM decisions
+"""

@@ -283,3 +283,12 @@ def stream_monitoring_job(spark, tables_dir, out_dir=None) -> DataFrame:
     for p in panels[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Final results of the streaming jobs in plain SQL (DuckDB dialect), for tests.
+READ_PAYMENT_STREAM_SQL = "SELECT seq, kafka_partition, kafka_offset, event_time, value FROM payment_messages"
+
+STREAM_THROUGHPUT_SQL = """
+SELECT to_timestamp((epoch_us(created_at) // 60000000) * 60) AS minute, count(*)::BIGINT AS tx_count
+FROM decisions GROUP BY 1
+"""
