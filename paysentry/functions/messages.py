@@ -3,9 +3,11 @@
 A message body is bytes.  It is accepted as a document when it is valid UTF-8
 holding exactly one JSON value (white space around it allowed).  Spark's JSON
 readers stop after the first value and ignore what follows, so the check wraps
-the text twice: ``[text]`` must be an array of one element and
-``[text,text]`` an array of two.  Trailing text, a second value or an early
-closing bracket all break one of the two counts.
+the text twice: ``[text]`` must be an array of one element and ``[text,0]``
+an array of two.  Both wrappings read identically up to the end of the text,
+so if the outer array closed inside the text both counts would be equal;
+trailing text, a second value or an early closing bracket therefore break one
+of the two counts.
 
 Payment fields are read with ``from_json`` into ``variant`` columns: the JSON
 reader keeps the last value of a repeated key, and ``schema_of_variant`` tells
@@ -42,7 +44,7 @@ def utf8_text(value: Column) -> Column:
 def is_single_json_value(text: Column) -> Column:
     """True when the text holds exactly one JSON value and nothing else."""
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(","), text, F.lit("]")))
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     return F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 
@@ -80,18 +82,20 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def coerce_id(v: Column) -> Column:
+def coerce_id(v: Column, typ: Column | None = None) -> Column:
     """The id text when the JSON value is a string, else null."""
-    return F.when(json_type(v) == "STRING", F.variant_get(v, "$", "string"))
+    typ = json_type(v) if typ is None else typ
+    return F.when(typ == "STRING", F.variant_get(v, "$", "string"))
 
 
-def coerce_number(v: Column) -> Column:
+def coerce_number(v: Column, typ: Column | None = None) -> Column:
     """A payment number as double.
 
     Accepts a JSON number, text holding a JSON-syntax number, or a boolean
-    (true 1.0, false 0.0).  Anything else gives null.
+    (true 1.0, false 0.0).  Anything else gives null.  ``typ`` is the
+    variant's type name when already computed.
     """
-    typ = json_type(v)
+    typ = json_type(v) if typ is None else typ
     as_text = F.variant_get(v, "$", "string")
     return (F.when(typ.isin(*_NUMBER_TYPES) | typ.startswith("DECIMAL"), F.variant_get(v, "$", "double"))
             .when(typ == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
@@ -103,23 +107,30 @@ def is_finite(x: Column) -> Column:
     return F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), F.lit(False))
 
 
+def field_problem(name: str, present: Column, typ: Column, value: Column,
+                  max_id_length: int = DEFAULT_RULES.max_id_length) -> Column:
+    """Text naming what is wrong with one payment field (null when it is fine).
+
+    ``present`` is false for a missing key, ``typ`` the JSON type name and
+    ``value`` the coerced value.
+    """
+    missing = ~present | (typ == "VOID")
+    if name in ID_FIELDS:
+        return (F.when(missing, F.lit(f"missing or null {name}"))
+                .when(typ != "STRING", F.concat(F.lit(f"{name} is not a string but "), typ))
+                .when(F.char_length(value) > max_id_length,
+                      F.lit(f"{name} longer than {max_id_length} characters")))
+    return (F.when(missing, F.lit(f"missing or null {name}"))
+            .when(value.isNull(), F.concat(F.lit(f"{name} is not a number: "), typ))
+            .when(~is_finite(value), F.lit(f"{name} is not finite")))
+
+
 def field_problems(fields: Column, max_id_length: int = DEFAULT_RULES.max_id_length) -> Column:
     """Array of texts naming what is wrong with each payment field (empty when valid)."""
     problems = []
-    for name in ID_FIELDS:
-        v = fields.getField(name)
-        typ = json_type(v)
-        text = coerce_id(v)
-        problems.append(
-            F.when(v.isNull() | (typ == "VOID"), F.lit(f"missing or null {name}"))
-            .when(typ != "STRING", F.concat(F.lit(f"{name} is not a string but "), typ))
-            .when(F.char_length(text) > max_id_length, F.lit(f"{name} longer than {max_id_length} characters")))
-    for name in NUMERIC_FIELDS:
+    for name in PAYMENT_FIELDS:
         v = fields.getField(name)
         typ = json_type(v)
-        num = coerce_number(v)
-        problems.append(
-            F.when(v.isNull() | (typ == "VOID"), F.lit(f"missing or null {name}"))
-            .when(num.isNull(), F.concat(F.lit(f"{name} is not a number: "), typ))
-            .when(~is_finite(num), F.lit(f"{name} is not finite")))
+        value = coerce_id(v, typ) if name in ID_FIELDS else coerce_number(v, typ)
+        problems.append(field_problem(name, v.isNotNull(), typ, value, max_id_length))
     return F.filter(F.array(*problems), lambda p: p.isNotNull())

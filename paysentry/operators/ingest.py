@@ -17,29 +17,43 @@ from pyspark.sql import functions as F
 
 from paysentry.config import DEFAULT_RULES, DecisionRules
 from paysentry.functions import messages as M
-from paysentry.schemas import ID_FIELDS, NUMERIC_FIELDS, PAYMENT_FIELDS
+from paysentry.schemas import ID_FIELDS, PAYMENT_FIELDS
 
 VALID = "valid"
 SKIPPED = "skipped"
 INVALID = "invalid"
 
 
-def inspect_messages(messages: DataFrame, rules: DecisionRules = DEFAULT_RULES) -> DataFrame:
+def inspect_messages(messages: DataFrame, rules: DecisionRules = DEFAULT_RULES,
+                     keep_skipped: bool = True) -> DataFrame:
     """Add ``doc``, ``outcome``, ``error`` and the six typed payment fields.
 
     The typed fields are null unless the message is valid.  ``doc`` is the
-    decoded text when it holds exactly one JSON value.
+    decoded text when it holds exactly one JSON value.  With
+    ``keep_skipped=False`` falsy documents are dropped before any field is read.
     """
     value = F.col("value")
     df = messages.withColumn("_text", M.utf8_text(value))
     df = df.withColumn("_doc_ok", M.is_single_json_value(F.col("_text")))
     df = df.withColumn("_falsy", F.col("_doc_ok") & M.is_falsy_document(F.col("_text")))
+    if not keep_skipped:
+        df = df.filter(~F.col("_falsy"))
     df = df.withColumn("_object", F.col("_doc_ok") & ~F.col("_falsy") & M.is_json_object(F.col("_text")))
     # The one-element explode is a barrier for predicate pushdown: a later
     # filter on the outcome is evaluated above it instead of copying the JSON
     # parse into every field reference below it.
     df = df.withColumn("_fields", F.explode(F.array(F.when(F.col("_object"), M.payment_variants(F.col("_text"))))))
-    df = df.withColumn("_problems", F.when(F.col("_object"), M.field_problems(F.col("_fields"), rules.max_id_length)))
+    # Each field's JSON type and coerced value are computed once, in their own
+    # projections, and reused by the checks and the typed output.
+    f = F.col("_fields")
+    df = df.select("*", *[M.json_type(f.getField(n)).alias(f"_ty_{n}") for n in PAYMENT_FIELDS])
+    df = df.select("*", *[(M.coerce_id(f.getField(n), F.col(f"_ty_{n}")) if n in ID_FIELDS
+                           else M.coerce_number(f.getField(n), F.col(f"_ty_{n}"))).alias(f"_v_{n}")
+                          for n in PAYMENT_FIELDS])
+    problems = [M.field_problem(n, f.getField(n).isNotNull(), F.col(f"_ty_{n}"), F.col(f"_v_{n}"),
+                                rules.max_id_length) for n in PAYMENT_FIELDS]
+    df = df.withColumn("_problems", F.when(F.col("_object"),
+                                           F.filter(F.array(*problems), lambda p: p.isNotNull())))
     error = (F.when(value.isNull(), F.lit("null message value"))
              .when(F.length(value) == 0, F.lit("empty message value"))
              .when(F.col("_text").isNull(), F.lit("message value is not valid UTF-8"))
@@ -52,11 +66,13 @@ def inspect_messages(messages: DataFrame, rules: DecisionRules = DEFAULT_RULES)
                .otherwise(F.lit(VALID)))
     df = df.withColumn("error", error).withColumn("outcome", outcome)
     valid = F.col("outcome") == VALID
-    typed = [F.when(valid, M.coerce_id(F.col("_fields").getField(n))).alias(n) for n in ID_FIELDS]
-    typed += [F.when(valid, M.coerce_number(F.col("_fields").getField(n))).alias(n) for n in NUMERIC_FIELDS]
+    typed = [F.when(valid, F.col(f"_v_{n}")).alias(n) for n in PAYMENT_FIELDS]
     doc = F.when(F.col("_doc_ok"), F.col("_text")).alias("doc")
     keep = [c for c in messages.columns]
-    return df.select(*keep, doc, "outcome", "error", *typed)
+    out = df.select(*keep, doc, "outcome", "error", *typed)
+    # A second one-element explode: filters on the outcome stay above it and
+    # do not repeat the field checks.
+    return out.select(F.explode(F.array(F.struct(*out.columns))).alias("_r")).select("_r.*")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -87,7 +103,7 @@ def validate_payments(messages: DataFrame, rules: DecisionRules = DEFAULT_RULES)
     The six fields are typed (ids exactly as written, numbers coerced to
     double) and null unless ``is_valid``.
     """
-    df = inspect_messages(messages, rules).filter(F.col("outcome") != SKIPPED)
+    df = inspect_messages(messages, rules, keep_skipped=False)
     return df.select("seq", "event_time", *PAYMENT_FIELDS, (F.col("outcome") == VALID).alias("is_valid"))
 
 

@@ -187,39 +187,47 @@ def count_earlier_in_window(t: np.ndarray, seq: np.ndarray, probe: np.ndarray, w
     return np.where(probe, out, 0)
 
 
-def separate_keys(keys: np.ndarray, t: np.ndarray, window_us: int) -> tuple[np.ndarray, np.ndarray]:
-    """Map (key, time) to one number per row so different keys never share a window.
+def separate_keys(codes: np.ndarray, t: np.ndarray, window_us: int) -> np.ndarray:
+    """Map (key code, time) to one number per row so different keys never share a window.
 
     Each key gets its own range of numbers, ``code * span + (t - t_min)`` with
     ``span`` wider than all times plus a window, so a count over
-    [x - window, x] only ever sees rows of the same key.  Returns the numbers
-    and the per-row key codes.
+    [x - window, x] only ever sees rows of the same key.
     """
-    codes, _ = pd.factorize(keys, sort=False)
-    codes = codes.astype(np.int64)
     if len(t) == 0:
-        return t.astype(np.int64), codes
+        return t.astype(np.int64)
     t0 = int(t.min())
     span = int(t.max()) - t0 + 2 * window_us + 1
-    return codes * span + (t.astype(np.int64) - t0), codes
+    return codes.astype(np.int64) * span + (t.astype(np.int64) - t0)
 
 
-def count_earlier_per_key(keys, t: np.ndarray, seq: np.ndarray, probe: np.ndarray, window_us: int,
-                          history_keys=None, history_t: np.ndarray | None = None) -> np.ndarray:
+def key_codes(*columns) -> np.ndarray:
+    """One integer code per distinct combination of the given key columns."""
+    if len(columns) == 1:
+        return pd.factorize(np.asarray(columns[0], dtype=object))[0].astype(np.int64)
+    frame = pd.DataFrame({f"k{i}": c for i, c in enumerate(columns)})
+    return frame.groupby(list(frame.columns), sort=False, dropna=False).ngroup().to_numpy(dtype=np.int64)
+
+
+def count_earlier_per_key(codes: np.ndarray, t: np.ndarray, seq: np.ndarray, probe: np.ndarray, window_us: int,
+                          history_codes: np.ndarray | None = None,
+                          history_t: np.ndarray | None = None) -> np.ndarray:
     """``count_earlier_in_window`` for many keys at once, in one vectorised pass.
 
-    Rows are visited by (key, seq); within a key the counting is unchanged,
-    and keys never see each other's rows.
+    ``codes`` identify the key of each row (``history_codes`` those of the
+    history rows, in the same coding).  Rows are visited by (key, seq); within
+    a key the counting is unchanged, and keys never see each other's rows.
     """
     n = len(t)
-    all_keys = np.concatenate([np.asarray(keys, dtype=object),
-                               np.asarray(history_keys if history_keys is not None else [], dtype=object)])
-    all_t = np.concatenate([t.astype(np.int64),
-                            (history_t if history_t is not None else np.zeros(0)).astype(np.int64)])
-    sep, codes = separate_keys(all_keys, all_t, window_us)
+    hc = history_codes if history_codes is not None else np.zeros(0, dtype=np.int64)
+    ht = history_t if history_t is not None else np.zeros(0, dtype=np.int64)
+    sep = separate_keys(np.concatenate([codes, hc]), np.concatenate([t.astype(np.int64), ht.astype(np.int64)]),
+                        window_us)
     own_sep, hist_sep = sep[:n], sep[n:]
-    # visit by key code first so the fast path sees one ascending sequence
-    order_key = codes[:n] * (int(seq.max()) - int(seq.min()) + 1 if n else 1) + (seq - (int(seq.min()) if n else 0))
+    if n == 0:
+        return np.zeros(0, dtype=np.int64)
+    s0 = int(seq.min())
+    order_key = codes * (int(seq.max()) - s0 + 1) + (seq - s0)
     return count_earlier_in_window(own_sep, order_key, probe, window_us, history_t=hist_sep)
 
 
@@ -237,9 +245,10 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
     ``history_time`` in that range.  A late payment is counted against what had
     arrived before it, as a stream would decide it on arrival.
 
-    Work is grouped by (event-time shard, hash bucket of the key): one pandas
-    call handles all keys of a bucket at once, and a busy key is still split
-    by shard.  ``key_buckets`` defaults to the shuffle partition count.
+    Work is grouped by a hash of (key, event-time shard) into ``key_buckets``
+    groups (default: the shuffle partition count); one pandas call counts all
+    (key, shard) pairs of a group at once, and a busy key is still split by
+    shard, so no group holds more than one shard of any key.
     """
     window_us = window_seconds * MICROS_PER_SECOND
     shard_us = shard_seconds * MICROS_PER_SECOND
@@ -257,7 +266,7 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
         u = p.unionByName(h, allowMissingColumns=True)
     else:
         u = p
-    u = u.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    u = u.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key), F.col("_shard")), F.lit(buckets)))
     in_schema = u.schema
     out_schema = T.StructType([in_schema[c] for c in cols] + [T.StructField(out_col, T.LongType())])
 
@@ -265,17 +274,17 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
         is_hist = pdf["_hist"].to_numpy(dtype=bool)
         pay = pdf.loc[~is_hist]
         own = pay["_own"].to_numpy(dtype=bool)
-        hist = pdf.loc[is_hist]
-        counts = count_earlier_per_key(pay[key].to_numpy(dtype=object), pay["_t"].to_numpy(dtype=np.int64),
+        codes = key_codes(pdf[key].to_numpy(dtype=object), pdf["_shard"].to_numpy(dtype=np.int64))
+        counts = count_earlier_per_key(codes[~is_hist], pay["_t"].to_numpy(dtype=np.int64),
                                        pay["_s"].to_numpy(dtype=np.int64), own, window_us,
-                                       history_keys=hist[key].to_numpy(dtype=object),
-                                       history_t=hist["_t"].to_numpy(dtype=np.int64))
+                                       history_codes=codes[is_hist],
+                                       history_t=pdf.loc[is_hist, "_t"].to_numpy(dtype=np.int64))
         res = pay.loc[own, cols].copy()
         res[out_col] = counts[own]
         return res
 
     ensure_package_on_executors(spark)
-    return u.groupBy("_shard", "_bucket").applyInPandas(count_group, out_schema)
+    return u.groupBy("_bucket").applyInPandas(count_group, out_schema)
 
 
 # The same results in plain SQL (DuckDB dialect), for tests.  KEPT_RECORDS_SQL

@@ -37,6 +37,11 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or new_output_dir(spark, name)
 
 
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table, spread over all cores for JSON decoding."""
+    return tables.spread(tables.payment_messages(spark, tables_dir))
+
+
 # --- model scores -------------------------------------------------------------------
 
 def latest_model_scores_job(spark, tables_dir, model_version=CURRENT_MODEL_VERSION) -> DataFrame:
@@ -135,17 +140,17 @@ def publish_payments_job(spark, tables_dir, out_dir=None) -> DataFrame:
 # --- messages -----------------------------------------------------------------------
 
 def decode_messages_job(spark, tables_dir) -> DataFrame:
-    return decode_messages(tables.payment_messages(spark, tables_dir))
+    return decode_messages(_messages(spark, tables_dir))
 
 
 def validate_payments_job(spark, tables_dir) -> DataFrame:
-    return validate_payments(tables.payment_messages(spark, tables_dir))
+    return validate_payments(_messages(spark, tables_dir))
 
 
 def route_failures_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Write valid payments for scoring and failures to the dead letters; return the failures."""
     base = _out(spark, out_dir, "routed")
-    payments, failures = route_failures(tables.payment_messages(spark, tables_dir))
+    payments, failures = route_failures(_messages(spark, tables_dir))
     payments.write.mode("append").parquet(f"{base}/payments")
     write_dead_letters(failures, f"{base}/dead_letters")
     return read_dead_letters(spark, f"{base}/dead_letters").select("seq", "value", "error")
@@ -153,7 +158,7 @@ def route_failures_job(spark, tables_dir, out_dir=None) -> DataFrame:
 
 def write_dead_letters_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Invalid messages and valid ones without a usable score, written to the dead-letter folder."""
-    classified = pipeline.classify_for_scoring(tables.payment_messages(spark, tables_dir),
+    classified = pipeline.classify_for_scoring(_messages(spark, tables_dir),
                                                tables.model_scores(spark, tables_dir))
     path = _out(spark, out_dir, "dead_letters")
     write_dead_letters(classified.filter(F.col("outcome") == "invalid"), path)
@@ -162,12 +167,12 @@ def write_dead_letters_job(spark, tables_dir, out_dir=None) -> DataFrame:
 
 def ingest_and_quarantine_job(spark, tables_dir, out_dir=None) -> DataFrame:
     base = _out(spark, out_dir, "ingest")
-    return pipeline.ingest_and_quarantine(tables.payment_messages(spark, tables_dir),
+    return pipeline.ingest_and_quarantine(_messages(spark, tables_dir),
                                           f"{base}/payments", f"{base}/quarantine")
 
 
 def duplicate_delivery_report_job(spark, tables_dir) -> DataFrame:
-    return intake.duplicate_delivery_report(tables.payment_messages(spark, tables_dir))
+    return intake.duplicate_delivery_report(_messages(spark, tables_dir))
 
 
 def late_arrival_report_job(spark, tables_dir) -> DataFrame:
@@ -175,12 +180,12 @@ def late_arrival_report_job(spark, tables_dir) -> DataFrame:
 
 
 def dead_letter_summary_job(spark, tables_dir) -> DataFrame:
-    return intake.dead_letter_summary(tables.payment_messages(spark, tables_dir),
+    return intake.dead_letter_summary(_messages(spark, tables_dir),
                                       tables.model_scores(spark, tables_dir))
 
 
 def intake_reconciliation_job(spark, tables_dir) -> DataFrame:
-    return pipeline.intake_reconciliation(tables.payment_messages(spark, tables_dir),
+    return pipeline.intake_reconciliation(_messages(spark, tables_dir),
                                           tables.model_scores(spark, tables_dir),
                                           tables.decisions(spark, tables_dir))
 
@@ -189,7 +194,7 @@ def score_message_backlog_job(spark, tables_dir, table_path=None, dead_letter_pa
                               shard_seconds=DEFAULT_SHARD_SECONDS) -> DataFrame:
     """Score all stored messages into a decision table over the stored decisions."""
     table = DecisionTable(spark, _out(spark, table_path, "decisions"), baseline=tables.decisions(spark, tables_dir))
-    res = pipeline.score_message_backlog(tables.payment_messages(spark, tables_dir),
+    res = pipeline.score_message_backlog(_messages(spark, tables_dir),
                                          tables.model_scores(spark, tables_dir), table,
                                          _out(spark, dead_letter_path, "dead_letters"),
                                          shard_seconds=shard_seconds)

@@ -31,3 +31,16 @@ def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labelled_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "labelled_payments")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores before CPU-heavy parsing.
+
+    A large input already has many splits and is returned unchanged; a small
+    one (say one Parquet file with one row group) would otherwise decode all its
+    messages in a single task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

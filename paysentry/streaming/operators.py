@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_SECONDS
 from paysentry.functions.timeutil import MICROS_PER_SECOND
-from paysentry.operators.velocity import _shard_columns, count_earlier_per_key
+from paysentry.operators.velocity import _shard_columns, count_earlier_per_key, key_codes
 from paysentry.session import ensure_package_on_executors
 
 
@@ -86,8 +86,9 @@ def velocity_on_arrival(payments: DataFrame, key: str = "customer_id", time_col:
         keys = batch[key].to_numpy(dtype=object)
         t = batch["_t"].to_numpy(dtype=np.int64)
         own = batch["_own"].to_numpy(dtype=bool)
-        counts = count_earlier_per_key(keys, t, batch["_s"].to_numpy(dtype=np.int64), own, window_us,
-                                       history_keys=seen_keys, history_t=seen_t)
+        codes = key_codes(np.concatenate([keys, seen_keys]))
+        counts = count_earlier_per_key(codes[:len(keys)], t, batch["_s"].to_numpy(dtype=np.int64), own, window_us,
+                                       history_codes=codes[len(keys):], history_t=seen_t)
         state.update((np.concatenate([seen_keys, keys]).tolist(), np.concatenate([seen_t, t]).tolist()))
         res = batch.loc[own, cols].copy()
         res[out_col] = counts[own]
