@@ -108,26 +108,75 @@ def stream_dead_letters_job(spark, tables_dir, out_dir=None) -> DataFrame:
 
 
 def kept_payment_stream(messages: DataFrame) -> DataFrame:
-    """Valid payments, the first per transaction_id in seq order (stateful)."""
+    """Valid payments, the first per transaction_id in seq order (state-store operator)."""
     valid = inspect_messages(messages).filter(F.col("outcome") == VALID)
     return first_delivery(valid.select("seq", "event_time", *PAYMENT_FIELDS))
 
 
-def _kept_payments(spark, tables_dir, base) -> DataFrame:
-    """Run the de-duplication query, then stream its output into the velocity query."""
-    kept_path = f"{base}/kept"
-    run_append(kept_payment_stream(message_stream(spark, tables_dir)), kept_path, f"{base}/_checkpoint_kept")
-    kept_schema = kept_payment_stream(message_stream(spark, tables_dir)).schema
-    return read_stream(spark, kept_path, kept_schema)
+KEPT_COLUMNS = ["seq", "event_time", *PAYMENT_FIELDS, "recent_count"]
+
+
+def kept_table_schema():
+    from pyspark.sql import types as T
+
+    fields = [MESSAGE_SCHEMA["seq"], MESSAGE_SCHEMA["event_time"]]
+    fields += [T.StructField(c, T.StringType()) for c in ("transaction_id", "customer_id")]
+    fields += [T.StructField(c, T.DoubleType()) for c in ("amount", "feature_1", "feature_2", "feature_3")]
+    fields += [T.StructField("recent_count", T.LongType())]
+    return T.StructType(fields)
+
+
+def keep_new_payments(batch: DataFrame, kept: DataFrame, excluded_ids: DataFrame | None = None) -> DataFrame:
+    """One micro-batch: first valid payment per id, minus ids already kept (or excluded),
+    with its count of earlier kept payments of the customer in the trailing window."""
+    from paysentry.operators.dedup import drop_stored, first_per_key
+    from paysentry.operators.velocity import arrival_velocity
+
+    valid = inspect_messages(batch).filter(F.col("outcome") == VALID).select("seq", "event_time", *PAYMENT_FIELDS)
+    firsts = first_per_key(valid, "transaction_id", ["seq"])
+    seen = kept.select("transaction_id")
+    if excluded_ids is not None:
+        seen = seen.unionByName(excluded_ids.select("transaction_id"))
+    new = drop_stored(firsts, seen)
+    history = kept.select("customer_id", F.col("event_time").alias("created_at"))
+    return arrival_velocity(new, history=history).select(*KEPT_COLUMNS)
+
+
+def start_kept_payments(spark: SparkSession, messages: DataFrame, out_path: str, checkpoint: str,
+                        excluded_ids: DataFrame | None = None, available_now: bool = True):
+    """Keep each payment once and count its velocity on arrival, continuously.
+
+    The kept-payment table at ``out_path`` is the job's memory: each
+    micro-batch is compared with it (ids already kept are duplicates; kept
+    payments in the trailing window count towards the velocity), so a
+    restart or a replayed batch neither loses nor repeats a payment, and the
+    result does not depend on the trigger size.  Everything runs on the JVM
+    except the arrival-order count.
+    """
+    schema = kept_table_schema()
+
+    def on_batch(batch: DataFrame, _epoch: int) -> None:
+        kept = _read_or_empty(spark, out_path, schema)
+        new = keep_new_payments(batch, kept, excluded_ids).checkpoint(eager=True)
+        new.write.mode("append").parquet(out_path)
+
+    from paysentry.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
+    q = writer.start()
+    if available_now:
+        q.awaitTermination()
+    return q
 
 
 def stream_velocity_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Per kept payment, earlier-arrived payments of its customer within 60 s."""
     base = out_dir or new_output_dir(spark, "stream_velocity")
-    kept = _kept_payments(spark, tables_dir, base)
-    counted = velocity_on_arrival(kept).select("transaction_id", "customer_id", "event_time", "seq", "recent_count")
-    run_append(counted, f"{base}/velocity", f"{base}/_checkpoint_velocity")
-    return _read_or_empty(spark, f"{base}/velocity", counted.schema)
+    start_kept_payments(spark, message_stream(spark, tables_dir), f"{base}/kept", f"{base}/_checkpoint")
+    kept = _read_or_empty(spark, f"{base}/kept", kept_table_schema())
+    return kept.select("transaction_id", "customer_id", "event_time", "seq", "recent_count")
 
 
 def stream_velocity_alerts_job(spark, tables_dir, out_dir=None) -> DataFrame:
@@ -135,21 +184,36 @@ def stream_velocity_alerts_job(spark, tables_dir, out_dir=None) -> DataFrame:
     from paysentry.functions.rules import velocity_hit
 
     base = out_dir or new_output_dir(spark, "stream_velocity_alerts")
-    kept = _kept_payments(spark, tables_dir, base)
-    alerts = (velocity_on_arrival(kept).filter(velocity_hit(F.col("recent_count")))
-              .select("transaction_id", "customer_id", "recent_count", "event_time"))
-    run_append(alerts, f"{base}/alerts", f"{base}/_checkpoint_alerts")
-    return _read_or_empty(spark, f"{base}/alerts", alerts.schema)
+    start_kept_payments(spark, message_stream(spark, tables_dir), f"{base}/kept", f"{base}/_checkpoint")
+    kept = _read_or_empty(spark, f"{base}/kept", kept_table_schema())
+    return (kept.filter(velocity_hit(F.col("recent_count")))
+            .select("transaction_id", "customer_id", "recent_count", "event_time"))
 
 
 def stream_dedup_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Each payment once, however often redelivered, and never one already stored."""
     base = out_dir or new_output_dir(spark, "stream_dedup")
     stored_ids = tables.decisions(spark, tables_dir).select("transaction_id").filter(F.col("transaction_id").isNotNull())
-    kept = kept_payment_stream(message_stream(spark, tables_dir)).join(stored_ids, "transaction_id", "left_anti")
-    kept = kept.select(*PAYMENT_FIELDS, "seq")
-    run_append(kept, f"{base}/payments", f"{base}/_checkpoint")
-    return _read_or_empty(spark, f"{base}/payments", kept.schema)
+    start_kept_payments(spark, message_stream(spark, tables_dir), f"{base}/kept", f"{base}/_checkpoint",
+                        excluded_ids=stored_ids)
+    kept = _read_or_empty(spark, f"{base}/kept", kept_table_schema())
+    return kept.select(*PAYMENT_FIELDS, "seq")
+
+
+def state_store_velocity_job(spark, tables_dir, out_dir=None) -> DataFrame:
+    """The same per-payment velocity with Spark's state store instead of a kept table.
+
+    Two queries joined by a file sink: the first keeps the first delivery per
+    id in keyed state, the second counts velocity in state keyed by (event-time
+    shard, customer bucket).
+    """
+    base = out_dir or new_output_dir(spark, "state_store_velocity")
+    run_append(kept_payment_stream(message_stream(spark, tables_dir)), f"{base}/first", f"{base}/_checkpoint_first")
+    first_schema = kept_payment_stream(message_stream(spark, tables_dir)).schema
+    counted = velocity_on_arrival(read_stream(spark, f"{base}/first", first_schema)).select(
+        "transaction_id", "customer_id", "event_time", "seq", "recent_count")
+    run_append(counted, f"{base}/velocity", f"{base}/_checkpoint_velocity")
+    return _read_or_empty(spark, f"{base}/velocity", counted.schema)
 
 
 def start_scoring(spark: SparkSession, messages: DataFrame, model_scores: DataFrame, table: DecisionTable,

@@ -109,3 +109,55 @@ def test_first_delivery_keeps_lowest_seq(spark, scratch):
     stream_jobs.run_append(first_delivery(stream), f"{scratch}/out", f"{scratch}/ck")
     got = {r["transaction_id"]: r["seq"] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {"t1": 3, "t2": 4}
+
+
+def _landed_folder(spark, tiny_dir, scratch):
+    import os
+    import shutil
+    import time
+
+    parts = _land_in_files(spark, tiny_dir, f"{scratch}/landed")
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    now = time.time()
+    for i, p in enumerate(parts):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                target = os.path.join(src, f"{i:03d}-{f}")
+                shutil.copy(os.path.join(p, f), target)
+                # files land one after another; the stream reads them in that order
+                os.utime(target, (now - 100 + i, now - 100 + i))
+    return src
+
+
+def test_kept_payment_job_equals_batch_for_any_trigger_size(spark, tiny_dir, scratch):
+    from paysentry.operators.dedup import first_per_key
+    from paysentry.operators.ingest import inspect_messages
+    from paysentry.operators.velocity import arrival_velocity
+    from paysentry.plans.pipeline import distinct_messages
+
+    src = _landed_folder(spark, tiny_dir, scratch)
+    results = []
+    for name, max_files in (("all", None), ("one", 1)):
+        msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, "*.parquet", max_files)
+        stream_jobs.start_kept_payments(spark, msgs, f"{scratch}/{name}/kept", f"{scratch}/{name}/ck")
+        rows = spark.read.parquet(f"{scratch}/{name}/kept").collect()
+        assert len({r["transaction_id"] for r in rows}) == len(rows)
+        results.append({r["transaction_id"]: (r["seq"], r["recent_count"]) for r in rows})
+    assert results[0] == results[1]
+    valid = inspect_messages(distinct_messages(tables.payment_messages(spark, tiny_dir))).filter("outcome = 'valid'")
+    kept = first_per_key(valid.select("seq", "event_time", "transaction_id", "customer_id"), "transaction_id", ["seq"])
+    expected = {r["transaction_id"]: (r["seq"], r["recent_count"]) for r in arrival_velocity(kept).collect()}
+    assert results[0] == expected
+    # a restart on the same checkpoint and table adds nothing
+    msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, "*.parquet", None)
+    stream_jobs.start_kept_payments(spark, msgs, f"{scratch}/all/kept", f"{scratch}/all/ck")
+    assert spark.read.parquet(f"{scratch}/all/kept").count() == len(results[0])
+
+
+def test_state_store_velocity_equals_kept_table_job(spark, tiny_dir, scratch):
+    a = {r["transaction_id"]: r["recent_count"]
+         for r in stream_jobs.state_store_velocity_job(spark, tiny_dir, f"{scratch}/a").collect()}
+    b = {r["transaction_id"]: r["recent_count"]
+         for r in stream_jobs.stream_velocity_job(spark, tiny_dir, f"{scratch}/b").collect()}
+    assert a == b
