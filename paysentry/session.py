@@ -12,7 +12,8 @@ def build_session(master: str | None = None, app_name: str = "paysentry",
     """Create or reuse a session with the settings the jobs expect.
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run time;
-    the session zone is UTC so displayed times match the stored UTC instants.
+    streaming state lives in RocksDB (spills to disk instead of the heap); the
+    session zone is UTC so displayed times match the stored UTC instants.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +24,8 @@ def build_session(master: str | None = None, app_name: str = "paysentry",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
