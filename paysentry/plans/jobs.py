@@ -22,7 +22,7 @@ from paysentry.operators.model_scores import latest_model_scores, predictions_of
 from paysentry.operators.scoring import (column_scorer, decide, decision_rows, is_scorable_record,
                                          kept_records_with_velocity, score_payment_records, velocity_alerts)
 from paysentry.operators.velocity import count_recent_history, velocity_count
-from paysentry.plans import intake, monitoring, pipeline
+from paysentry.plans import intake, monitoring, pipeline, tuning
 from paysentry.schemas import DECISION_COLUMNS, DECISION_SCHEMA, FEATURES
 from paysentry.session import new_output_dir
 from paysentry.sources import tables
@@ -305,6 +305,18 @@ def velocity_audit_job(spark, tables_dir, shard_seconds=DEFAULT_SHARD_SECONDS):
     return monitoring.velocity_audit(_decisions(spark, tables_dir), shard_seconds=shard_seconds)
 
 
+def customer_velocity_profile_job(spark, tables_dir, shard_seconds=DEFAULT_SHARD_SECONDS):
+    return tuning.customer_velocity_profile(_decisions(spark, tables_dir), shard_seconds=shard_seconds)
+
+
+def threshold_what_if_job(spark, tables_dir, decline_threshold=0.8, review_threshold=0.6):
+    return tuning.threshold_what_if(_decisions(spark, tables_dir), decline_threshold, review_threshold)
+
+
+def model_version_drift_job(spark, tables_dir):
+    return tuning.model_version_drift(tables.model_scores(spark, tables_dir))
+
+
 def dashboard_refresh_job(spark, tables_dir, as_of=None, minutes=5):
     """One monitoring refresh as (panel, item, value) rows.
 
