@@ -21,7 +21,7 @@ from paysentry.operators.ingest import INVALID, SKIPPED, VALID, inspect_messages
 from paysentry.operators.model_scores import latest_model_scores
 from paysentry.operators.scoring import decide, decision_rows, is_scorable_record
 from paysentry.operators.velocity import arrival_velocity, count_recent_history, velocity_count
-from paysentry.schemas import MESSAGE_SCHEMA, PAYMENT_FIELDS
+from paysentry.schemas import PAYMENT_FIELDS
 from paysentry.session import ensure_checkpoint_dir
 from paysentry.sources.dead_letters import DEAD_LETTER_COLUMNS, read_dead_letters, write_dead_letters
 
@@ -52,7 +52,7 @@ def classify_for_scoring(messages: DataFrame, model_scores: DataFrame,
 def new_payments_in_arrival_order(classified: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid, scored payments: the first per transaction_id by seq, minus stored ids."""
     valid = classified.filter(F.col("outcome") == VALID)
-    firsts = first_per_key(valid.select(*MESSAGE_SCHEMA.fieldNames(), *PAYMENT_FIELDS, "ml_score"),
+    firsts = first_per_key(valid.select("seq", "event_time", *PAYMENT_FIELDS, "ml_score"),
                            "transaction_id", ["seq"])
     return drop_stored(firsts, stored)
 
