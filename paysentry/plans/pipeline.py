@@ -19,7 +19,7 @@ from paysentry.operators.dedup import RECORD_ARRIVAL_ORDER, drop_stored, first_p
 from paysentry.operators.ids import assign_row_ids, max_stored_id
 from paysentry.operators.ingest import INVALID, SKIPPED, VALID, inspect_messages
 from paysentry.operators.model_scores import latest_model_scores
-from paysentry.operators.scoring import decide, decision_rows, is_scorable_record
+from paysentry.operators.scoring import decide, decision_rows
 from paysentry.operators.velocity import arrival_velocity, count_recent_history, velocity_count
 from paysentry.schemas import PAYMENT_FIELDS
 from paysentry.session import ensure_checkpoint_dir

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from paysentry.operators.ingest import inspect_messages
-from paysentry.plans import intake, jobs, pipeline
+from paysentry.plans import jobs, pipeline
 from paysentry.sources import tables
 from paysentry.sources.decision_table import DecisionTable
 
