@@ -9,6 +9,7 @@ result like the stored decision table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Iterator, Tuple
 
 import numpy as np
 import pandas as pd
@@ -148,9 +149,7 @@ def python_model_scorer(model, transform=None) -> Callable[[DataFrame], DataFram
     The objects are shipped to the executors once per task and called on Arrow
     batches through an iterator pandas UDF, never row by row.
     """
-    from collections.abc import Iterator
-
-    def predict(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def predict(batches: Iterator[Tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for f1, f2, f3 in batches:
             x = np.column_stack([f1.to_numpy(dtype=float), f2.to_numpy(dtype=float), f3.to_numpy(dtype=float)])
             if transform is not None:

@@ -146,8 +146,11 @@ def test_decode_keeps_undecodable_aside(hand_made):
     assert rows[13]["doc"] is not None
 
 
-def test_sample_messages_match_strict_reference(spark, small_dir):
-    msgs = tables.payment_messages(spark, small_dir)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sample_messages_match_strict_reference(spark, scale):
+    from tests.conftest import data_dir
+
+    msgs = tables.payment_messages(spark, data_dir(scale))
     got = {r["seq"]: r for r in inspect_messages(msgs).select("seq", "value", "outcome", "transaction_id",
                                                                "customer_id", "amount", "feature_1",
                                                                "feature_2", "feature_3").collect()}
