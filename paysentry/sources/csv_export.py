@@ -83,9 +83,17 @@ def export_csv(df: DataFrame, folder: str, filename: str) -> str | None:
     parts = [p for p in list_files(spark, staging, ".csv") if "/part-" in p]
     target = f"{folder.rstrip('/')}/{filename}"
     ok = _concat_parts(spark, parts, target)
+    _remove_own_folder(spark, staging)
     return target if ok else None
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete the staging folder this export created (never any other path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 # Stand-in for a quoted empty string while reading: Spark would otherwise read
 # both an empty field (null) and "" (empty text) as null.
 _EMPTY_MARK = "\u0000"
