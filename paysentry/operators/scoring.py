@@ -99,7 +99,7 @@ def score_payment_records(records: DataFrame, model_scores: DataFrame, rules: De
     kept = first_records(records)
     remaining = with_usable_score(kept.filter(is_scorable_record(rules)), model_scores, model_version)
     counted = velocity_count(remaining, window_seconds=rules.velocity_window_seconds,
-                             shard_seconds=shard_seconds)
+                             shard_seconds=shard_seconds, width_source=records)
     return decide(counted, rules)
 
 
@@ -109,7 +109,8 @@ def kept_records_with_velocity(records: DataFrame, model_scores: DataFrame,
                                shard_seconds: int = DEFAULT_SHARD_SECONDS) -> DataFrame:
     """Velocity counted over all kept records, then records without a usable score left out."""
     kept = first_records(records)
-    counted = velocity_count(kept, window_seconds=rules.velocity_window_seconds, shard_seconds=shard_seconds)
+    counted = velocity_count(kept, window_seconds=rules.velocity_window_seconds, shard_seconds=shard_seconds,
+                             width_source=records)
     return with_usable_score(counted, model_scores, model_version)
 
 

@@ -63,8 +63,8 @@ def classify_status_job(spark, tables_dir, model_version=CURRENT_MODEL_VERSION)
 
 def velocity_count_job(spark, tables_dir, shard_seconds=DEFAULT_SHARD_SECONDS) -> DataFrame:
     """Earlier payments of the same customer within 60 s, for every kept record."""
-    kept = first_records(tables.payment_records(spark, tables_dir))
-    counted = velocity_count(kept, shard_seconds=shard_seconds)
+    records = tables.payment_records(spark, tables_dir)
+    counted = velocity_count(first_records(records), shard_seconds=shard_seconds, width_source=records)
     return counted.select("transaction_id", "customer_id", "event_time", "recent_count")
 
 
@@ -496,8 +496,9 @@ def score_records_with_model_job(spark, tables_dir, model_path=None, shard_secon
     """Full decisions for payment records with the forest's score in place of logged scores."""
     model = (load_or_train_model(spark, tables_dir, model_path) if model_path
              else trained_model(spark, tables_dir))
-    kept = first_records(tables.payment_records(spark, tables_dir)).filter(is_scorable_record(DEFAULT_RULES))
+    records = tables.payment_records(spark, tables_dir)
+    kept = first_records(records).filter(is_scorable_record(DEFAULT_RULES))
     scored = ML.predict_fraud_score(model, kept).drop("prediction")
-    counted = velocity_count(scored, shard_seconds=shard_seconds)
+    counted = velocity_count(scored, shard_seconds=shard_seconds, width_source=records)
     decided = decide(counted)
     return decision_rows(decided).drop("processed_at")

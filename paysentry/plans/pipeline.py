@@ -162,7 +162,7 @@ def backfill_payment_records(records: DataFrame, model_scores: DataFrame, table,
     candidates = first_per_key(usable, "transaction_id", list(RECORD_ARRIVAL_ORDER))
     new = drop_stored(candidates, stored)
     counted = velocity_count(new, window_seconds=rules.velocity_window_seconds, shard_seconds=shard_seconds,
-                             out_col="_own_count")
+                             width_source=records.filter(F.col("customer_id").isNotNull()), out_col="_own_count")
     counted = count_recent_history(counted, stored, window_seconds=rules.velocity_window_seconds,
                                    shard_seconds=shard_seconds, out_col="_stored_count")
     counted = counted.withColumn("recent_count", F.col("_own_count") + F.col("_stored_count"))

@@ -43,8 +43,9 @@ def test_velocity_count_matches_brute_force_across_shards(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     expected = _brute_arrival_order(rows)
-    for shard in (60, 3600):
-        got = {r["transaction_id"]: r["recent_count"] for r in velocity_count(df, shard_seconds=shard).collect()}
+    for shard, rows_per_shard in ((60, None), (3600, None), (3600, 5), (3600, 2_000_000)):
+        counted = velocity_count(df, shard_seconds=shard, shard_rows=rows_per_shard)
+        got = {r["transaction_id"]: r["recent_count"] for r in counted.collect()}
         assert got == expected
 
 
@@ -78,6 +79,10 @@ def test_arrival_velocity_counts_late_payments_against_earlier_arrivals(spark):
     hist_df = spark.createDataFrame(hist, "transaction_id string, customer_id string, created_at timestamp")
     got = {r["transaction_id"]: r["recent_count"]
            for r in arrival_velocity(spark.createDataFrame(rows, SCHEMA), history=hist_df, shard_seconds=60).collect()}
+    narrow = {r["transaction_id"]: r["recent_count"]
+              for r in arrival_velocity(spark.createDataFrame(rows, SCHEMA), history=hist_df, shard_seconds=3600,
+                                        shard_rows=4).collect()}
+    assert narrow == got
     for tid, c, t, s in rows:
         lo = t - dt.timedelta(seconds=60)
         exp = sum(1 for tid2, c2, t2, s2 in rows if c2 == c and s2 < s and lo <= t2 <= t)
@@ -92,5 +97,21 @@ def test_count_recent_history_bounds_inclusive(spark):
         [(1, "A", T0), (2, "A", T0 - dt.timedelta(microseconds=1)), (3, "A", T0 + dt.timedelta(seconds=60)),
          (4, "A", T0 + dt.timedelta(seconds=61)), (5, "a", T0 + dt.timedelta(seconds=30))],
         "id long, customer_id string, created_at timestamp")
-    got = {r["transaction_id"]: r["recent_stored"] for r in count_recent_history(probes, hist, shard_seconds=60).collect()}
-    assert got == {"p1": 2, "p2": 0}
+    for rows_per_shard in (None, 1):
+        got = {r["transaction_id"]: r["recent_stored"]
+               for r in count_recent_history(probes, hist, shard_seconds=60, shard_rows=rows_per_shard).collect()}
+        assert got == {"p1": 2, "p2": 0}
+
+
+def test_busy_key_gets_narrower_shards(spark):
+    from paysentry.operators.velocity import busy_key_widths
+
+    rows = [(f"h{i}", "HOT", T0 + dt.timedelta(seconds=i), i) for i in range(600)]
+    rows += [(f"q{i}", "quiet", T0 + dt.timedelta(seconds=10 * i), 1000 + i) for i in range(5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    widths = {r["customer_id"]: r["_width"]
+              for r in busy_key_widths([(df, "event_time")], "customer_id", 60_000_000, 3_600_000_000, 100).collect()}
+    assert set(widths) == {"HOT"} and 60_000_000 <= widths["HOT"] < 3_600_000_000
+    expected = _brute_arrival_order(rows)
+    got = {r["transaction_id"]: r["recent_count"] for r in velocity_count(df, shard_rows=100).collect()}
+    assert got == expected
