@@ -22,7 +22,8 @@ def duplicate_delivery_report(messages: DataFrame) -> DataFrame:
     per transaction_id: copies, first and last seq, and ``conflicting`` when
     customer_id, amount or a feature is not the same in every copy.
     """
-    valid = inspect_messages(distinct_messages(messages)).filter(F.col("outcome") == VALID)
+    inspected = inspect_messages(messages).filter(F.col("outcome") == VALID)
+    valid = distinct_messages(inspected.select("seq", "transaction_id", "customer_id", *NUMERIC_FIELDS))
     differs = F.lit(False)
     aggs = [F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")]
     for c in ["customer_id", *NUMERIC_FIELDS]:
@@ -108,7 +109,8 @@ def dead_letter_summary(messages: DataFrame, model_scores: DataFrame) -> DataFra
     A message is counted under the kind of its first problem; landed-twice
     rows are one message.
     """
-    failed = classify_for_scoring(distinct_messages(messages), model_scores).filter(F.col("outcome") == INVALID)
+    failed = distinct_messages(classify_for_scoring(messages, model_scores).filter(F.col("outcome") == INVALID)
+                               .select("seq", "event_time", "error"))
     return (failed.groupBy(utc_date(F.col("event_time")).alias("day"), error_kind(F.col("error")).alias("kind"))
             .agg(F.count(F.lit(1)).alias("dead_letters")))
 

@@ -39,11 +39,19 @@ def classify_for_scoring(messages: DataFrame, model_scores: DataFrame,
     """Inspect messages and attach the usable model score of valid payments.
 
     A valid payment without a usable score becomes invalid with its own error,
-    so it goes to the dead letters instead of being decided.
+    so it goes to the dead letters instead of being decided.  Messages that are
+    not valid have no transaction id to join on; each gets a unique key that
+    matches no score, so they spread over all tasks instead of meeting in the
+    one that null keys would hash to.
     """
     inspected = inspect_messages(messages, rules)
-    scores = latest_model_scores(model_scores, model_version).select("transaction_id", "ml_score")
-    joined = inspected.join(scores, "transaction_id", "left")
+    scores = latest_model_scores(model_scores, model_version).select(
+        F.col("transaction_id").alias("_score_id"), "ml_score")
+    join_key = F.when(F.col("outcome") == VALID, F.col("transaction_id")).otherwise(
+        F.concat(F.lit("\u0000"), F.col("seq").cast("string")))
+    joined = (inspected.withColumn("_join_key", join_key)
+              .join(scores, F.col("_join_key") == F.col("_score_id"), "left")
+              .drop("_join_key", "_score_id"))
     no_score = (F.col("outcome") == VALID) & F.col("ml_score").isNull()
     return (joined.withColumn("error", F.when(no_score, F.lit(NO_SCORE_ERROR)).otherwise(F.col("error")))
                   .withColumn("outcome", F.when(no_score, F.lit(INVALID)).otherwise(F.col("outcome"))))
@@ -87,11 +95,15 @@ def score_message_backlog(messages: DataFrame, model_scores: DataFrame, table, d
     """
     ensure_checkpoint_dir(messages.sparkSession)
     stored = table.read()
-    classified = classify_for_scoring(distinct_messages(messages), model_scores, rules, model_version)
+    # Rows landed twice share their seq and are identical: the valid copies
+    # collapse in the per-id de-duplication, the failures are de-duplicated by
+    # seq, so no step shuffles all messages just to drop copies.
+    classified = classify_for_scoring(messages, model_scores, rules, model_version)
     classified = classified.checkpoint(eager=True)
     new_payments = new_payments_in_arrival_order(classified, stored)
     decided = decide_new_payments(new_payments, stored, rules, shard_seconds).checkpoint(eager=True)
-    failures = classified.filter(F.col("outcome") == INVALID).select(*DEAD_LETTER_COLUMNS)
+    failures = (classified.filter(F.col("outcome") == INVALID).select(*DEAD_LETTER_COLUMNS)
+                .dropDuplicates(["seq"]))
     already = read_dead_letters(messages.sparkSession, dead_letter_path).select("seq")
     fresh_failures = failures.join(already, "seq", "left_anti")
     write_dead_letters(fresh_failures, dead_letter_path)
@@ -107,11 +119,12 @@ def intake_reconciliation(messages: DataFrame, model_scores: DataFrame, stored:
     Every distinct message lands in exactly one bucket, so
     messages = stored + duplicates + dead_letters + skipped.
     """
-    classified = classify_for_scoring(distinct_messages(messages), model_scores, rules, model_version)
-    valid = classified.filter(F.col("outcome") == VALID)
+    classified = classify_for_scoring(messages, model_scores, rules, model_version)
+    outcomes = distinct_messages(classified.select("seq", "event_time", "outcome", "transaction_id"))
+    valid = outcomes.filter(F.col("outcome") == VALID)
     firsts = first_per_key(valid.select("seq", "transaction_id"), "transaction_id", ["seq"])
     new_ids = drop_stored(firsts, stored).select("seq", F.lit(True).alias("_new"))
-    tagged = classified.select("seq", "event_time", "outcome").join(new_ids, "seq", "left")
+    tagged = outcomes.select("seq", "event_time", "outcome").join(new_ids, "seq", "left")
     kind = (F.when(F.col("outcome") == SKIPPED, F.lit("skipped"))
             .when(F.col("outcome") == INVALID, F.lit("dead_letters"))
             .when(F.col("_new").isNotNull(), F.lit("stored"))
