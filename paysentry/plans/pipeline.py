@@ -165,9 +165,15 @@ def backfill_payment_records(records: DataFrame, model_scores: DataFrame, table,
     """
     ensure_checkpoint_dir(records.sparkSession)
     stored = table.read()
-    scores = latest_model_scores(model_scores, model_version).select("transaction_id", "ml_score")
+    scores = latest_model_scores(model_scores, model_version).select(
+        F.col("transaction_id").alias("_score_id"), "ml_score")
     checked = records.withColumn("problem", record_problems(rules))
-    checked = checked.join(scores, "transaction_id", "left")
+    # records without an id get a unique key that matches no score, so they do
+    # not all meet in the one task that null keys hash to
+    join_key = F.coalesce(F.col("transaction_id"), F.concat(F.lit("\u0000"), F.col("seq").cast("string")))
+    checked = (checked.withColumn("_join_key", join_key)
+               .join(scores, F.col("_join_key") == F.col("_score_id"), "left")
+               .drop("_join_key", "_score_id"))
     checked = checked.withColumn("problem", F.coalesce(
         F.col("problem"), F.when(F.col("ml_score").isNull(), F.lit(NO_SCORE_ERROR))))
     checked = checked.checkpoint(eager=True)
