@@ -161,3 +161,35 @@ def test_state_store_velocity_equals_kept_table_job(spark, tiny_dir, scratch):
     b = {r["transaction_id"]: r["recent_count"]
          for r in stream_jobs.stream_velocity_job(spark, tiny_dir, f"{scratch}/b").collect()}
     assert a == b
+
+
+def test_stream_scoring_equals_batch_for_any_trigger_size(spark, tiny_dir, scratch):
+    from paysentry.sources.decision_table import DecisionTable, read_scored
+
+    src = _landed_folder(spark, tiny_dir, scratch)
+    results = []
+    for name, max_files in (("all", None), ("one", 1)):
+        table = DecisionTable(spark, f"{scratch}/{name}/decisions", baseline=tables.decisions(spark, tiny_dir))
+        msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, "*.parquet", max_files)
+        stream_jobs.start_scoring(spark, msgs, tables.model_scores(spark, tiny_dir), table,
+                                  f"{scratch}/{name}/dead", f"{scratch}/{name}/ck")
+        rows = read_scored(spark, f"{scratch}/{name}/decisions").collect()
+        results.append(rows)
+    key = ("transaction_id", "customer_id", "amount", "score", "prediction", "status", "reason", "created_at")
+    as_sets = [{tuple(r[k] for k in key) for r in rows} for rows in results]
+    assert as_sets[0] == as_sets[1]
+    batch = jobs.score_message_backlog_job(spark, tiny_dir, table_path=f"{scratch}/batch", dead_letter_path=f"{scratch}/bd")
+    assert {tuple(r[k] for k in key) for r in batch.collect()} == as_sets[0]
+    # ids are distinct, above the stored maximum, and grow with arrival order across micro-batches
+    from paysentry.operators.ingest import inspect_messages
+
+    first_seq = {r["transaction_id"]: r["s"] for r in inspect_messages(tables.payment_messages(spark, tiny_dir))
+                 .filter("outcome = 'valid'").groupBy("transaction_id").agg(F.min("seq").alias("s")).collect()}
+    one = sorted(results[1], key=lambda r: r["id"])
+    assert len({r["id"] for r in one}) == len(one)
+    stored_max = tables.decisions(spark, tiny_dir).agg(F.max("id")).first()[0]
+    assert one[0]["id"] > stored_max
+    arrival = [first_seq[r["transaction_id"]] for r in one]
+    assert arrival == sorted(arrival)
+    dead = [spark.read.parquet(f"{scratch}/{n}/dead").select("seq").collect() for n in ("all", "one")]
+    assert sorted(r[0] for r in dead[0]) == sorted(r[0] for r in dead[1])
