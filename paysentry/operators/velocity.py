@@ -128,17 +128,25 @@ def time_span_micros(df: DataFrame, time_col: str) -> tuple[int | None, int | No
 
 
 def restrict_to_span(history: DataFrame, history_time: str, probes: DataFrame, probe_time: str,
-                     window_us: int) -> DataFrame:
+                     window_us: int, date_col: str = "created_date") -> DataFrame:
     """Keep history rows that can fall in some probe's trailing window.
 
-    The bounds become literal timestamps, so Parquet skips row groups and
-    date partitions outside the probes' time span.
+    The bounds become literal timestamps, so Parquet skips row groups outside
+    the probes' time span; when the history carries its UTC date partition
+    column, whole date folders outside the span are skipped as well.
     """
     lo, hi = time_span_micros(probes, probe_time)
     if lo is None:
         return history.limit(0)
-    return history.filter((F.col(history_time) >= F.timestamp_micros(F.lit(lo - window_us)))
-                          & (F.col(history_time) <= F.timestamp_micros(F.lit(hi))))
+    cond = ((F.col(history_time) >= F.timestamp_micros(F.lit(lo - window_us)))
+            & (F.col(history_time) <= F.timestamp_micros(F.lit(hi))))
+    if date_col in history.columns:
+        day = 86_400_000_000
+        first_day = (lo - window_us) // day
+        last_day = hi // day
+        cond = cond & F.col(date_col).between(F.date_from_unix_date(F.lit(first_day)),
+                                              F.date_from_unix_date(F.lit(last_day)))
+    return history.filter(cond)
 
 
 def count_recent_history(probes: DataFrame, history: DataFrame, key: str = "customer_id",
@@ -156,8 +164,8 @@ def count_recent_history(probes: DataFrame, history: DataFrame, key: str = "cust
     window_us = window_seconds * MICROS_PER_SECOND
     shard_us = shard_seconds * MICROS_PER_SECOND
     cols = probes.columns
-    hist = history.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
-    hist = restrict_to_span(hist, "_ht", probes, probe_time, window_us)
+    hist = restrict_to_span(history, history_time, probes, probe_time, window_us)
+    hist = hist.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
     widths = (busy_key_widths([(probes, probe_time), (hist, "_ht")], key, window_us, shard_us, shard_rows)
               if shard_rows else None)
     p = _shard_columns(probes.withColumn("_h", F.lit(0)), probe_time, window_us, shard_us, copy_to_next=False,
@@ -306,8 +314,8 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
     pay = payments.filter(F.col(key).isNotNull())
     h = None
     if history is not None:
-        h = history.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
-        h = restrict_to_span(h, "_ht", payments, time_col, window_us)
+        h = restrict_to_span(history, history_time, payments, time_col, window_us)
+        h = h.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
     frames = [(pay, time_col)] + ([(h, "_ht")] if h is not None else [])
     widths = busy_key_widths(frames, key, window_us, shard_us, shard_rows) if shard_rows else None
     p = _shard_columns(pay, time_col, window_us, shard_us, copy_to_next=True, widths=widths, key=key)

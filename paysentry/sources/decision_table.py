@@ -42,15 +42,23 @@ def write_scored(rows: DataFrame, path: str) -> int:
     return n
 
 
-def read_scored(spark: SparkSession, path: str) -> DataFrame:
-    """Read the decision table with its declared schema; stop if it does not exist."""
+def read_scored(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:
+    """Read the decision table with its declared schema; stop if it does not exist.
+
+    ``with_partition=True`` keeps the ``created_date`` partition column (derived
+    from created_at for unpartitioned files), so callers can filter on it and
+    let Spark skip whole date folders.
+    """
     if not path_exists(spark, path):
         raise TableNotFoundError(f"decision table not found at {path}")
     if path.endswith(".parquet") and not has_partition_dirs(spark, path):
-        return spark.read.schema(DECISION_SCHEMA).parquet(path)
+        flat = spark.read.schema(DECISION_SCHEMA).parquet(path)
+        return with_created_date(flat) if with_partition else flat
     if not has_data_files(spark, path):
-        return spark.createDataFrame([], DECISION_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*DECISION_COLUMNS)
+        empty = spark.createDataFrame([], DECISION_SCHEMA)
+        return with_created_date(empty) if with_partition else empty
+    table = spark.read.schema(STORED_SCHEMA).parquet(path)
+    return table if with_partition else table.select(*DECISION_COLUMNS)
 
 
 def has_partition_dirs(spark: SparkSession, path: str) -> bool:
@@ -74,15 +82,16 @@ class DecisionTable:
         return self.baseline is not None or path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        """All stored decisions with ``created_date``, the partition column of appended rows."""
         parts = []
         if self.baseline is not None:
-            parts.append(self.baseline.select(*DECISION_COLUMNS))
+            parts.append(with_created_date(self.baseline))
         if has_data_files(self.spark, self.path):
-            parts.append(read_scored(self.spark, self.path))
+            parts.append(read_scored(self.spark, self.path, with_partition=True))
         if not parts:
             if self.baseline is None and not path_exists(self.spark, self.path):
                 raise TableNotFoundError(f"decision table not found at {self.path}")
-            return self.spark.createDataFrame([], DECISION_SCHEMA)
+            return with_created_date(self.spark.createDataFrame([], DECISION_SCHEMA))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
