@@ -28,10 +28,18 @@ def _trailing(as_of, minutes: float):
     return start, end
 
 
+def _in_window(decisions: DataFrame, start, end) -> DataFrame:
+    """Rows with created_at in [start, end]; on a date-partitioned table only the dates spanned are read."""
+    cond = F.col("created_at").between(start, end)
+    if "created_date" in decisions.columns:
+        cond = cond & F.col("created_date").between(utc_date(start), utc_date(end))
+    return decisions.filter(cond)
+
+
 def recent_activity(decisions: DataFrame, as_of=None, minutes: float = 5) -> DataFrame:
     """Decision rows created in [as_of - minutes, as_of], both bounds inclusive."""
     start, end = _trailing(as_of, minutes)
-    return decisions.filter(F.col("created_at").between(start, end)).select(*DECISION_COLUMNS)
+    return _in_window(decisions, start, end).select(*DECISION_COLUMNS)
 
 
 RECENT_ACTIVITY_SQL = """
@@ -52,7 +60,7 @@ STATUS_TOTALS_SQL = "SELECT status, count(*)::BIGINT AS total FROM decisions GRO
 def throughput(decisions: DataFrame, as_of=None, seconds: int = 60) -> DataFrame:
     """One row: decisions created in the last ``seconds`` up to ``as_of``; 0 when none."""
     start, end = _trailing(as_of, seconds / 60.0)
-    return decisions.agg(F.count_if(F.col("created_at").between(start, end)).cast("long").alias("tx_last_min"))
+    return _in_window(decisions, start, end).agg(F.count(F.lit(1)).alias("tx_last_min"))
 
 
 THROUGHPUT_SQL = """

@@ -92,3 +92,18 @@ def test_read_scored_stops_when_missing(spark, scratch):
     with pytest.raises(TableNotFoundError):
         read_scored(spark, f"{scratch}/nothing-here")
     assert DecisionTable(spark, f"{scratch}/nothing").exists() is False
+
+
+def test_monitoring_over_partitioned_table_equals_flat(spark, small_dir, scratch):
+    from paysentry.plans import monitoring
+    from paysentry.sources.decision_table import read_scored, write_scored
+
+    flat = tables.decisions(spark, small_dir)
+    write_scored(flat, f"{scratch}/part")
+    part = read_scored(spark, f"{scratch}/part", with_partition=True)
+    as_of = "2026-03-02 00:10:00"
+    for fn in (lambda d: monitoring.recent_activity(d, as_of, 15), lambda d: monitoring.throughput(d, as_of),
+               lambda d: monitoring.velocity_suspects(d, as_of, 5, 3)):
+        assert sorted(map(tuple, fn(part).collect())) == sorted(map(tuple, fn(flat).collect()))
+    plan = monitoring.recent_activity(part, as_of)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_date" in plan
