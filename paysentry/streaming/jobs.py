@@ -42,11 +42,20 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = "pa
     return read_stream(spark, folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
 
 
+KAFKA_PARTITION_SLOTS = 4096
+
+
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str = "payments") -> DataFrame:
-    """The same envelope from a Kafka topic (needs the Kafka connector on the classpath)."""
+    """The same envelope from a Kafka topic (needs the Kafka connector on the classpath).
+
+    Offsets repeat across partitions, so ``seq`` is ``offset * 4096 + partition``:
+    unique for topics of up to 4096 partitions and increasing within each
+    partition, which is all the order Kafka itself guarantees.
+    """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", "earliest").load())
-    return raw.select(F.col("offset").alias("seq"), F.col("partition").alias("kafka_partition"),
+    seq = F.col("offset") * F.lit(KAFKA_PARTITION_SLOTS) + F.col("partition")
+    return raw.select(seq.alias("seq"), F.col("partition").alias("kafka_partition"),
                       F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("event_time"),
                       F.col("value"))
 
@@ -288,7 +297,8 @@ def _complete_job(spark, tables_dir, out_dir, name, build, finalize=None) -> Dat
     base = out_dir or new_output_dir(spark, name)
     agg = build(decision_stream(spark, tables_dir))
     run_complete(agg, f"{base}/result", f"{base}/_checkpoint", finalize)
-    schema = (finalize(spark.createDataFrame([], agg.schema)) if finalize else spark.createDataFrame([], agg.schema)).schema
+    empty = spark.createDataFrame([], agg.schema)
+    schema = (finalize(empty) if finalize else empty).schema
     return _read_or_empty(spark, f"{base}/result", schema)
 
 
