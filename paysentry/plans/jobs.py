@@ -19,8 +19,9 @@ from paysentry.operators.dedup import first_records, insert_new_only
 from paysentry.operators.ids import assign_row_ids, max_stored_id
 from paysentry.operators.ingest import decode_messages, route_failures, validate_payments
 from paysentry.operators.model_scores import latest_model_scores, predictions_of_scores, status_of_scores
-from paysentry.operators.scoring import (column_scorer, decide, decision_rows, is_scorable_record,
-                                         kept_records_with_velocity, score_payment_records, velocity_alerts)
+from paysentry.operators.scoring import (apply_velocity_rule, column_scorer, decide, decision_rows,
+                                         is_scorable_record, kept_records_with_velocity, score_payment_records,
+                                         velocity_alerts)
 from paysentry.operators.velocity import count_recent_history, velocity_count
 from paysentry.plans import intake, monitoring, pipeline, tuning
 from paysentry.schemas import DECISION_COLUMNS, DECISION_SCHEMA, FEATURES
@@ -72,8 +73,6 @@ def velocity_rule_job(spark, tables_dir, shard_seconds=DEFAULT_SHARD_SECONDS) ->
     """Velocity-boosted score and reason for kept records with a usable model score."""
     df = kept_records_with_velocity(tables.payment_records(spark, tables_dir),
                                     tables.model_scores(spark, tables_dir), shard_seconds=shard_seconds)
-    from paysentry.operators.scoring import apply_velocity_rule
-
     return apply_velocity_rule(df).select("transaction_id", "recent_count", "ml_score", "score", "reason")
 
 
