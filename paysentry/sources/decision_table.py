@@ -113,3 +113,32 @@ SELECT id, transaction_id, customer_id, amount, score, prediction, status, reaso
        (DATE '1970-01-01' + CAST(epoch_us(created_at) // 86400000000 AS INTEGER)) AS created_date
 FROM decisions
 """
+
+
+def _ddl_columns() -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in STORED_SCHEMA.fields)
+
+
+def ensure_catalog_table(spark: SparkSession, name: str, path: str) -> None:
+    """Register the decision table under ``name`` in the session catalog if it is missing.
+
+    An external Parquet table over ``path``, partitioned by ``created_date``;
+    rows written with ``write_scored`` appear in it after ``refresh_catalog_table``.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns()}) USING parquet "
+              f"PARTITIONED BY (created_date) LOCATION '{path}'")
+
+
+def refresh_catalog_table(spark: SparkSession, name: str) -> None:
+    """Pick up date partitions appended since the table was registered."""
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.catalog.refreshTable(name)
+
+
+def read_scored_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read the decision table registered under ``name``; stop with a clear error if it is missing."""
+    if not spark.catalog.tableExists(name):
+        raise TableNotFoundError(f"decision table {name} is not in the catalog")
+    return spark.table(name).select(*DECISION_COLUMNS)

@@ -107,3 +107,22 @@ def test_monitoring_over_partitioned_table_equals_flat(spark, small_dir, scratch
         assert sorted(map(tuple, fn(part).collect())) == sorted(map(tuple, fn(flat).collect()))
     plan = monitoring.recent_activity(part, as_of)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(created_date" in plan
+
+
+def test_catalog_table_created_once_and_read_back(spark, tiny_dir, scratch):
+    import pytest
+
+    from paysentry.sources.decision_table import (TableNotFoundError, ensure_catalog_table, read_scored_table,
+                                                  refresh_catalog_table, write_scored)
+
+    name = "decisions_catalog_test"
+    with pytest.raises(TableNotFoundError):
+        read_scored_table(spark, name)
+    ensure_catalog_table(spark, name, f"{scratch}/cat")
+    ensure_catalog_table(spark, name, f"{scratch}/cat")
+    assert read_scored_table(spark, name).count() == 0
+    d = tables.decisions(spark, tiny_dir)
+    write_scored(d, f"{scratch}/cat")
+    refresh_catalog_table(spark, name)
+    assert sorted(map(tuple, read_scored_table(spark, name).collect())) == sorted(map(tuple, d.collect()))
+    spark.sql(f"DROP TABLE {name}")
