@@ -245,15 +245,21 @@ def count_earlier_in_window(t: np.ndarray, seq: np.ndarray, probe: np.ndarray, w
 def separate_keys(codes: np.ndarray, t: np.ndarray, window_us: int) -> np.ndarray:
     """Map (key code, time) to one number per row so different keys never share a window.
 
-    Each key gets its own range of numbers, ``code * span + (t - t_min)`` with
-    ``span`` wider than all times plus a window, so a count over
-    [x - window, x] only ever sees rows of the same key.
+    Each key gets its own range of numbers, ``code * span + (t - t_min(key))``
+    with ``span`` wider than the longest per-key time range plus a window, so a
+    count over [x - window, x] only ever sees rows of the same key.  Times are
+    measured from each key's own first row, so the numbers stay small even
+    when a group mixes keys from far-apart shards.
     """
     if len(t) == 0:
         return t.astype(np.int64)
-    t0 = int(t.min())
-    span = int(t.max()) - t0 + 2 * window_us + 1
-    return codes.astype(np.int64) * span + (t.astype(np.int64) - t0)
+    t = t.astype(np.int64)
+    key_min = pd.Series(t).groupby(codes).transform("min").to_numpy(dtype=np.int64)
+    offset = t - key_min
+    span = int(offset.max()) + 2 * window_us + 1
+    if int(codes.max()) >= (np.iinfo(np.int64).max // span):
+        raise OverflowError("too many keys in one group for the time range; raise key_buckets")
+    return codes.astype(np.int64) * span + offset
 
 
 def key_codes(*columns) -> np.ndarray:
@@ -281,8 +287,10 @@ def count_earlier_per_key(codes: np.ndarray, t: np.ndarray, seq: np.ndarray, pro
     own_sep, hist_sep = sep[:n], sep[n:]
     if n == 0:
         return np.zeros(0, dtype=np.int64)
-    s0 = int(seq.min())
-    order_key = codes * (int(seq.max()) - s0 + 1) + (seq - s0)
+    # visiting order (key, seq) as ranks 0..n-1: no arithmetic on the raw values
+    order = np.lexsort((seq, codes))
+    order_key = np.empty(n, dtype=np.int64)
+    order_key[order] = np.arange(n, dtype=np.int64)
     return count_earlier_in_window(own_sep, order_key, probe, window_us, history_t=hist_sep)
 
 

@@ -93,3 +93,14 @@ def test_utc_truncation_ignores_session_zone(spark):
         assert row["d"] == dt.date(2026, 3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
+
+
+def test_keys_far_apart_in_time_stay_separate():
+    # two keys a year apart plus many keys in between: numbers must not overflow or mix
+    year = 365 * 86_400_000_000
+    keys = np.array([f"k{i}" for i in range(5000)] * 2, dtype=object)
+    t = np.concatenate([np.arange(5000, dtype=np.int64) * (year // 5000), np.arange(5000, dtype=np.int64) * (year // 5000) + 30_000_000])
+    seq = np.arange(10_000, dtype=np.int64)
+    codes = key_codes(keys)
+    got = count_earlier_per_key(codes, t, seq, np.ones(10_000, dtype=bool), 60_000_000)
+    assert got[:5000].tolist() == [0] * 5000 and got[5000:].tolist() == [1] * 5000
