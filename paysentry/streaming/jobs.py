@@ -279,6 +279,16 @@ def latency_stream(decisions: DataFrame) -> DataFrame:
     return decisions.agg(F.avg(lat).alias("avg_latency_ms"), F.max(lat).alias("max_latency_ms"))
 
 
+def latency_percentiles_stream(decisions: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate p50, p95 and p99 of processing latency (mergeable sketches in state)."""
+    lat = F.when(F.col("processed_at").isNotNull(), diff_ms(F.col("processed_at"), F.col("created_at")))
+    return decisions.agg(F.percentile_approx(lat, [0.5, 0.95, 0.99], accuracy).alias("q"))
+
+
+def _percentile_columns(batch: DataFrame) -> DataFrame:
+    return batch.select(F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+
+
 def customer_totals_stream(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_tx"),
@@ -323,6 +333,12 @@ def stream_top_risk_customers_job(spark, tables_dir, out_dir=None):
                          top_customers)
 
 
+def stream_latency_percentiles_job(spark, tables_dir, out_dir=None):
+    """Approximate latency percentiles kept current over the decision stream."""
+    return _complete_job(spark, tables_dir, out_dir, "stream_latency_percentiles", latency_percentiles_stream,
+                         _percentile_columns)
+
+
 def stream_throughput_job(spark, tables_dir, out_dir=None):
     return _complete_job(spark, tables_dir, out_dir, "stream_throughput", throughput_stream)
 

@@ -150,3 +150,13 @@ def test_dashboard_panels_match_queries(spark, small_dir):
     assert got == {k: float(v) for k, v in totals.items()}
     tpm = jobs.throughput_job(spark, small_dir, as_of=as_of).first()[0]
     assert panels[panels["panel"] == "throughput"]["value"].tolist() == [float(tpm)]
+
+
+def test_stream_latency_percentiles_rank_error(spark, small_dir, scratch):
+    from paysentry.streaming import jobs as stream_jobs
+
+    d = tables.decisions(spark, small_dir).filter(F.col("processed_at").isNotNull())
+    lat = [(r[0] - r[1]) / 1000.0 for r in d.select(F.unix_micros("processed_at"), F.unix_micros("created_at")).collect()]
+    row = stream_jobs.stream_latency_percentiles_job(spark, small_dir, scratch).first()
+    for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+        assert _rank_ok(lat, q, row[name]), name
