@@ -312,6 +312,10 @@ def threshold_what_if_job(spark, tables_dir, decline_threshold=0.8, review_thres
     return tuning.threshold_what_if(_decisions(spark, tables_dir), decline_threshold, review_threshold)
 
 
+def customer_risk_timeline_job(spark, tables_dir, last_n=20):
+    return tuning.customer_risk_timeline(_decisions(spark, tables_dir), last_n=last_n)
+
+
 def model_version_drift_job(spark, tables_dir):
     return tuning.model_version_drift(tables.model_scores(spark, tables_dir))
 

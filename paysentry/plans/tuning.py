@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_SECONDS, REASON_VELOCITY
+from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_SECONDS, REASON_VELOCITY, STATUS_DECLINED
 from paysentry.functions.rules import is_usable_score
 from paysentry.functions.timeutil import utc_date, utc_hour
 from paysentry.operators.velocity import velocity_count
+from paysentry.session import ensure_checkpoint_dir
 
 
 def customer_velocity_profile(decisions: DataFrame, rules=DEFAULT_RULES,
@@ -96,3 +97,99 @@ SELECT (DATE '1970-01-01' + CAST(epoch_us(scored_at) // 86400000000 AS INTEGER))
 FROM model_scores GROUP BY 1, 2
 """
 
+
+
+# Above this many boundary rows the lookup table is left to the planner instead of broadcast.
+MAX_BROADCAST_BOUNDARY_ROWS = 1_000_000
+
+
+def customer_risk_timeline(decisions: DataFrame, last_n: int = 20, partitions: int | None = None) -> DataFrame:
+    """Per decision: the share of DECLINED among the customer's last ``last_n`` decisions.
+
+    Decisions are ordered per customer by (created_at, id, transaction_id); the
+    window holds the current decision and up to ``last_n - 1`` before it.  A
+    rising share marks a customer drifting into fraud.
+
+    The count is a difference of running decline totals, D(k) - D(k - last_n),
+    computed without putting one customer in one task: the rows are
+    range-partitioned on (customer, time), so a busy customer spans several
+    partitions; each (customer, partition) piece is ranked and summed locally,
+    and a small per-(customer, partition) table of piece sizes gives each piece
+    its offset; only pieces that continue across a partition edge have one, at
+    most one per partition, so the offsets are broadcast and the rows never
+    shuffle after ranking.  D(k - last_n) comes from ``lag`` inside the piece,
+    or, for the first ``last_n`` rows of a piece continuing an earlier one,
+    from the last ``last_n`` rows of the pieces that continue into a later
+    partition: at most partitions x last_n rows, also broadcast.
+    """
+    if last_n < 1:
+        raise ValueError("last_n must be at least 1")
+    spark = decisions.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["created_at", "id", "transaction_id"]
+    base = decisions.select("customer_id", "id", "transaction_id", "created_at", "status",
+                            F.when(F.col("status") == STATUS_DECLINED, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_d"))
+    # The range partitioner places a row by its key alone, so _pid is the same on any
+    # recomputation; the ranked pieces are checkpointed once and read by both branches below.
+    ordered = base.repartitionByRange(n, "customer_id", *order).withColumn("_pid", F.spark_partition_id())
+    piece = Window.partitionBy("customer_id", "_pid").orderBy(*order)
+    local = (ordered
+             .withColumn("_lk", F.row_number().over(piece))
+             .withColumn("_ld", F.sum("_d").over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("_lag", F.lag("_ld", last_n).over(piece))
+             .checkpoint(eager=True))
+
+    # One row per (customer, partition) piece: its size, declines and what came before it.
+    earlier = Window.partitionBy("customer_id").orderBy("_pid")
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (local.groupBy("customer_id", "_pid")
+              .agg(F.count(F.lit(1)).alias("_c"), F.sum("_d").alias("_s"))
+              .select(F.col("customer_id").alias("_pc"), F.col("_pid").alias("_pp"), "_c",
+                      F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_ok"),
+                      F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_od"),
+                      F.lead("_pid").over(earlier).isNotNull().alias("_more")))
+    # Only a partition's first customer can continue an earlier piece (_ok > 0) and only its last
+    # can continue into a later one (_more): each table has at most one row per partition.
+    continued = F.broadcast(pieces.filter(F.col("_ok") > 0).select("_pc", "_pp", "_ok", "_od"))
+    more = F.broadcast(pieces.filter(F.col("_more")).select("_pc", "_pp", "_c", "_ok", "_od"))
+
+    def on_piece(df):
+        return [df["customer_id"].eqNullSafe(F.col("_pc")), df["_pid"] == F.col("_pp")]
+
+    placed = (local.join(continued, on=on_piece(local), how="left")
+              .select("customer_id", "id", "transaction_id", "created_at", "status", "_lk", "_lag",
+                      F.coalesce(F.col("_od"), F.lit(0)).alias("_od"),
+                      (F.coalesce(F.col("_ok"), F.lit(0)) + F.col("_lk")).alias("_k"),
+                      (F.coalesce(F.col("_od"), F.lit(0)) + F.col("_ld")).alias("_dk")))
+    # The last last_n rows of each piece that continues later, keyed by the index that needs them.
+    boundary = (local.join(more, on=on_piece(local))
+                .filter(F.col("_c") - F.col("_lk") < last_n)
+                .select(F.col("customer_id").alias("_bc"), (F.col("_ok") + F.col("_lk") + last_n).alias("_bk"),
+                        (F.col("_od") + F.col("_ld")).alias("_bd")))
+    if n * last_n <= MAX_BROADCAST_BOUNDARY_ROWS:
+        boundary = F.broadcast(boundary)
+    joined = placed.join(boundary, on=[F.col("customer_id").eqNullSafe(F.col("_bc")), F.col("_k") == F.col("_bk")],
+                         how="left")
+
+    k = F.col("_k")
+    prior = (F.when(k <= last_n, F.lit(0))
+             .when(F.col("_lk") > last_n, F.col("_od") + F.col("_lag"))
+             .otherwise(F.col("_bd")))
+    window_payments = F.least(k, F.lit(last_n))
+    declined = F.col("_dk") - prior
+    return joined.select("customer_id", "id", "transaction_id", "created_at", "status",
+                         window_payments.alias("window_payments"), declined.alias("declined_in_window"),
+                         (declined / window_payments).alias("declined_share"))
+
+
+CUSTOMER_RISK_TIMELINE_SQL = """
+SELECT customer_id, id, transaction_id, created_at, status,
+       least(row_number() OVER w, 20)::BIGINT AS window_payments,
+       sum(CASE WHEN status = 'DECLINED' THEN 1 ELSE 0 END)
+         OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)::BIGINT AS declined_in_window,
+       (sum(CASE WHEN status = 'DECLINED' THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+         / least(row_number() OVER w, 20)::DOUBLE AS declined_share
+FROM decisions
+WINDOW w AS (PARTITION BY customer_id ORDER BY created_at, id, transaction_id)
+"""

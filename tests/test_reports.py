@@ -160,3 +160,45 @@ def test_stream_latency_percentiles_rank_error(spark, small_dir, scratch):
     row = stream_jobs.stream_latency_percentiles_job(spark, small_dir, scratch).first()
     for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
         assert _rank_ok(lat, q, row[name]), name
+
+
+def _risk_timeline_brute(rows, last_n):
+    """Per row, declines among the customer's last_n rows in (created_at, id, transaction_id) order."""
+    out = {}
+    by_customer = {}
+    for r in rows:
+        by_customer.setdefault(r[2], []).append(r)
+    for group in by_customer.values():
+        group.sort(key=lambda r: (r[4], r[0], r[1]))
+        for k, r in enumerate(group):
+            window = group[max(0, k - last_n + 1):k + 1]
+            out[r[1]] = (len(window), sum(1 for w in window if w[3] == "DECLINED"))
+    return out
+
+
+def test_customer_risk_timeline_matches_brute_force_across_partitions(spark):
+    import datetime as dt
+    from paysentry.plans import tuning
+    from paysentry.schemas import DECISION_SCHEMA
+
+    rng = np.random.default_rng(7)
+    t0 = dt.datetime(2026, 3, 1)
+    rows = []
+    statuses = ["DECLINED", "REVIEW", "APPROVED", None]
+    # One hot customer holds most rows, so its run spans many range partitions; a few
+    # small customers, one null customer, timestamp ties and a null status are mixed in.
+    customers = ["HOT"] * 300 + ["A"] * 7 + ["B"] * 25 + [None] * 4
+    for i, c in enumerate(customers):
+        ts = t0 + dt.timedelta(seconds=int(rng.integers(0, 50)))
+        status = statuses[int(rng.integers(0, 4))] if i % 11 else "DECLINED"
+        rows.append((i, f"T{i}", c, 1.0, 0.5, 0, status, "ML_MODEL", ts, ts))
+    df = spark.createDataFrame([r for r in rows], DECISION_SCHEMA)
+    brute_rows = [(r[0], r[1], r[2], r[6], r[8]) for r in rows]
+    for last_n in (1, 3, 20):
+        want = _risk_timeline_brute(brute_rows, last_n)
+        got = tuning.customer_risk_timeline(df, last_n=last_n, partitions=16).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            size, declined = want[r["transaction_id"]]
+            assert (r["window_payments"], r["declined_in_window"]) == (size, declined), (last_n, r)
+            assert math.isclose(r["declined_share"], declined / size)
