@@ -32,6 +32,7 @@ def test_monitoring_on_empty_table(spark, tiny_dir, scratch):
     assert tuple(jobs.latency_metrics_job(spark, d).first()) == (None, None)
     assert tuple(jobs.latency_percentiles_job(spark, d).first()) == (None, None, None)
     assert jobs.fraud_spike_alerts_job(spark, d).count() == 0
+    assert jobs.customer_risk_timeline_job(spark, d).count() == 0
     assert jobs.export_top_risk_customers_job(spark, d, out_dir=f"{scratch}/x").count() == 0
     assert not os.path.exists(f"{scratch}/x/top_risk_customers.csv")
     # with nothing stored, every first valid payment with a usable score is new
