@@ -14,6 +14,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -187,7 +188,8 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of runs of characters without white space."""
         # character by character: a capital sigma has one small form here, also at a word's end
-        split = [self.pieces(word.replace("Σ", "σ").lower()) for word in words]
+        lower = [word.replace("Σ", "σ").lower() for word in words]
+        split = [(word,) if word.isalpha() else self.pieces(word) for word in lower]
         numbers: dict[str, int] = {}
         picks = np.array([numbers.setdefault(piece, len(numbers)) for each in split for piece in each], dtype=np.int64)
         data = [piece.encode("utf-8") for piece in numbers]
@@ -277,9 +279,20 @@ def digest_codes(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
     """Encode and decode every text and keep what identifies the result.
 
     Returns the id, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by a space) and
-    ``decoded_sha256`` (of the decoded text).
+    ``decoded_sha256`` (of the decoded text). Only a few hundred texts' ids are held at a time.
     """
-    codes = decode_documents(encode_documents(documents, vocabulary, id_col, text_col), vocabulary)
-    return codes.select(id_col, F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = load(vocabulary)
+        decimal = list(map(str, range(max(encoder.tokens) + 1)))
+        for texts in batches:
+            out = []
+            for k in range(0, len(texts), TOGETHER):
+                for ids in encoder.encode_many([x or "" for x in texts.iloc[k:k + TOGETHER]]):
+                    ids = ids.tolist()
+                    written = " ".join(map(decimal.__getitem__, ids)).encode()
+                    out.append((len(ids), sha256(written).hexdigest(), sha256(encoder.decode(ids).encode()).hexdigest()))
+            yield pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    codes = F.pandas_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return documents.select(id_col, codes(text_col).alias("codes")).select(id_col, "codes.*")
