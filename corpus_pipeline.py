@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentry.llm import bpe, mixing, ngram_join, quality, toxicity
-from paysentry.llm.common import materialise, read
+from paysentry.llm.common import read
 from paysentry.session import new_output_dir
 
 
@@ -31,7 +31,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents so that sources reach their target weights; one taken twice appears twice."""
-    return mixing.take_mix(docs, materialise(mixing.mix(docs)))
+    return mixing.take_mix(docs, mixing.plan_mix(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

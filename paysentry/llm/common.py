@@ -25,6 +25,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Count narrow rows and send them to all executors if there are few; else a join shuffles them."""
+    rows = materialise(rows)
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+
+def without(documents: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The documents whose id isn't in the one column of ``ids``, with their own columns."""
+    dropped = broadcast_if_small(ids.toDF("_dropped_id"))
+    return documents.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+
+
 def positions(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Number all rows 1, 2, ... in ``order`` in column ``name``.
 

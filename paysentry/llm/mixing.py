@@ -10,16 +10,16 @@ that bucket. A larger budget always keeps what a smaller one took.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import WORD_PATTERN, materialise, positions
+from paysentry.llm.common import WORD_PATTERN, broadcast_if_small, materialise, positions
 
 PLACE_BITS = 60
 LEVEL_BITS = 12
 
 
-def word_count(text):
+def word_count(text: Column) -> Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
@@ -80,6 +80,32 @@ def _thresholds(sized: DataFrame, sources: DataFrame) -> DataFrame:
                        .otherwise(F.col("start")).alias("below"))
 
 
+def _place(id_col: str) -> Column:
+    """A document's pseudo-random place, from its id."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - PLACE_BITS)
+
+
+def plan_mix(documents: DataFrame, weights=cyclic_weights, share: float = 1.0, most_repeats: int = 3,
+             id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """Decide for each source how often the mix takes its documents.
+
+    Returns ``of`` (the source), ``source_size``, ``target`` (both in words), ``passes`` (times that every document is
+    taken) and ``below`` (the place under which documents are taken once more). See ``mix``.
+    """
+    sized = materialise(documents.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                                         _place(id_col).alias("place")))
+    sources = materialise(weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    sources = set_targets(sources, total * share, most_repeats)
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    sources = materialise(sources.withColumn("passes", F.least(whole, F.lit(most_repeats)).cast("long")).withColumn(
+        "more", F.when(F.col("passes") < most_repeats, F.col("target") - F.col("passes") * F.col("source_size"))
+        .otherwise(0.0)))
+    below = _thresholds(sized, sources.where("more > 0").select("source", "more"))
+    return materialise(sources.alias("s").join(below.alias("b"), F.expr("s.source <=> b.source"), "left").select(
+        F.col("s.source").alias("of"), "source_size", "target", "passes", F.coalesce("below", F.lit(0)).alias("below")))
+
+
 def mix(documents: DataFrame, weights=cyclic_weights, share: float = 1.0, most_repeats: int = 3,
         id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """Decide how many times the mix takes each document.
@@ -94,32 +120,17 @@ def mix(documents: DataFrame, weights=cyclic_weights, share: float = 1.0, most_r
     repeat an id are decided alike. Documents are taken whole, so a source misses its
     target by half its boundary document at most. An empty table gives an empty one.
     """
-    sized = materialise(documents.select(
-        F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - PLACE_BITS).alias("place")))
-    sources = weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    sources = materialise(sources)
-    total = sources.agg(F.sum("source_size")).first()[0] or 0
-    sources = set_targets(sources, total * share, most_repeats)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    sources = materialise(sources.withColumn("passes", F.least(whole, F.lit(most_repeats)).cast("long")).withColumn(
-        "more", F.when(F.col("passes") < most_repeats, F.col("target") - F.col("passes") * F.col("source_size"))
-        .otherwise(0.0)))
-    below = _thresholds(sized, sources.where("more > 0").select("source", "more"))
-    plan = materialise(sources.alias("s").join(below.alias("b"), F.expr("s.source <=> b.source"), "left").select(
-        F.col("s.source").alias("of"), "source_size", "target", "passes", F.coalesce("below", F.lit(0)).alias("below")))
-    repeats = F.col("passes") + (F.col("place") < F.col("below")).cast("long")
-    return (sized.join(plan, F.expr("source <=> of"))
+    plan = plan_mix(documents, weights, share, most_repeats, id_col, source_col, text_col)
+    sized = documents.select(F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    repeats = F.col("passes") + (_place(id_col) < F.col("below")).cast("long")
+    return (sized.join(broadcast_if_small(plan), F.expr("source <=> of"))
             .select(id_col, "source", "size", "source_size", "target", repeats.alias("repeats"),
                     (F.col("size") * repeats).alias("taken")))
 
 
-def take_mix(documents: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents of a mix, each as many times as ``mixed`` says, with their own columns.
-
-    ``mixed`` has one row per id; ids that it lacks are left out.
-    """
-    plan = mixed.select(F.col(id_col).alias("_mixed_id"), F.col("repeats").cast("int").alias("_repeats")).where("_repeats > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("_repeats"))).alias("_copy")
-    return (documents.join(plan, F.col(id_col).eqNullSafe(F.col("_mixed_id")))
-            .select(*[F.col(c) for c in documents.columns], copies).drop("_copy"))
+def take_mix(documents: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The documents of a mix, each as many times as its source's ``plan`` says, with their own columns."""
+    by_source = broadcast_if_small(plan.select(*[F.col(c).alias(f"_{c}") for c in ("of", "passes", "below")]))
+    repeats = (F.col("_passes") + (_place(id_col) < F.col("_below")).cast("long")).cast("int")
+    joined = documents.join(by_source, F.col(source_col).eqNullSafe(F.col("_of")))
+    return joined.select(*documents.columns, F.explode(F.array_repeat(F.lit(True), repeats)).alias("_taken")).drop("_taken")

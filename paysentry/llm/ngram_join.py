@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import materialise
+from paysentry.llm.common import broadcast_if_small, materialise, without
 from paysentry.llm.components import connected_components
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -27,9 +27,7 @@ FREQUENT = 0.0005
 #: ... and is marked in a table of this many bits, as large for any input.
 MARK_BITS = 24
 #: Bits of the sketch that bounds how much two sets differ.
-SKETCH_BITS = 2048
-#: Ids of texts to compare, up to which they are sent to all executors instead of shuffling texts.
-MOST_SENT = 2_000_000
+SKETCH_BITS = 1024
 _SETS = "doc_id long, n_shingles long, code long, sketch binary, shingle long, texts long"
 
 
@@ -188,10 +186,8 @@ def _compare(documents: DataFrame, members: DataFrame, pairs: DataFrame, thresho
 
     likely = materialise(pairs.join(side("a"), "a").join(side("b"), "b").where(
         possible("a_sketch", "b_sketch", "a_n_shingles", "b_n_shingles")).select("a", "b", "a_doc_id", "b_doc_id"))
-    wanted = materialise(likely.select(F.col("a").alias("code"), F.col("a_doc_id").alias("_wanted_id")).union(
+    wanted = broadcast_if_small(likely.select(F.col("a").alias("code"), F.col("a_doc_id").alias("_wanted_id")).union(
         likely.select("b", "b_doc_id")).distinct())
-    if wanted.count() <= MOST_SENT:
-        wanted = F.broadcast(wanted)
 
     @F.pandas_udf("binary")
     def elements(texts: pd.Series) -> pd.Series:
@@ -282,8 +278,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str =
     pairs = shared.where("code <> hub").select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct()
     links = materialise(_compare(texts, members, pairs, threshold))
     groups = connected_components(links)
-    # buckets whose members are still in several groups
-    placed = shared.join(groups, F.col("code") == F.col("node"), "left").select(
+    # buckets whose members are still in several groups; all were compared with the hub already
+    placed = shared.where("code <> hub").join(groups, F.col("code") == F.col("node"), "left").select(
         "signature", "code", F.coalesce("component", "code").alias("component"))
     torn = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("signature")
     open_pairs = placed.join(torn, "signature").join(members.select("code", "n_shingles", "sketch"), "code").repartition(
@@ -301,6 +297,5 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str =
 
 def keep_one(documents: DataFrame, threshold: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with its own columns."""
-    copies = near_duplicates(documents, threshold, id_col, text_col).where("component_id <> doc_id").select(
-        F.col("doc_id").alias("_copy_id"))
-    return documents.join(copies, F.col(id_col) == F.col("_copy_id"), "left_anti")
+    copies = near_duplicates(documents, threshold, id_col, text_col).where("component_id <> doc_id")
+    return without(documents, copies.select("doc_id"), id_col)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import materialise, positions
+from paysentry.llm.common import materialise, positions, without
 
 BUCKETS = 1 << 14
 #: Labelled documents that the target model and the cut are fitted on, at most.
@@ -149,6 +149,5 @@ def resample(documents: DataFrame, labels: DataFrame, keep: int | None = None, s
 
 def keep_good(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that resampling keeps, with their own columns; ids must be unique."""
-    bad = resample(documents, labels, id_col=id_col, text_col=text_col).where(~F.col("kept")).select(
-        F.col(id_col).alias("_rejected_id"))
-    return documents.join(bad, F.col(id_col) == F.col("_rejected_id"), "left_anti")
+    scored = resample(documents, labels, id_col=id_col, text_col=text_col)
+    return without(documents, scored.where(~F.col("kept")).select(id_col), id_col)

@@ -16,12 +16,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import materialise
+from paysentry.llm.common import materialise, without
 from paysentry.llm.quality import labelled_sample
 
 FEATURES = 1 << 18
 #: Labelled documents that the model is trained on, at most.
-MOST_LABELLED = 10_000
+MOST_LABELLED = 6_000
 #: Identity terms by kind; a term is swapped for the next one of its kind.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("mujeres", "hombres"), ("femmes", "hommes"), ("frauen", "männer"),
@@ -178,5 +178,5 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float], id_col: str = "
 def remove_toxic(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that a model trained on ``labels`` doesn't find toxic, with their own columns; ids must be unique."""
     model = train(documents, labels, id_col=id_col, text_col=text_col)
-    toxic = score(documents, model, id_col, text_col).where("predicted = 1").select(F.col(id_col).alias("_rejected_id"))
-    return documents.join(toxic, F.col(id_col) == F.col("_rejected_id"), "left_anti")
+    toxic = score(documents, model, id_col, text_col).where("predicted = 1")
+    return without(documents, toxic.select(id_col), id_col)
