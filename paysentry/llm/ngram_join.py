@@ -26,9 +26,9 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 FREQUENT = 0.0005
 #: ... and is marked in a table of this many bits, as large for any input.
 MARK_BITS = 24
-#: Bits of the sketch that bounds how much two sets differ.
+#: Bits of the short sketch that bounds how much two sets differ.
 SKETCH_BITS = 1024
-_SETS = "doc_id long, n_shingles long, code long, sketch binary, shingle long, texts long"
+_SETS = "doc_id long, n_shingles long, code long, sketch binary, fine binary, shingle long, texts long"
 
 
 class Words(dict):
@@ -109,18 +109,30 @@ def signatures(found: np.ndarray, threshold: float, frequent: np.ndarray) -> np.
     return np.concatenate(out)
 
 
-def sketch(found: np.ndarray) -> bytes:
+def sketch(found: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
     """For each slot of the domain, whether a set has an odd number of elements there.
 
     Sketches of two sets differ in no more bits than the sets do in elements.
     """
-    odd = np.bincount((found >> np.uint64(3)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    odd = np.bincount((found >> np.uint64(3)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
-def may_link(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether pairs of sets can be similar, by their sketches (rows of 64-bit numbers) and sizes. Never wrongly denies it."""
-    differ = np.bitwise_count(a ^ b).sum(axis=1)
+def fine_sketch(found: np.ndarray) -> bytes:
+    """A sketch with two bits or more for each element."""
+    return sketch(found, max(SKETCH_BITS, 1 << (2 * len(found)).bit_length()))
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """In how many bits two fine sketches differ, once the longer is folded to the length of the other."""
+    x, y = sorted((np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def may_link(differ: np.ndarray, sizes: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether pairs of sets can be similar, by the bits in which their sketches differ and their sizes. Never wrongly denies it."""
     most = (sizes + others) * ((1 - threshold) / (1 + threshold)) + 1e-6
     return (differ <= most) & (np.minimum(sizes, others) >= threshold * np.maximum(sizes, others) - 1e-6)
 
@@ -136,10 +148,11 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = [int(mix(x + ODD).sum().astype(np.int64)) for x in sets]
         distinct = dict(zip(codes, sets, strict=True))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(x) for x in sets], "code": codes,
-                            "sketch": [sketch(x) for x in sets], "shingle": None, "texts": None})
+                            "sketch": [sketch(x) for x in sets],
+                            "fine": [fine_sketch(x) for x in sets], "shingle": None, "texts": None})
         found, texts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
         often = texts >= max(3, FREQUENT * len(batch))
-        yield pd.DataFrame({"doc_id": None, "n_shingles": None, "code": None, "sketch": None,
+        yield pd.DataFrame({"doc_id": None, "n_shingles": None, "code": None, "sketch": None, "fine": None,
                             "shingle": found[often].view(np.int64), "texts": texts[often]})
 
 
@@ -178,14 +191,15 @@ def _compare(documents: DataFrame, members: DataFrame, pairs: DataFrame, thresho
     ``members``: one text for each code. Sketches rule out most pairs; only the texts of the others are read again.
     """
     def side(name: str) -> DataFrame:
-        return members.select(F.col("code").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "n_shingles", "sketch")])
+        return members.select(F.col("code").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "n_shingles", "fine")])
 
     @F.pandas_udf("boolean")
     def possible(a: pd.Series, b: pd.Series, size: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series(may_link(_rows(a), _rows(b), size.to_numpy(), other.to_numpy(), threshold))
+        differ = np.array([differing_bits(x, y) for x, y in zip(a, b, strict=True)])
+        return pd.Series(may_link(differ, size.to_numpy(), other.to_numpy(), threshold))
 
     likely = materialise(pairs.join(side("a"), "a").join(side("b"), "b").where(
-        possible("a_sketch", "b_sketch", "a_n_shingles", "b_n_shingles")).select("a", "b", "a_doc_id", "b_doc_id"))
+        possible("a_fine", "b_fine", "a_n_shingles", "b_n_shingles")).select("a", "b", "a_doc_id", "b_doc_id"))
     wanted = broadcast_if_small(likely.select(F.col("a").alias("code"), F.col("a_doc_id").alias("_wanted_id")).union(
         likely.select("b", "b_doc_id")).distinct())
 
@@ -222,7 +236,8 @@ def _pair_up(threshold: float):
                 at = at[signature[at] == signature[at + ahead]]
                 i = at[group[at] != group[at + ahead]]
                 for part in np.array_split(i, max(1, len(i) // 50_000)):
-                    k = part[may_link(bits[part], bits[part + ahead], size[part], size[part + ahead], threshold)]
+                    differ = np.bitwise_count(bits[part] ^ bits[part + ahead]).sum(axis=1)
+                    k = part[may_link(differ, size[part], size[part + ahead], threshold)]
                     out.append(np.stack([code[k], code[k + ahead]], axis=1))
             found = np.concatenate([np.zeros((0, 2), dtype=np.int64), *out])
             return pd.DataFrame(np.unique(np.sort(found, axis=1), axis=0), columns=["a", "b"])
@@ -254,7 +269,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str =
     sets = described.where("shingle is null").drop("shingle", "texts")
     marks = _mark_frequent(described, sets.count())
     members = materialise(sets.where("n_shingles > 0").groupBy("code").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
+        F.first("fine").alias("fine")))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
