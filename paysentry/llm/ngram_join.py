@@ -35,7 +35,7 @@ class Words(dict):
     """64-bit hashes of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -143,7 +143,7 @@ def _rows(sketches) -> np.ndarray:
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Size, code and sketch of each set, and shingles that many texts of a batch have."""
-    for batch in batches:
+    for batch in (b[k:k + 2500] for b in batches for k in range(0, len(b), 2500)):
         sets = [shingles(x) for x in batch["text"]]
         codes = [int(mix(x + ODD).sum().astype(np.int64)) for x in sets]
         distinct = dict(zip(codes, sets, strict=True))

@@ -35,7 +35,7 @@ class Forms(dict):
     """
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         form = "a" if word.isalpha() else _DIGITS.sub("0", _LETTERS.sub("a", word))[:24]
         if len(word) > 1 and word.isupper():

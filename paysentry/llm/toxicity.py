@@ -38,7 +38,7 @@ class Words(dict):
     """Feature numbers of a word: the word itself and its first four and five letters."""
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         bare = word.strip(_EDGES).lower()
         names = {f"w:{bare}", f"p:{bare[:4]}", f"q:{bare[:5]}"} if bare else ()
@@ -167,7 +167,7 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float], id_col: str = "
                 for w in words.difference(worth):
                     worth[w] = sum(known.get(f, 0.0) for f in _WORDS[w])
                 sums.append(sum(map(worth.__getitem__, words)))
-                if len(worth) > 500_000:
+                if len(worth) > 150_000:
                     worth.clear()
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float) + bias, -30, 30))))
 
