@@ -52,8 +52,4 @@ TOP_CUSTOMERS_LIMIT = 10
 # Event-time shard used to split a busy customer's history over many tasks.
 # Must be at least the velocity window; rows in the last window of a shard are
 # copied into the next shard as context.
-DEFAULT_SHARD_SECONDS = 3600
-
-# Target rows per shard: a key averaging more rows than this per default shard
-# gets narrower shards (never narrower than the velocity window).
-DEFAULT_SHARD_ROWS = 2_000_000
+DEFAULT_SHARD_SECONDS = 900

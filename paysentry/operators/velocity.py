@@ -29,87 +29,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_ROWS, DEFAULT_SHARD_SECONDS
+from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_SECONDS
 from paysentry.functions.timeutil import MICROS_PER_SECOND, micros
 from paysentry.session import ensure_package_on_executors
 
 
-def busy_key_widths(frames: Sequence[tuple[DataFrame, str]], key: str, window_us: int, shard_us: int,
-                    target_rows: int) -> DataFrame:
-    """Keys whose rows per default shard would exceed ``target_rows``, with a narrower width.
-
-    One partial aggregate per key (rows and time range) over all the frames.
-    A key is busy when its average rows per default shard exceed the target;
-    its shard width becomes span * target / rows, never below the window.
-    At most total rows / ``target_rows`` keys qualify, so the result is small;
-    AQE broadcasts it when its measured size allows.
-    """
-    parts = [f.select(F.col(key), micros(F.col(tc)).alias("_bt")) for f, tc in frames]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    stats = (rows.filter(F.col(key).isNotNull()).groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_bt").alias("_lo"), F.max("_bt").alias("_hi")))
-    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(float(shard_us))
-    busy = F.col("_n").cast("double") * F.lit(float(shard_us)) > F.lit(float(target_rows)) * span
-    width = F.greatest(F.lit(window_us).cast("long"),
-                       F.floor(span * F.lit(float(target_rows)) / F.col("_n").cast("double")).cast("long"))
-    return stats.filter(busy).select(F.col(key), width.alias("_width"))
-
-
-def _shard_columns(df: DataFrame, time_col: str, window_us: int, shard_us: int,
-                   copy_to_next: bool, widths: DataFrame | None = None, key: str = "customer_id") -> DataFrame:
+def _shard_columns(df: DataFrame, time_col: str, window_us: int, shard_us: int, copy_to_next: bool) -> DataFrame:
     """Add ``_t`` (micros), ``_shard`` and ``_own``; copy late-in-shard rows forward.
 
-    ``widths`` gives busy keys a narrower shard (see ``busy_key_widths``);
-    other keys use ``shard_us``.  Every width is at least the window, so a row
-    is copied into at most the next shard.
+    A shard is no shorter than the window, so a row is copied into at most the next one.
     """
     if shard_us < window_us:
         raise ValueError("shard_seconds must be at least the velocity window")
     df = df.withColumn("_t", micros(F.col(time_col)))
-    if widths is not None:
-        df = df.join(widths, key, "left").withColumn("_w", F.coalesce(F.col("_width"), F.lit(shard_us).cast("long")))
-        df = df.drop("_width")
-    else:
-        df = df.withColumn("_w", F.lit(shard_us).cast("long"))
-    w = F.col("_w")
-    df = df.withColumn("_home", ((F.col("_t") - F.pmod(F.col("_t"), w)) / w).cast("long"))
+    home = ((F.col("_t") - F.pmod(F.col("_t"), F.lit(shard_us))) / shard_us).cast("long")
+    df = df.withColumn("_home", home)
+    offsets = F.array(F.lit(0))
     if copy_to_next:
-        near_end = F.col("_t") >= (F.col("_home") + 1) * w - F.lit(window_us)
-        offsets = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    else:
-        offsets = F.array(F.lit(0))
+        near_end = F.col("_t") >= (F.col("_home") + 1) * F.lit(shard_us) - F.lit(window_us)
+        offsets = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(offsets)
     df = df.withColumn("_offset", F.explode(offsets))
     return (df.withColumn("_shard", F.col("_home") + F.col("_offset"))
               .withColumn("_own", F.col("_offset") == 0)
-              .drop("_home", "_offset", "_w"))
+              .drop("_home", "_offset"))
 
 
 def velocity_count(df: DataFrame, key: str = "customer_id", time_col: str = "event_time",
                    tie_order: Sequence[str] = ("seq", "transaction_id"),
                    window_seconds: int = DEFAULT_RULES.velocity_window_seconds,
                    shard_seconds: int = DEFAULT_SHARD_SECONDS,
-                   shard_rows: int | None = DEFAULT_SHARD_ROWS,
-                   width_source: DataFrame | None = None,
                    out_col: str = "recent_count") -> DataFrame:
     """Count, for every row, the same key's earlier rows within the trailing window.
 
     Earlier means before in the order ``(time_col, *tie_order)``; the row itself
     is excluded and the lower bound ``time - window`` is inclusive.  The count
     is "earlier rows" minus "rows older than the window": a row number minus a
-    range-frame count, both over one sort of the shard.  Keys averaging more
-    than ``shard_rows`` rows per shard get narrower shards (None: never).
-    Widths only balance the work, so they may be estimated from a cheaper
-    ``width_source`` with the same key and time columns (say the raw table
-    before de-duplication) instead of ``df`` itself.
+    range-frame count, both over one sort of the shard.  Rows are dealt by key and
+    shard explicitly: were they dealt by key already, Spark would leave a busy key
+    in one task.
     """
     window_us = window_seconds * MICROS_PER_SECOND
     shard_us = shard_seconds * MICROS_PER_SECOND
     cols = df.columns
-    source = width_source if width_source is not None else df
-    widths = (busy_key_widths([(source, time_col)], key, window_us, shard_us, shard_rows) if shard_rows else None)
-    x = _shard_columns(df, time_col, window_us, shard_us, copy_to_next=True, widths=widths, key=key)
+    x = _shard_columns(df, time_col, window_us, shard_us, copy_to_next=True).repartition(key, "_shard")
     part = Window.partitionBy(key, "_shard")
     by_order = part.orderBy("_t", *tie_order)
     expired = part.orderBy("_t").rangeBetween(Window.unboundedPreceding, -(window_us + 1))
@@ -153,7 +115,6 @@ def count_recent_history(probes: DataFrame, history: DataFrame, key: str = "cust
                          probe_time: str = "event_time", history_time: str = "created_at",
                          window_seconds: int = DEFAULT_RULES.velocity_window_seconds,
                          shard_seconds: int = DEFAULT_SHARD_SECONDS,
-                         shard_rows: int | None = DEFAULT_SHARD_ROWS,
                          out_col: str = "recent_stored") -> DataFrame:
     """For every probe row, count history rows of its key with time in [t - window, t].
 
@@ -166,14 +127,10 @@ def count_recent_history(probes: DataFrame, history: DataFrame, key: str = "cust
     cols = probes.columns
     hist = restrict_to_span(history, history_time, probes, probe_time, window_us)
     hist = hist.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
-    widths = (busy_key_widths([(probes, probe_time), (hist, "_ht")], key, window_us, shard_us, shard_rows)
-              if shard_rows else None)
-    p = _shard_columns(probes.withColumn("_h", F.lit(0)), probe_time, window_us, shard_us, copy_to_next=False,
-                       widths=widths, key=key)
-    h = _shard_columns(hist.withColumn("_h", F.lit(1)), "_ht", window_us, shard_us, copy_to_next=True,
-                       widths=widths, key=key)
+    p = _shard_columns(probes.withColumn("_h", F.lit(0)), probe_time, window_us, shard_us, copy_to_next=False)
+    h = _shard_columns(hist.withColumn("_h", F.lit(1)), "_ht", window_us, shard_us, copy_to_next=True)
     h = h.withColumn("_own", F.lit(False))
-    u = p.unionByName(h, allowMissingColumns=True)
+    u = p.unionByName(h, allowMissingColumns=True).repartition(key, "_shard")
     part = Window.partitionBy(key, "_shard").orderBy("_t")
     upto = part.rangeBetween(Window.unboundedPreceding, 0)
     older = part.rangeBetween(Window.unboundedPreceding, -(window_us + 1))
@@ -300,7 +257,6 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
                      window_seconds: int = DEFAULT_RULES.velocity_window_seconds,
                      shard_seconds: int = DEFAULT_SHARD_SECONDS,
                      key_buckets: int | None = None,
-                     shard_rows: int | None = DEFAULT_SHARD_ROWS,
                      out_col: str = "recent_count") -> DataFrame:
     """Count, per payment, earlier-arrived payments and stored history in the window.
 
@@ -324,18 +280,19 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
     if history is not None:
         h = restrict_to_span(history, history_time, payments, time_col, window_us)
         h = h.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
-    frames = [(pay, time_col)] + ([(h, "_ht")] if h is not None else [])
-    widths = busy_key_widths(frames, key, window_us, shard_us, shard_rows) if shard_rows else None
-    p = _shard_columns(pay, time_col, window_us, shard_us, copy_to_next=True, widths=widths, key=key)
+    p = _shard_columns(pay, time_col, window_us, shard_us, copy_to_next=True)
     p = p.withColumn("_s", F.col(seq_col).cast("long")).withColumn("_hist", F.lit(False))
     if h is not None:
-        h = _shard_columns(h, "_ht", window_us, shard_us, copy_to_next=True, widths=widths, key=key)
+        h = _shard_columns(h, "_ht", window_us, shard_us, copy_to_next=True)
         h = (h.withColumn("_own", F.lit(False)).withColumn("_hist", F.lit(True))
               .withColumn("_s", F.lit(None).cast("long")).drop("_ht"))
         u = p.unionByName(h, allowMissingColumns=True)
     else:
         u = p
     u = u.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key), F.col("_shard")), F.lit(buckets)))
+    # instants travel as microseconds: pandas would shift those in a repeated autumn hour
+    instants = [c for c in cols if isinstance(payments.schema[c].dataType, T.TimestampType)]
+    u = u.withColumns({c: F.unix_micros(c) for c in instants})
     in_schema = u.schema
     out_schema = T.StructType([in_schema[c] for c in cols] + [T.StructField(out_col, T.LongType())])
 
@@ -353,7 +310,8 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
         return res
 
     ensure_package_on_executors(spark)
-    return u.groupBy("_bucket").applyInPandas(count_group, out_schema)
+    counted = u.groupBy("_bucket").applyInPandas(count_group, out_schema)
+    return counted.withColumns({c: F.timestamp_micros(c) for c in instants})
 
 
 # The same results in plain SQL (DuckDB dialect), for tests.  KEPT_RECORDS_SQL

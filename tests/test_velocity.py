@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysentry.operators.velocity import (arrival_velocity, count_earlier_in_window, count_recent_history,
@@ -43,8 +44,8 @@ def test_velocity_count_matches_brute_force_across_shards(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     expected = _brute_arrival_order(rows)
-    for shard, rows_per_shard in ((60, None), (3600, None), (3600, 5), (3600, 2_000_000)):
-        counted = velocity_count(df, shard_seconds=shard, shard_rows=rows_per_shard)
+    for shard in (60, 900, 3600):
+        counted = velocity_count(df, shard_seconds=shard)
         got = {r["transaction_id"]: r["recent_count"] for r in counted.collect()}
         assert got == expected
 
@@ -80,8 +81,7 @@ def test_arrival_velocity_counts_late_payments_against_earlier_arrivals(spark):
     got = {r["transaction_id"]: r["recent_count"]
            for r in arrival_velocity(spark.createDataFrame(rows, SCHEMA), history=hist_df, shard_seconds=60).collect()}
     narrow = {r["transaction_id"]: r["recent_count"]
-              for r in arrival_velocity(spark.createDataFrame(rows, SCHEMA), history=hist_df, shard_seconds=3600,
-                                        shard_rows=4).collect()}
+              for r in arrival_velocity(spark.createDataFrame(rows, SCHEMA), history=hist_df, shard_seconds=3600).collect()}
     assert narrow == got
     for tid, c, t, s in rows:
         lo = t - dt.timedelta(seconds=60)
@@ -97,21 +97,25 @@ def test_count_recent_history_bounds_inclusive(spark):
         [(1, "A", T0), (2, "A", T0 - dt.timedelta(microseconds=1)), (3, "A", T0 + dt.timedelta(seconds=60)),
          (4, "A", T0 + dt.timedelta(seconds=61)), (5, "a", T0 + dt.timedelta(seconds=30))],
         "id long, customer_id string, created_at timestamp")
-    for rows_per_shard in (None, 1):
+    for shard in (60, 900):
         got = {r["transaction_id"]: r["recent_stored"]
-               for r in count_recent_history(probes, hist, shard_seconds=60, shard_rows=rows_per_shard).collect()}
+               for r in count_recent_history(probes, hist, shard_seconds=shard).collect()}
         assert got == {"p1": 2, "p2": 0}
 
 
-def test_busy_key_gets_narrower_shards(spark):
-    from paysentry.operators.velocity import busy_key_widths
-
-    rows = [(f"h{i}", "HOT", T0 + dt.timedelta(seconds=i), i) for i in range(600)]
-    rows += [(f"q{i}", "quiet", T0 + dt.timedelta(seconds=10 * i), 1000 + i) for i in range(5)]
-    df = spark.createDataFrame(rows, SCHEMA)
-    widths = {r["customer_id"]: r["_width"]
-              for r in busy_key_widths([(df, "event_time")], "customer_id", 60_000_000, 3_600_000_000, 100).collect()}
-    assert set(widths) == {"HOT"} and 60_000_000 <= widths["HOT"] < 3_600_000_000
-    expected = _brute_arrival_order(rows)
-    got = {r["transaction_id"]: r["recent_count"] for r in velocity_count(df, shard_rows=100).collect()}
-    assert got == expected
+def test_busy_customer_spreads_over_tasks(spark):
+    """Also when the rows arrive dealt by customer and no table is small enough to broadcast."""
+    rows = [(f"h{i}", "HOT", T0 + dt.timedelta(seconds=20 * i), i) for i in range(2000)]
+    rows += [(f"q{i}", f"c{i % 50}", T0 + dt.timedelta(seconds=40 * i), 5000 + i) for i in range(1000)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition("customer_id")
+    history = df.select("customer_id", F.col("event_time").alias("created_at"))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for counted in (velocity_count(df), count_recent_history(df, history)):
+            tasks = counted.where("customer_id = 'HOT'").groupBy(F.spark_partition_id()).count().collect()
+            assert len(tasks) >= 5 and max(r["count"] for r in tasks) < 1000
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
