@@ -17,7 +17,7 @@ from paysentry.functions.timeutil import diff_ms, utc_minute
 from paysentry.operators.ingest import INVALID, VALID, inspect_messages
 from paysentry.plans import pipeline
 from paysentry.schemas import DECISION_SCHEMA, MESSAGE_SCHEMA, PAYMENT_FIELDS
-from paysentry.session import new_output_dir
+from paysentry.session import new_output_dir, table_path
 from paysentry.sources import tables
 from paysentry.sources.dead_letters import DEAD_LETTER_COLUMNS, read_dead_letters
 from paysentry.sources.decision_table import DecisionTable, read_scored
@@ -25,21 +25,21 @@ from paysentry.sources.files import has_data_files
 from paysentry.streaming.operators import first_delivery, velocity_on_arrival
 
 
-def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder, with an explicit schema, from the earliest file."""
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+class StreamInputError(RuntimeError):
+    """Raised when the table that a stream should read has no data files."""
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table, one file or a folder of any depth, with an explicit schema, from the earliest file."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def message_stream(spark: SparkSession, folder: str, file_glob: str | None = "payment_messages*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The payment message stream: ``seq, kafka_partition, kafka_offset, event_time, value``."""
-    return read_stream(spark, folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The payment messages landed at ``path``: ``seq, kafka_partition, kafka_offset, event_time, value``."""
+    return read_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 KAFKA_PARTITION_SLOTS = 4096
@@ -60,9 +60,17 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str = "paymen
                       F.col("value"))
 
 
-def decision_stream(spark: SparkSession, folder: str, file_glob: str | None = "decisions*.parquet") -> DataFrame:
-    """The decision table read as a stream (new files are new decisions)."""
-    return read_stream(spark, folder, DECISION_SCHEMA, file_glob)
+def decision_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The decision table at ``path`` read as a stream (new files are new decisions)."""
+    return read_stream(spark, path, DECISION_SCHEMA)
+
+
+def existing_table(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path of a stream's input table; stops when it has no data, which a stream would take for no news."""
+    path = table_path(tables_dir, name)
+    if not has_data_files(spark, path):
+        raise StreamInputError(f"no data files at {path}")
+    return path
 
 
 def run_append(df: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
@@ -101,7 +109,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def read_payment_stream_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Land every message of the stream unchanged in a Parquet folder and return it."""
     base = out_dir or new_output_dir(spark, "landed")
-    run_append(message_stream(spark, tables_dir), f"{base}/messages", f"{base}/_checkpoint")
+    run_append(message_stream(spark, existing_table(spark, tables_dir, "payment_messages")), f"{base}/messages", f"{base}/_checkpoint")
     return _read_or_empty(spark, f"{base}/messages", MESSAGE_SCHEMA)
 
 
@@ -112,7 +120,7 @@ def dead_letter_stream(messages: DataFrame) -> DataFrame:
 def stream_dead_letters_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Continuously route invalid messages to a dead-letter folder."""
     base = out_dir or new_output_dir(spark, "stream_dead_letters")
-    run_append(dead_letter_stream(message_stream(spark, tables_dir)), f"{base}/dead_letters", f"{base}/_checkpoint")
+    run_append(dead_letter_stream(message_stream(spark, existing_table(spark, tables_dir, "payment_messages"))), f"{base}/dead_letters", f"{base}/_checkpoint")
     return read_dead_letters(spark, f"{base}/dead_letters")
 
 
@@ -183,7 +191,7 @@ def start_kept_payments(spark: SparkSession, messages: DataFrame, out_path: str,
 def stream_velocity_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Per kept payment, earlier-arrived payments of its customer within 60 s."""
     base = out_dir or new_output_dir(spark, "stream_velocity")
-    start_kept_payments(spark, message_stream(spark, tables_dir), f"{base}/kept", f"{base}/_checkpoint")
+    start_kept_payments(spark, message_stream(spark, existing_table(spark, tables_dir, "payment_messages")), f"{base}/kept", f"{base}/_checkpoint")
     kept = _read_or_empty(spark, f"{base}/kept", kept_table_schema())
     return kept.select("transaction_id", "customer_id", "event_time", "seq", "recent_count")
 
@@ -193,7 +201,7 @@ def stream_velocity_alerts_job(spark, tables_dir, out_dir=None) -> DataFrame:
     from paysentry.functions.rules import velocity_hit
 
     base = out_dir or new_output_dir(spark, "stream_velocity_alerts")
-    start_kept_payments(spark, message_stream(spark, tables_dir), f"{base}/kept", f"{base}/_checkpoint")
+    start_kept_payments(spark, message_stream(spark, existing_table(spark, tables_dir, "payment_messages")), f"{base}/kept", f"{base}/_checkpoint")
     kept = _read_or_empty(spark, f"{base}/kept", kept_table_schema())
     return (kept.filter(velocity_hit(F.col("recent_count")))
             .select("transaction_id", "customer_id", "recent_count", "event_time"))
@@ -203,7 +211,7 @@ def stream_dedup_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Each payment once, however often redelivered, and never one already stored."""
     base = out_dir or new_output_dir(spark, "stream_dedup")
     stored_ids = tables.decisions(spark, tables_dir).select("transaction_id").filter(F.col("transaction_id").isNotNull())
-    start_kept_payments(spark, message_stream(spark, tables_dir), f"{base}/kept", f"{base}/_checkpoint",
+    start_kept_payments(spark, message_stream(spark, existing_table(spark, tables_dir, "payment_messages")), f"{base}/kept", f"{base}/_checkpoint",
                         excluded_ids=stored_ids)
     kept = _read_or_empty(spark, f"{base}/kept", kept_table_schema())
     return kept.select(*PAYMENT_FIELDS, "seq")
@@ -217,8 +225,8 @@ def state_store_velocity_job(spark, tables_dir, out_dir=None) -> DataFrame:
     shard, customer bucket).
     """
     base = out_dir or new_output_dir(spark, "state_store_velocity")
-    run_append(kept_payment_stream(message_stream(spark, tables_dir)), f"{base}/first", f"{base}/_checkpoint_first")
-    first_schema = kept_payment_stream(message_stream(spark, tables_dir)).schema
+    run_append(kept_payment_stream(message_stream(spark, existing_table(spark, tables_dir, "payment_messages"))), f"{base}/first", f"{base}/_checkpoint_first")
+    first_schema = kept_payment_stream(message_stream(spark, existing_table(spark, tables_dir, "payment_messages"))).schema
     counted = velocity_on_arrival(read_stream(spark, f"{base}/first", first_schema)).select(
         "transaction_id", "customer_id", "event_time", "seq", "recent_count")
     run_append(counted, f"{base}/velocity", f"{base}/_checkpoint_velocity")
@@ -250,7 +258,7 @@ def stream_scoring_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Score the message stream into a new decision table over the stored decisions; return new rows."""
     base = out_dir or new_output_dir(spark, "stream_scoring")
     table = DecisionTable(spark, f"{base}/decisions", baseline=tables.decisions(spark, tables_dir))
-    start_scoring(spark, message_stream(spark, tables_dir), tables.model_scores(spark, tables_dir), table,
+    start_scoring(spark, message_stream(spark, existing_table(spark, tables_dir, "payment_messages")), tables.model_scores(spark, tables_dir), table,
                   f"{base}/dead_letters", f"{base}/_checkpoint")
     if not has_data_files(spark, f"{base}/decisions"):
         return spark.createDataFrame([], DECISION_SCHEMA)
@@ -305,7 +313,7 @@ def throughput_stream(decisions: DataFrame) -> DataFrame:
 
 def _complete_job(spark, tables_dir, out_dir, name, build, finalize=None) -> DataFrame:
     base = out_dir or new_output_dir(spark, name)
-    agg = build(decision_stream(spark, tables_dir))
+    agg = build(decision_stream(spark, existing_table(spark, tables_dir, "decisions")))
     run_complete(agg, f"{base}/result", f"{base}/_checkpoint", finalize)
     empty = spark.createDataFrame([], agg.schema)
     schema = (finalize(empty) if finalize else empty).schema
