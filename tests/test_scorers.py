@@ -15,20 +15,22 @@ def _features(spark):
                                  "transaction_id string, feature_1 double, feature_2 double, feature_3 double")
 
 
-def test_python_model_behind_python_transform(spark):
-    class IdentityScaler:
+def test_python_model_sees_transformed_features(spark):
+    """Made-up model: the fraud probability is the mean of the features, halved by the transform."""
+    class Halver:
         def transform(self, x):
-            return x
+            return np.asarray(x) / 2
 
-    class FixedModel:
+    class MeanModel:
         def predict_proba(self, x):
-            return np.tile([0.2, 0.8], (len(x), 1))
+            fraud = np.asarray(x).mean(axis=1)
+            return np.column_stack([1 - fraud, fraud])
 
-    scored = python_model_scorer(FixedModel(), IdentityScaler())(_features(spark))
-    decided = decide(scored.withColumn("recent_count", F.lit(0)))
-    rows = {r["transaction_id"]: r for r in decided.collect()}
-    assert rows["t1"]["ml_score"] == 0.8 and rows["t1"]["prediction"] == 1
-    assert rows["t1"]["status"] == "REVIEW"
+    rows = spark.createDataFrame([("low", 0.25, 0.5, 0.75), ("high", 1.5, 1.75, 2.0)],
+                                 "transaction_id string, feature_1 double, feature_2 double, feature_3 double")
+    decided = decide(python_model_scorer(MeanModel(), Halver())(rows).withColumn("recent_count", F.lit(0)))
+    got = {r["transaction_id"]: (r["ml_score"], r["prediction"], r["status"]) for r in decided.collect()}
+    assert got == {"low": (0.25, 0, "APPROVED"), "high": (0.875, 1, "DECLINED")}
 
 
 def test_swapping_the_scorer_changes_only_the_score(spark):
