@@ -29,6 +29,9 @@ JSON_WHITESPACE = " \t\n\r"
 # A number in JSON syntax (RFC 8259), used for numbers written as text.
 JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Spark accepts single-quoted JSON unless told not to.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # Payment fields read as variants, so their JSON type stays visible.
 _VARIANT_FIELDS = T.StructType([T.StructField(name, T.VariantType()) for name in PAYMENT_FIELDS])
 
@@ -43,8 +46,8 @@ def utf8_text(value: Column) -> Column:
 
 def is_single_json_value(text: Column) -> Column:
     """True when the text holds exactly one JSON value and nothing else."""
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    one = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON))
+    two = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON))
     return F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 
@@ -74,7 +77,7 @@ def is_json_object(text: Column) -> Column:
 
 def payment_variants(text: Column) -> Column:
     """A struct of the six payment fields as variants (null when absent)."""
-    return F.from_json(text, _VARIANT_FIELDS)
+    return F.from_json(text, _VARIANT_FIELDS, STRICT_JSON)
 
 
 def json_type(v: Column) -> Column:

@@ -111,7 +111,7 @@ def dead_letter_summary(messages: DataFrame, model_scores: DataFrame) -> DataFra
     """
     failed = distinct_messages(classify_for_scoring(messages, model_scores).filter(F.col("outcome") == INVALID)
                                .select("seq", "event_time", "error"))
-    return (failed.groupBy(utc_date(F.col("event_time")).alias("day"), error_kind(F.col("error")).alias("kind"))
+    return (failed.groupBy(utc_date(F.col("event_time")).alias("day"), error_kind(F.substring_index("error", "; ", 1)).alias("kind"))
             .agg(F.count(F.lit(1)).alias("dead_letters")))
 
 

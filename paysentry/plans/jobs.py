@@ -65,7 +65,7 @@ def classify_status_job(spark, tables_dir, model_version=CURRENT_MODEL_VERSION)
 def velocity_count_job(spark, tables_dir, shard_seconds=DEFAULT_SHARD_SECONDS) -> DataFrame:
     """Earlier payments of the same customer within 60 s, for every kept record."""
     records = tables.payment_records(spark, tables_dir)
-    counted = velocity_count(first_records(records), shard_seconds=shard_seconds, width_source=records)
+    counted = velocity_count(first_records(records), shard_seconds=shard_seconds)
     return counted.select("transaction_id", "customer_id", "event_time", "recent_count")
 
 
@@ -420,20 +420,14 @@ def export_full_dataset_job(spark, tables_dir, status="ALL", limit=10000, out_di
 
 # --- model --------------------------------------------------------------------------
 
-_MODELS: dict[tuple, object] = {}
-
-
 def _usable(spark, tables_dir):
     return ML.usable_examples(tables.labelled_payments(spark, tables_dir))
 
 
 def trained_model(spark, tables_dir, seed=ML.DEFAULT_SEED):
-    """The forest trained on the training side of the labelled payments (cached per session)."""
-    key = (id(spark), tables_dir.rstrip("/"), seed)
-    if key not in _MODELS:
-        split = ML.train_test_split(_usable(spark, tables_dir), seed)
-        _MODELS[key] = ML.train_fraud_model(split.filter(~F.col("is_test")), seed)
-    return _MODELS[key]
+    """A forest trained on the training side of the labelled payments as they are now."""
+    split = ML.train_test_split(_usable(spark, tables_dir), seed)
+    return ML.train_fraud_model(split.filter(~F.col("is_test")), seed)
 
 
 def _scored_test(spark, tables_dir, model, seed=ML.DEFAULT_SEED):
@@ -502,6 +496,6 @@ def score_records_with_model_job(spark, tables_dir, model_path=None, shard_secon
     records = tables.payment_records(spark, tables_dir)
     kept = first_records(records).filter(is_scorable_record(DEFAULT_RULES))
     scored = ML.predict_fraud_score(model, kept).drop("prediction")
-    counted = velocity_count(scored, shard_seconds=shard_seconds, width_source=records)
+    counted = velocity_count(scored, shard_seconds=shard_seconds)
     decided = decide(counted)
     return decision_rows(decided).drop("processed_at")

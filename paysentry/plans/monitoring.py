@@ -263,14 +263,14 @@ def fraud_spike_alerts(decisions: DataFrame, factor: float = 2.0, lookback_minut
 
     The baseline pools all rows of the ``lookback_minutes`` strictly before
     the minute.  Minutes are grouped by UTC day, and each day also sees the
-    last ``lookback_minutes`` of the day before, so the range window never runs
+    last ``lookback_minutes`` before it, so the range window never runs
     in a single partition.
     """
     lookback_us = lookback_minutes * MICROS_PER_MINUTE
     m = minute_counts(decisions).withColumn("_t", micros(F.col("minute")))
     m = m.withColumn("_home", floor_div(F.col("_t"), MICROS_PER_DAY))
-    near_end = F.col("_t") >= (F.col("_home") + 1) * F.lit(MICROS_PER_DAY) - F.lit(lookback_us)
-    m = m.withColumn("_offset", F.explode(F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    last_day = floor_div(F.col("_t") + F.lit(lookback_us), MICROS_PER_DAY)
+    m = m.withColumn("_offset", F.explode(F.sequence(F.lit(0).cast("long"), (last_day - F.col("_home")).cast("long"))))
     m = m.withColumn("_day", F.col("_home") + F.col("_offset"))
     w = Window.partitionBy("_day").orderBy("_t").rangeBetween(-lookback_us, -1)
     m = (m.withColumn("_bt", F.sum("total").over(w)).withColumn("_bd", F.sum("declined").over(w))

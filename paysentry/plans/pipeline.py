@@ -24,6 +24,7 @@ from paysentry.operators.velocity import arrival_velocity, count_recent_history,
 from paysentry.schemas import PAYMENT_FIELDS
 from paysentry.session import ensure_checkpoint_dir
 from paysentry.sources.dead_letters import DEAD_LETTER_COLUMNS, read_dead_letters, write_dead_letters
+from paysentry.sources.files import has_data_files
 
 NO_SCORE_ERROR = "no usable model score"
 
@@ -180,8 +181,7 @@ def backfill_payment_records(records: DataFrame, model_scores: DataFrame, table,
     usable = checked.filter(F.col("problem").isNull()).drop("problem")
     candidates = first_per_key(usable, "transaction_id", list(RECORD_ARRIVAL_ORDER))
     new = drop_stored(candidates, stored)
-    counted = velocity_count(new, window_seconds=rules.velocity_window_seconds, shard_seconds=shard_seconds,
-                             width_source=records.filter(F.col("customer_id").isNotNull()), out_col="_own_count")
+    counted = velocity_count(new, window_seconds=rules.velocity_window_seconds, shard_seconds=shard_seconds, out_col="_own_count")
     counted = count_recent_history(counted, stored, window_seconds=rules.velocity_window_seconds,
                                    shard_seconds=shard_seconds, out_col="_stored_count")
     counted = counted.withColumn("recent_count", F.col("_own_count") + F.col("_stored_count"))
@@ -189,6 +189,9 @@ def backfill_payment_records(records: DataFrame, model_scores: DataFrame, table,
     with_ids = assign_row_ids(decided, list(RECORD_ARRIVAL_ORDER), max_stored_id(stored))
     rows = decision_rows(with_ids, with_id=True).checkpoint(eager=True)
     rejects = checked.filter(F.col("problem").isNotNull()).drop("ml_score")
+    if has_data_files(records.sparkSession, reject_path):  # a rerun rejects nothing twice
+        known = records.sparkSession.read.parquet(reject_path).select("seq").distinct()
+        rejects = rejects.join(known, "seq", "left_anti").select(*rejects.columns).checkpoint(eager=True)
     rejects.write.mode("append").parquet(reject_path)
     n = table.append(rows)
     spark = records.sparkSession
