@@ -27,12 +27,12 @@ def _land_in_files(spark, tiny_dir, folder, parts=4):
 
 
 def _stream_velocity(spark, src, base, max_files):
-    msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, "*.parquet", max_files)
+    msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, max_files)
     stream_jobs.run_append(stream_jobs.kept_payment_stream(msgs), f"{base}/kept", f"{base}/ck1")
     kept_schema = stream_jobs.kept_payment_stream(msgs).schema
     # The kept folder is read a whole upstream batch at a time (its commit log), so
     # arrival order holds whatever the trigger size of the message stream.
-    kept = stream_jobs.read_stream(spark, f"{base}/kept", kept_schema, None, None)
+    kept = stream_jobs.read_stream(spark, f"{base}/kept", kept_schema, None)
     counted = velocity_on_arrival(kept, shard_seconds=600).select("transaction_id", "recent_count")
     stream_jobs.run_append(counted, f"{base}/out", f"{base}/ck2")
     return {r["transaction_id"]: r["recent_count"] for r in spark.read.parquet(f"{base}/out").collect()}
@@ -139,7 +139,7 @@ def test_kept_payment_job_equals_batch_for_any_trigger_size(spark, tiny_dir, scr
     src = _landed_folder(spark, tiny_dir, scratch)
     results = []
     for name, max_files in (("all", None), ("one", 1)):
-        msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, "*.parquet", max_files)
+        msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, max_files)
         stream_jobs.start_kept_payments(spark, msgs, f"{scratch}/{name}/kept", f"{scratch}/{name}/ck")
         rows = spark.read.parquet(f"{scratch}/{name}/kept").collect()
         assert len({r["transaction_id"] for r in rows}) == len(rows)
@@ -150,7 +150,7 @@ def test_kept_payment_job_equals_batch_for_any_trigger_size(spark, tiny_dir, scr
     expected = {r["transaction_id"]: (r["seq"], r["recent_count"]) for r in arrival_velocity(kept).collect()}
     assert results[0] == expected
     # a restart on the same checkpoint and table adds nothing
-    msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, "*.parquet", None)
+    msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, None)
     stream_jobs.start_kept_payments(spark, msgs, f"{scratch}/all/kept", f"{scratch}/all/ck")
     assert spark.read.parquet(f"{scratch}/all/kept").count() == len(results[0])
 
@@ -170,7 +170,7 @@ def test_stream_scoring_equals_batch_for_any_trigger_size(spark, tiny_dir, scrat
     results = []
     for name, max_files in (("all", None), ("one", 1)):
         table = DecisionTable(spark, f"{scratch}/{name}/decisions", baseline=tables.decisions(spark, tiny_dir))
-        msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, "*.parquet", max_files)
+        msgs = stream_jobs.read_stream(spark, src, MESSAGE_SCHEMA, max_files)
         stream_jobs.start_scoring(spark, msgs, tables.model_scores(spark, tiny_dir), table,
                                   f"{scratch}/{name}/dead", f"{scratch}/{name}/ck")
         rows = read_scored(spark, f"{scratch}/{name}/decisions").collect()
