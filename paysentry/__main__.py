@@ -18,9 +18,10 @@ import sys
 def _job_table() -> dict:
     from paysentry.plans import jobs
     from paysentry.streaming import jobs as stream_jobs
+    from paysentry.streaming import monitoring as stream_panels
 
     found = {}
-    for module in (jobs, stream_jobs):
+    for module in (jobs, stream_jobs, stream_panels):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_") and callable(getattr(module, attr)):
                 found[attr[: -len("_job")]] = getattr(module, attr)

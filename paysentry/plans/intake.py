@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysentry.functions.timeutil import utc_date
-from paysentry.operators.ingest import INVALID, VALID, inspect_messages
+from paysentry.operators.ingest import INVALID, SKIPPED, VALID, inspect_messages
 from paysentry.plans.pipeline import classify_for_scoring, distinct_messages
 from paysentry.schemas import NUMERIC_FIELDS
 from paysentry.session import ensure_checkpoint_dir, ensure_package_on_executors
@@ -115,6 +115,20 @@ def dead_letter_summary(messages: DataFrame, model_scores: DataFrame) -> DataFra
             .agg(F.count(F.lit(1)).alias("dead_letters")))
 
 
+def producer_error_report(messages: DataFrame, producers: DataFrame) -> DataFrame:
+    """Messages, skipped and invalid ones per producer and UTC day of event time.
+
+    A message without a producer entry, or with a null one, counts under the null producer;
+    rows landed twice are one message and one entry.
+    """
+    outcomes = distinct_messages(inspect_messages(messages).select("seq", "event_time", "outcome"))
+    named = outcomes.join(producers.dropDuplicates(["seq"]), "seq", "left")
+    return (named.groupBy("producer", utc_date(F.col("event_time")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("outcome") == SKIPPED).alias("skipped"),
+                 F.count_if(F.col("outcome") == INVALID).alias("invalid"))
+            .withColumn("invalid_share", F.col("invalid") / F.col("messages")))
+
+
 # The same result in plain SQL (DuckDB dialect), for tests.
 LATE_ARRIVAL_REPORT_SQL = """
 WITH m AS (SELECT DISTINCT seq, event_time FROM payment_messages),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.config import CURRENT_MODEL_VERSION, DEFAULT_RULES, DEFAULT_SHARD_SECONDS
+from paysentry.functions.rules import velocity_hit
 from paysentry.operators import model as ML
 from paysentry.operators.dedup import first_records, insert_new_only
 from paysentry.operators.ids import assign_row_ids, max_stored_id
@@ -23,7 +24,7 @@ from paysentry.operators.scoring import (apply_velocity_rule, column_scorer, dec
                                          is_scorable_record, kept_records_with_velocity, score_payment_records,
                                          velocity_alerts)
 from paysentry.operators.velocity import count_recent_history, velocity_count
-from paysentry.plans import intake, monitoring, pipeline, tuning
+from paysentry.plans import bursts, drift, intake, monitoring, pipeline, tuning
 from paysentry.schemas import DECISION_COLUMNS, DECISION_SCHEMA, FEATURES
 from paysentry.session import new_output_dir
 from paysentry.sources import tables
@@ -200,6 +201,30 @@ def score_message_backlog_job(spark, tables_dir, table_path=None, dead_letter_pa
     return res.new_decisions
 
 
+def redrive_dead_letters_job(spark, tables_dir, model_version, table_path=None, out_dir=None) -> DataFrame:
+    """Decide dead-lettered payments with another model version's scores; return the new decisions."""
+    base = _out(spark, out_dir, "redrive")
+    table = DecisionTable(spark, _out(spark, table_path, "decisions"), baseline=tables.decisions(spark, tables_dir))
+    dead = write_dead_letters_job(spark, tables_dir, f"{base}/dead_letters")
+    return pipeline.redrive_dead_letters(dead, tables.model_scores(spark, tables_dir), table,
+                                         f"{base}/still_failing", model_version).new_decisions
+
+
+def producer_error_report_job(spark, tables_dir) -> DataFrame:
+    return intake.producer_error_report(_messages(spark, tables_dir), tables.message_producers(spark, tables_dir))
+
+
+def velocity_incidents_job(spark, tables_dir) -> DataFrame:
+    """Velocity alerts of the message backlog, one row per customer burst."""
+    kept = bursts.kept_payments(_messages(spark, tables_dir))
+    return bursts.velocity_incidents(kept.filter(velocity_hit(F.col("recent_count"))))
+
+
+def velocity_evasion_job(spark, tables_dir) -> DataFrame:
+    """Payments of the message backlog that escape the velocity rule by spelling the customer id differently."""
+    return bursts.velocity_evasion(bursts.kept_payments(_messages(spark, tables_dir)))
+
+
 # --- decision table -----------------------------------------------------------------
 
 def read_scored_job(spark, tables_dir) -> DataFrame:
@@ -470,7 +495,7 @@ def predict_fraud_score_job(spark, tables_dir):
 
 def load_or_train_model(spark, tables_dir, model_path):
     """Load the artifact at ``model_path``; train and save it first when it is missing."""
-    if not path_exists(spark, f"{model_path}/metadata"):
+    if not ML.has_model(spark, model_path):
         ML.save_model(trained_model(spark, tables_dir), model_path)
     return ML.load_model(model_path)
 
@@ -489,6 +514,17 @@ def train_and_save_model_job(spark, tables_dir, model_path=None):
     return _scored_test(spark, tables_dir, model)
 
 
+def retrain_and_promote_model_job(spark, tables_dir, cutoff, model_path=None, seed=ML.DEFAULT_SEED):
+    """Retrain on all labels and put the new model into use at ``model_path`` unless the older one is better."""
+    path = model_path or f"{new_output_dir(spark, 'model')}/fraud_forest"
+    return ML.retrain_and_promote(tables.labelled_payments(spark, tables_dir), cutoff, path, seed)
+
+
+def feature_drift_job(spark, tables_dir):
+    """Distance per day and feature between incoming payments and the training examples."""
+    return drift.feature_drift(_messages(spark, tables_dir), _usable(spark, tables_dir))
+
+
 def score_records_with_model_job(spark, tables_dir, model_path=None, shard_seconds=DEFAULT_SHARD_SECONDS):
     """Full decisions for payment records with the forest's score in place of logged scores."""
     model = (load_or_train_model(spark, tables_dir, model_path) if model_path

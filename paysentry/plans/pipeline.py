@@ -21,7 +21,7 @@ from paysentry.operators.ingest import INVALID, SKIPPED, VALID, inspect_messages
 from paysentry.operators.model_scores import latest_model_scores
 from paysentry.operators.scoring import decide, decision_rows
 from paysentry.operators.velocity import arrival_velocity, count_recent_history, velocity_count
-from paysentry.schemas import PAYMENT_FIELDS
+from paysentry.schemas import MESSAGE_SCHEMA, PAYMENT_FIELDS
 from paysentry.session import ensure_checkpoint_dir
 from paysentry.sources.dead_letters import DEAD_LETTER_COLUMNS, read_dead_letters, write_dead_letters
 from paysentry.sources.files import has_data_files
@@ -112,6 +112,16 @@ def score_message_backlog(messages: DataFrame, model_scores: DataFrame, table, d
     return BacklogResult(decided, read_dead_letters(messages.sparkSession, dead_letter_path), n)
 
 
+def redrive_dead_letters(dead_letters: DataFrame, model_scores: DataFrame, table, still_failing_path: str,
+                         model_version: str, rules: DecisionRules = DEFAULT_RULES) -> BacklogResult:
+    """Score dead-lettered payments with another model version's scores and store their decisions.
+
+    Messages that fail again go to ``still_failing_path``; a rerun stores nothing new.
+    """
+    messages = dead_letters.select(*MESSAGE_SCHEMA.fieldNames())
+    return score_message_backlog(messages, model_scores, table, still_failing_path, rules, model_version)
+
+
 def intake_reconciliation(messages: DataFrame, model_scores: DataFrame, stored: DataFrame,
                           rules: DecisionRules = DEFAULT_RULES,
                           model_version: str = CURRENT_MODEL_VERSION) -> DataFrame:

@@ -58,6 +58,11 @@ LABELLED_PAYMENT_SCHEMA = T.StructType([
     T.StructField("labelled_at", T.TimestampType()),
 ])
 
+MESSAGE_PRODUCER_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("producer", T.StringType()),
+])
+
 # The six fields of a payment message, as the scoring job types them.
 PAYMENT_FIELDS = ["transaction_id", "customer_id", "amount", "feature_1", "feature_2", "feature_3"]
 ID_FIELDS = ["transaction_id", "customer_id"]
@@ -70,4 +75,5 @@ TABLE_SCHEMAS = {
     "payment_records": PAYMENT_RECORD_SCHEMA,
     "model_scores": MODEL_SCORE_SCHEMA,
     "labelled_payments": LABELLED_PAYMENT_SCHEMA,
+    "message_producers": MESSAGE_PRODUCER_SCHEMA,
 }

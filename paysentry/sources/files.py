@@ -27,6 +27,27 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
                   if s.isFile() and s.getPath().getName().endswith(suffix))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly inside a folder, by name."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name on the same file system."""
+    fs, src = _fs_and_path(spark, source)
+    if not fs.rename(src, _fs_and_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when a table folder holds at least one Parquet data file at any depth."""
     fs, hpath = _fs_and_path(spark, path)
@@ -45,8 +66,5 @@ def rename_single_file(spark: SparkSession, folder: str, suffix: str, target: st
     parts = [p for p in list_files(spark, folder, suffix) if not p.rsplit("/", 1)[-1].startswith(("_", "."))]
     if not parts:
         return None
-    fs, src = _fs_and_path(spark, parts[0])
-    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {parts[0]} to {target}")
+    rename(spark, parts[0], target)
     return target

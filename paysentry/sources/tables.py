@@ -33,6 +33,10 @@ def labelled_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "labelled_payments")
 
 
+def message_producers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "message_producers")
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan with fewer splits than cores over all cores before CPU-heavy parsing.
 

@@ -23,6 +23,7 @@ from paysentry.sources.dead_letters import DEAD_LETTER_COLUMNS, read_dead_letter
 from paysentry.sources.decision_table import DecisionTable, read_scored
 from paysentry.sources.files import has_data_files
 from paysentry.streaming.operators import first_delivery, velocity_on_arrival
+from paysentry.streaming.results import LatestResult
 
 
 class StreamInputError(RuntimeError):
@@ -84,10 +85,11 @@ def run_append(df: DataFrame, out_path: str, checkpoint: str, available_now: boo
 
 
 def run_complete(df: DataFrame, out_path: str, checkpoint: str, finalize=None, available_now: bool = True):
-    """Keep a complete-mode aggregate current in a Parquet folder (rewritten each trigger)."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        result = finalize(batch) if finalize else batch
-        result.write.mode("overwrite").parquet(out_path)
+    """Keep a complete-mode aggregate current: each trigger writes a new ``LatestResult`` at ``out_path``."""
+    result = LatestResult(df.sparkSession, out_path)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        result.write(finalize(batch) if finalize else batch, epoch)
 
     writer = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -317,7 +319,7 @@ def _complete_job(spark, tables_dir, out_dir, name, build, finalize=None) -> Dat
     run_complete(agg, f"{base}/result", f"{base}/_checkpoint", finalize)
     empty = spark.createDataFrame([], agg.schema)
     schema = (finalize(empty) if finalize else empty).schema
-    return _read_or_empty(spark, f"{base}/result", schema)
+    return LatestResult(spark, f"{base}/result").read(schema)
 
 
 def stream_status_totals_job(spark, tables_dir, out_dir=None):
@@ -351,38 +353,6 @@ def stream_throughput_job(spark, tables_dir, out_dir=None):
     return _complete_job(spark, tables_dir, out_dir, "stream_throughput", throughput_stream)
 
 
-def stream_monitoring_job(spark, tables_dir, out_dir=None) -> DataFrame:
-    """Keep status, reason, latency, top-customer and per-minute panels current.
-
-    One streaming query per panel (Spark runs one aggregation per query); each
-    rewrites its small result every trigger.  Returns the panels as
-    (panel, item, value) rows.
-    """
-    base = out_dir or new_output_dir(spark, "stream_monitoring")
-    status = stream_status_totals_job(spark, tables_dir, f"{base}/status")
-    reasons = stream_reason_breakdown_job(spark, tables_dir, f"{base}/reasons")
-    latency = stream_latency_metrics_job(spark, tables_dir, f"{base}/latency")
-    top = stream_top_risk_customers_job(spark, tables_dir, f"{base}/top")
-    minutes = stream_throughput_job(spark, tables_dir, f"{base}/throughput")
-    panels = [
-        status.select(F.lit("status_totals").alias("panel"), F.col("status").alias("item"),
-                      F.col("total").cast("double").alias("value")),
-        reasons.select(F.lit("reason_breakdown").alias("panel"), F.coalesce("reason", F.lit("(none)")).alias("item"),
-                       F.col("total").cast("double").alias("value")),
-        latency.select(F.lit("latency").alias("panel"),
-                       F.explode(F.create_map(F.lit("avg_latency_ms"), F.col("avg_latency_ms"),
-                                              F.lit("max_latency_ms"), F.col("max_latency_ms"))).alias("item", "value")),
-        top.select(F.lit("top_risk_customers").alias("panel"), F.col("customer_id").alias("item"),
-                   F.col("fraud_tx").cast("double").alias("value")),
-        minutes.select(F.lit("throughput_per_minute").alias("panel"), F.col("minute").cast("string").alias("item"),
-                       F.col("tx_count").cast("double").alias("value")),
-    ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # Final results of the streaming jobs in plain SQL (DuckDB dialect), for tests.
 READ_PAYMENT_STREAM_SQL = "SELECT seq, kafka_partition, kafka_offset, event_time, value FROM payment_messages"
 
