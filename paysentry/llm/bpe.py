@@ -15,6 +15,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ NO_PAIR = 1 << 62
 #: White space as the vocabulary's own rules see it (U+001C to U+001F are not).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words whose ids each worker process remembers.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 #: Longest pieces that are merged many at a time.
 MOST_TOGETHER = 64
 #: Texts whose new words are merged together.
@@ -188,19 +189,21 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of runs of characters without white space."""
         # character by character: a capital sigma has one small form here, also at a word's end
-        lower = [word.replace("Σ", "σ").lower() for word in words]
+        lower = "\n".join(words).replace("Σ", "σ").lower().split("\n")
         split = [(word,) if word.isalpha() else self.pieces(word) for word in lower]
-        numbers: dict[str, int] = {}
-        picks = np.array([numbers.setdefault(piece, len(numbers)) for each in split for piece in each], dtype=np.int64)
-        data = [piece.encode("utf-8") for piece in numbers]
-        sizes = np.array([len(x) for x in data], dtype=np.int64)
-        symbols = np.frombuffer(b"".join(data), dtype=np.uint8)
-        ends = np.zeros(len(symbols), dtype=bool)
-        ends[np.cumsum(sizes) - 1] = True
+        pieces = list(chain.from_iterable(split))
+        numbers = {piece: n for n, piece in enumerate(dict.fromkeys(pieces))}
+        picks = np.fromiter(map(numbers.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        data = np.frombuffer("".join(f"{piece}\n" for piece in numbers).encode("utf-8"), dtype=np.uint8)
+        breaks = np.flatnonzero(data == ord("\n"))  # no piece holds white space
+        sizes = np.diff(breaks, prepend=-1) - 1
+        ends = np.zeros(len(data), dtype=bool)
+        ends[breaks - 1] = True
+        symbols, ends = np.delete(data, breaks), np.delete(ends, breaks)
         ids, sizes = self.merger.merge(np.where(ends, self.last[symbols], self.inner[symbols]), sizes)
         ids = ragged(ids, np.cumsum(sizes) - sizes, sizes, picks)
         upto = np.append(0, np.cumsum(sizes[picks]))
-        edges = upto[np.append(0, np.cumsum([len(each) for each in split], dtype=np.int64))]
+        edges = upto[np.append(0, np.cumsum(np.fromiter(map(len, split), dtype=np.int64, count=len(split))))]
         self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
         self.starts = np.append(self.starts, len(self.flat) + edges[:-1])
         self.sizes = np.append(self.sizes, np.diff(edges))
@@ -222,7 +225,7 @@ class WordEncoder:
         words = [self._words(x) for x in texts]
         if len(self.numbers) > REMEMBERED:
             self._forget()
-        if new := {word for each in words for word in each}.difference(self.numbers):
+        if new := set().union(*words).difference(self.numbers):
             self._learn(list(new))
         number = self.numbers.__getitem__
         return [ragged(self.flat, self.starts, self.sizes, np.fromiter(map(number, each), dtype=np.int64, count=len(each)))
