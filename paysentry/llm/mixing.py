@@ -1,6 +1,7 @@
 """Mixing sources to target weights without sorting documents.
 
-Every document has a pseudo-random place (a hash of its id). A source whose
+Every document has a pseudo-random place (a hash of its id); the few that hold a large
+share of their source come first, so that the boundary falls among small ones. A source whose
 target is below its size takes the documents placed below a threshold; one whose
 target is above takes every document once or more, and those below the threshold
 once again. Thresholds come from histograms: sum the words by source and hash
@@ -80,9 +81,13 @@ def _thresholds(sized: DataFrame, sources: DataFrame) -> DataFrame:
                        .otherwise(F.col("start")).alias("below"))
 
 
-def _place(id_col: str) -> Column:
-    """A document's pseudo-random place, from its id."""
-    return F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - PLACE_BITS)
+def _place(id_hash: Column, size: Column, source_size: Column) -> Column:
+    """A document's place: pseudo-random by its id, behind those with a much larger share of their source.
+
+    The ranks are a quarter of the source, a sixteenth, a sixty-fourth (63 documents at most) and all others.
+    """
+    large = sum(((size * share >= source_size).cast("long") for share in (4, 16, 64)), F.lit(0))
+    return (3 - large) * (1 << (PLACE_BITS - 2)) + F.shiftrightunsigned(id_hash, 66 - PLACE_BITS)
 
 
 def plan_mix(documents: DataFrame, weights=cyclic_weights, share: float = 1.0, most_repeats: int = 3,
@@ -93,7 +98,7 @@ def plan_mix(documents: DataFrame, weights=cyclic_weights, share: float = 1.0, m
     taken) and ``below`` (the place under which documents are taken once more). See ``mix``.
     """
     sized = materialise(documents.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-                                         _place(id_col).alias("place")))
+                                         F.xxhash64(id_col).alias("id_hash")))
     sources = materialise(weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     sources = set_targets(sources, total * share, most_repeats)
@@ -101,7 +106,10 @@ def plan_mix(documents: DataFrame, weights=cyclic_weights, share: float = 1.0, m
     sources = materialise(sources.withColumn("passes", F.least(whole, F.lit(most_repeats)).cast("long")).withColumn(
         "more", F.when(F.col("passes") < most_repeats, F.col("target") - F.col("passes") * F.col("source_size"))
         .otherwise(0.0)))
-    below = _thresholds(sized, sources.where("more > 0").select("source", "more"))
+    wanting = sources.where("more > 0").select("source", "more", "source_size")
+    placed = sized.join(broadcast_if_small(wanting.select(F.col("source").alias("of"), "source_size")), F.expr("source <=> of")).select(
+        "source", "size", _place(F.col("id_hash"), F.col("size"), F.col("source_size")).alias("place"))
+    below = _thresholds(placed, wanting)
     return materialise(sources.alias("s").join(below.alias("b"), F.expr("s.source <=> b.source"), "left").select(
         F.col("s.source").alias("of"), "source_size", "target", "passes", F.coalesce("below", F.lit(0)).alias("below")))
 
@@ -122,15 +130,20 @@ def mix(documents: DataFrame, weights=cyclic_weights, share: float = 1.0, most_r
     """
     plan = plan_mix(documents, weights, share, most_repeats, id_col, source_col, text_col)
     sized = documents.select(F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    repeats = F.col("passes") + (_place(id_col) < F.col("below")).cast("long")
+    place = _place(F.xxhash64(id_col), F.col("size"), F.col("source_size"))
+    repeats = F.col("passes") + (place < F.col("below")).cast("long")
     return (sized.join(broadcast_if_small(plan), F.expr("source <=> of"))
             .select(id_col, "source", "size", "source_size", "target", repeats.alias("repeats"),
                     (F.col("size") * repeats).alias("taken")))
 
 
-def take_mix(documents: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+def take_mix(documents: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source",
+             text_col: str = "text") -> DataFrame:
     """The documents of a mix, each as many times as its source's ``plan`` says, with their own columns."""
-    by_source = broadcast_if_small(plan.select(*[F.col(c).alias(f"_{c}") for c in ("of", "passes", "below")]))
-    repeats = (F.col("_passes") + (_place(id_col) < F.col("_below")).cast("long")).cast("int")
+    by_source = broadcast_if_small(plan.select(*[F.col(c).alias(f"_{c}") for c in ("of", "source_size", "passes", "below")]))
+    # a word takes two bytes with its space: only texts long enough to be placed first are counted
+    may_be_large = (F.octet_length(text_col) + 1) * 32 >= F.col("_source_size")
+    size = F.when(may_be_large, word_count(F.col(text_col))).otherwise(0)
+    repeats = (F.col("_passes") + (_place(F.xxhash64(id_col), size, F.col("_source_size")) < F.col("_below")).cast("long")).cast("int")
     joined = documents.join(by_source, F.col(source_col).eqNullSafe(F.col("_of")))
     return joined.select(*documents.columns, F.explode(F.array_repeat(F.lit(True), repeats)).alias("_taken")).drop("_taken")

@@ -42,6 +42,16 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(table.limit(0)).count() == 0
 
 
+def test_a_very_long_document_does_not_spoil_the_mix(spark):
+    rows = [(k, "w " * (3000 if k % 400 == 7 else 5), f"s{k % 2}") for k in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.plan_mix(table)
+    want = {r["of"]: r["target"] for r in plan.collect()}
+    for taken in (mixing.mix(table).groupBy("source").agg(F.sum("taken").alias("words")),
+                  mixing.take_mix(table, plan).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("words"))):
+        assert all(abs(r["words"] - want[r["source"]]) <= 3 for r in taken.collect())
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(k % 900 if k < 1500 else None, "x" * (k % 200)) for k in range(2000)] + [(5000, "y" * 9000), (5001, None)]
     shards = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), limit_bytes=4000).cache()
