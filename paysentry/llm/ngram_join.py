@@ -222,13 +222,17 @@ def _compare(documents: DataFrame, members: DataFrame, pairs: DataFrame, thresho
         sets.select(F.col("code").alias("b"), F.col("elements").alias("y")), "b").where(similar("x", "y")).select("a", "b")
 
 
-def _pair_up(threshold: float):
-    """Pairs of a bucket's members in different groups that sketches allow, bucket by bucket in sorted rows."""
+def _pair_up(threshold: float, nearest: bool):
+    """Pairs of a bucket's members in different groups that sketches allow, bucket by bucket in sorted rows.
+
+    ``nearest``: for each member only the one with the closest sketch, and only from the smaller group to the larger.
+    """
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def check(rows: pd.DataFrame) -> pd.DataFrame:
             signature, code, group, size = (rows[c].to_numpy() for c in ("signature", "code", "component", "n_shingles"))
             bits, out = _rows(rows["sketch"]), []
+            least, partner = np.full(len(rows), np.inf), np.full(len(rows), -1)
             at, ahead = np.arange(len(rows)), 0
             while len(at):
                 ahead += 1
@@ -237,8 +241,19 @@ def _pair_up(threshold: float):
                 i = at[group[at] != group[at + ahead]]
                 for part in np.array_split(i, max(1, len(i) // 50_000)):
                     differ = np.bitwise_count(bits[part] ^ bits[part + ahead]).sum(axis=1)
-                    k = part[may_link(differ, size[part], size[part + ahead], threshold)]
-                    out.append(np.stack([code[k], code[k + ahead]], axis=1))
+                    may = may_link(differ, size[part], size[part + ahead], threshold)
+                    k, differ = part[may], differ[may]
+                    if not nearest:
+                        out.append(np.stack([code[k], code[k + ahead]], axis=1))
+                        continue
+                    for x, y in ((k, k + ahead), (k + ahead, k)):
+                        closer = differ < least[x]
+                        least[x[closer]], partner[x[closer]] = differ[closer], y[closer]
+            if nearest:
+                here = rows.groupby(["signature", "component"])["code"].transform("size").to_numpy()
+                k = np.flatnonzero(partner >= 0)
+                k = k[here[k] <= here[partner[k]]]
+                out.append(np.stack([code[k], code[partner[k]]], axis=1))
             found = np.concatenate([np.zeros((0, 2), dtype=np.int64), *out])
             return pd.DataFrame(np.unique(np.sort(found, axis=1), axis=0), columns=["a", "b"])
 
@@ -260,8 +275,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str =
 
     Returns a row per document: ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by
     links, itself included). No pair of similar sets is missed. Equal sets count as one from the start. All
-    sets with a common signature are first compared with the smallest of them; where that leaves
-    several groups, the members of different groups are compared as well. Null and empty texts and
+    sets with a common signature are first compared with the smallest of them; where that leaves several
+    groups, members are compared with the most alike of another group, and then all members of groups
+    that are still apart, unless sketches rule them out. Null and empty texts and
     those without words link with nothing. Ids are integers and must be unique.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
@@ -293,16 +309,17 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str =
         _share, "signature long, code long, hub long"))
     pairs = shared.where("code <> hub").select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct()
     links = materialise(_compare(texts, members, pairs, threshold))
-    groups = connected_components(links)
-    # buckets whose members are still in several groups; all were compared with the hub already
-    placed = shared.where("code <> hub").join(groups, F.col("code") == F.col("node"), "left").select(
-        "signature", "code", F.coalesce("component", "code").alias("component"))
-    torn = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("signature")
-    open_pairs = placed.join(torn, "signature").join(members.select("code", "n_shingles", "sketch"), "code").repartition(
-        "signature").sortWithinPartitions("signature").mapInPandas(_pair_up(threshold), "a long, b long").distinct()
-    more = _compare(texts, members, open_pairs.join(links, ["a", "b"], "left_anti"), threshold)
+    for nearest in (True, False):
+        groups = connected_components(links)
+        # buckets whose members are still in several groups; all were compared with the hub already
+        placed = shared.where("code <> hub").join(groups, F.col("code") == F.col("node"), "left").select(
+            "signature", "code", F.coalesce("component", "code").alias("component"))
+        torn = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("signature")
+        open_pairs = placed.join(torn, "signature").join(members.select("code", "n_shingles", "sketch"), "code").repartition(
+            "signature").sortWithinPartitions("signature").mapInPandas(_pair_up(threshold, nearest), "a long, b long").distinct()
+        links = materialise(links.union(_compare(texts, members, open_pairs, threshold)))
     smallest = members.select("code", F.col("doc_id").alias("id"))
-    edges = links.union(more).join(smallest.withColumnRenamed("code", "a").withColumnRenamed("id", "x"), "a").join(
+    edges = links.join(smallest.withColumnRenamed("code", "a").withColumnRenamed("id", "x"), "a").join(
         smallest.withColumnRenamed("code", "b").withColumnRenamed("id", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     groups = connected_components(edges)
     of_code = smallest.join(groups, F.col("id") == F.col("node"), "left").select(
