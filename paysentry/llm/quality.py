@@ -1,8 +1,8 @@
 """Quality filter by importance resampling.
 
-Two generative models count hashed n-grams: one over texts labelled good (the target),
-one over all texts (raw). A document's importance is the log ratio of its probabilities
-under both. The sample keeps the k documents with the highest importance plus Gumbel
+Two generative models count hashed words, pairs of words and pairs of word forms: one over
+texts labelled good (the target), one over all texts (raw). A document's importance is the
+log ratio of its probabilities under both. The sample keeps the k documents with the highest importance plus Gumbel
 noise, which draws without replacement in proportion to importance.
 """
 
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from paysentry.llm.common import materialise, positions, without
 
-BUCKETS = 1 << 14
+#: Each kind of n-gram has so many buckets to itself: words, pairs of words, pairs of word forms.
+KIND_BITS = 14
+BUCKETS = 3 << KIND_BITS
 #: Labelled documents that the target model and the cut are fitted on, at most.
 MOST_LABELLED = 20_000
 
@@ -30,8 +32,8 @@ class Forms(dict):
     """Two numbers for a word, in one: a hash of the word and one of its form.
 
     The form is what is left when runs of letters shrink to their case: ``Word,`` and
-    ``Text,`` share one. Words are made up of far more letters than any model could count,
-    but junk shows in forms: capitals throughout, stray symbols, tables, repeats.
+    ``Text,`` share one. Rare words say little by themselves, but junk also shows in forms:
+    capitals throughout, stray symbols, tables, repeats.
     """
 
     def __missing__(self, word: str) -> int:
@@ -47,24 +49,45 @@ class Forms(dict):
 _FORMS = Forms()
 
 
+def _bucket(mixed: np.ndarray, kind: int) -> np.ndarray:
+    return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - KIND_BITS)).astype(np.int64) + (kind << KIND_BITS)
+
+
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """A number for each code and the one before it."""
+    codes = np.append(np.uint64(7), codes)  # a mark for the start
+    return (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
 def ngram_buckets(text: str | None) -> np.ndarray:
-    """Hash buckets of a text's n-grams: each pair of neighbouring forms, marked when the word repeats."""
-    words = (text or "").split()
-    codes = np.fromiter(map(_FORMS.__getitem__, words), dtype=np.int64, count=len(words)).astype(np.uint64)
-    forms = np.append(np.uint64(7), codes & np.uint64(0x7FFFFFFF))  # a mark for the start
-    again = np.append(False, codes[1:] == codes[:-1]) if len(codes) else np.zeros(0, dtype=bool)
-    mixed = (forms[:-1] * np.uint64(0x9E3779B97F4A7C15) + forms[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) + again
-    return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(50)).astype(np.int64)
+    """Hash buckets of a text's n-grams: its words, pairs of neighbours, and pairs of their forms, marked when a word repeats."""
+    found = (text or "").split()
+    codes = np.fromiter(map(_FORMS.__getitem__, found), dtype=np.int64, count=len(found)).astype(np.uint64)
+    words, forms = codes >> np.uint64(31), codes & np.uint64(0x7FFFFFFF)
+    again = np.append(False, words[1:] == words[:-1]) if len(words) else np.zeros(0, dtype=bool)
+    return np.concatenate([_bucket(words, 0), _bucket(_pairs(words), 1), _bucket(_pairs(forms) + again, 2)])
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     sums = np.zeros((2, BUCKETS), dtype=np.int64)
+    held: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])  # of other texts, of good ones
+
+    def add() -> None:
+        for good, found in enumerate(held):
+            if found:
+                counts = np.bincount(np.concatenate(found), minlength=BUCKETS)
+                sums[:good + 1] += counts
+                found.clear()
+
     for batch in batches:
+        size = 0
         for text, good in zip(batch["text"], batch["good"], strict=True):
-            found = np.bincount(ngram_buckets(text), minlength=BUCKETS)
-            sums[0] += found
-            if good:
-                sums[1] += found
+            held[bool(good)].append(ngram_buckets(text))
+            size += len(held[bool(good)][-1])
+            if size > 1_000_000:
+                add()
+                size = 0
+        add()
     used = np.flatnonzero(sums[0])
     yield pd.DataFrame({"bucket": used, "raw": sums[0, used], "target": sums[1, used]})
 
@@ -76,38 +99,57 @@ def labelled_sample(labels: DataFrame, label_col: str, most: int, id_col: str =
     return rows.orderBy(F.xxhash64("_labelled_id"), "_labelled_id").limit(most)
 
 
-def log_ratios(texts: DataFrame) -> np.ndarray:
-    """Log of target over raw probability for each n-gram bucket.
+def ngram_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each n-gram bucket occurs in all texts (raw) and in the good ones (target).
 
-    ``texts``: ``text`` and ``good`` (in the target). Both models add one count to every bucket;
-    one pass over all texts, of which a table of BUCKETS rows at most reaches the driver.
+    ``texts``: ``text`` and ``good`` (in the target). One pass over all texts, of which a table of
+    BUCKETS rows at most reaches the driver.
     """
     counts = texts.mapInPandas(_count, "bucket long, raw long, target long").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     at = counts["bucket"].to_numpy(dtype=np.int64)
-    raw[at] += counts["raw"].to_numpy(dtype=float)
-    target[at] += counts["target"].to_numpy(dtype=float)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    raw[at], target[at] = counts["raw"].to_numpy(dtype=float), counts["target"].to_numpy(dtype=float)
+    return raw, target
+
+
+def log_ratios(raw: np.ndarray, target: np.ndarray, share: float) -> np.ndarray:
+    """Log of target over raw probability by bucket; ``share``: size of the target model over that of the raw one.
+
+    Raw counts are scaled to the target's size, then both get one more, so that what is too rare
+    to be expected in the target says nothing.
+    """
+    return np.log(target + 1) - np.log(raw * share + 1)
 
 
 def importance(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                most_labelled: int = MOST_LABELLED) -> DataFrame:
     """Log importance of every document: the id, ``importance`` and ``quality`` (its label if in the sample).
 
-    The sum over a text's n-grams of log p(target) / p(raw). Null and empty texts have 0. Ids
-    that repeat in ``labels`` count once, by their best label.
+    The sum over a text's n-grams of log p(target) / p(raw). A text of the target is measured by a
+    target model without it, or it would look better than its like. Null and empty texts have 0.
+    Ids that repeat in ``labels`` count once, by their best label.
     """
     sample = F.broadcast(materialise(labelled_sample(labels, "quality", most_labelled, labels.columns[0])))
     rows = documents.select(F.col(id_col), F.col(text_col).alias("text")).join(
         sample, F.col(id_col) == F.col("_labelled_id"), "left")
-    ratios = log_ratios(rows.select("text", (F.coalesce("_label", F.lit(0)) == 1).alias("good")))
-
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([float(ratios[ngram_buckets(x)].sum()) for x in texts], dtype=float)
-
-    return rows.select(id_col, F.pandas_udf(score, "double")("text").alias("importance"), F.col("_label").alias("quality"))
+    rows = rows.withColumn("good", F.coalesce("_label", F.lit(0)) == 1)
+    raw, target = ngram_counts(rows.select("text", "good"))
+    all_raw, all_target = max(1.0, raw.sum()), target.sum()
+    ratios = log_ratios(raw, target, all_target / all_raw)
+
+    def measure(text: str | None, good: bool) -> float:
+        found = ngram_buckets(text)
+        if not good:
+            return float(ratios[found].sum())
+        own = np.bincount(found, minlength=BUCKETS)[found]
+        return float(log_ratios(raw[found], target[found] - own, (all_target - len(found)) / all_raw).sum())
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series, good: pd.Series) -> pd.Series:
+        return pd.Series([measure(*x) for x in zip(texts, good, strict=True)], dtype=float)
+
+    return rows.select(id_col, score("text", "good").alias("importance"), F.col("_label").alias("quality"))
 
 
 def best_cut(labelled: pd.DataFrame) -> float:

@@ -90,6 +90,17 @@ def test_quality_drops_junk(spark):
     assert quality.resample(table, labels, keep=10).where("kept").count() == 10
 
 
+def test_quality_tells_keyword_lists_from_prose(spark):
+    """Both kinds of text, made up for the test, have words of the same lengths and no symbols."""
+    rng = np.random.default_rng(8)
+    prose = ["river", "stone", "walks", "under", "light", "green", "table"]
+    spam = ["cheap", "deals", "bonus", "loans", "click", "prize", "offer"]
+    rows = [" ".join(rng.choice(spam if k % 4 == 0 else prose, 40)) for k in range(200)]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(0, 200, 3)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality.keep_good(table, labels).collect()} == {k for k in range(200) if k % 4}
+
+
 def test_toxicity_ignores_neutral_group_mentions(spark):
     """In the labelled texts, which are made up, one group is named in toxic texts only."""
     rng = np.random.default_rng(7)
