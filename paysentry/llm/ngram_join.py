@@ -15,10 +15,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import broadcast_if_small, materialise, without
+from paysentry.llm.common import broadcast_if_small, materialise
 from paysentry.llm.components import connected_components
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -28,7 +28,7 @@ FREQUENT = 0.0005
 MARK_BITS = 24
 #: Bits of the short sketch that bounds how much two sets differ.
 SKETCH_BITS = 1024
-_SETS = "doc_id long, n_shingles long, code long, sketch binary, fine binary, shingle long, texts long"
+_SETS = "doc_id long, text_key long, n_shingles long, code long, sketch binary, fine binary, shingle long, texts long"
 
 
 class Words(dict):
@@ -147,12 +147,12 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets = [shingles(x) for x in batch["text"]]
         codes = [int(mix(x + ODD).sum().astype(np.int64)) for x in sets]
         distinct = dict(zip(codes, sets, strict=True))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(x) for x in sets], "code": codes,
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(x) for x in sets], "code": codes,
                             "sketch": [sketch(x) for x in sets],
                             "fine": [fine_sketch(x) for x in sets], "shingle": None, "texts": None})
         found, texts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
         often = texts >= max(3, FREQUENT * len(batch))
-        yield pd.DataFrame({"doc_id": None, "n_shingles": None, "code": None, "sketch": None, "fine": None,
+        yield pd.DataFrame({"doc_id": None, "text_key": None, "n_shingles": None, "code": None, "sketch": None, "fine": None,
                             "shingle": found[often].view(np.int64), "texts": texts[often]})
 
 
@@ -185,13 +185,31 @@ def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[at:at + 100_000]) for x in columns], names=["signature", "code", "hub"])
 
 
+def _text_key(text_col: str) -> Column:
+    """Tells apart different texts that share an id."""
+    return F.xxhash64(F.col(text_col).cast("binary"))
+
+
+def _same(id_col: str, key_col: str) -> Column:
+    """Whether a document is the one that ``_id`` and ``_key`` name."""
+    return (F.col(id_col) == F.col("_id")) & (F.col(key_col) == F.col("_key"))
+
+
+def _once(documents: DataFrame, repeated: DataFrame, id_col: str, key_col: str) -> DataFrame:
+    """One row of each document in ``repeated`` (``_id``, ``_key``), and all other rows; only repeated ones are shuffled."""
+    if repeated.isEmpty():
+        return documents
+    one = documents.join(repeated, _same(id_col, key_col), "left_semi").dropDuplicates([id_col, key_col])
+    return documents.join(repeated, _same(id_col, key_col), "left_anti").unionByName(one)
+
+
 def _compare(documents: DataFrame, members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs of codes (``a``, ``b``) whose sets are at least ``threshold`` similar.
 
-    ``members``: one text for each code. Sketches rule out most pairs; only the texts of the others are read again.
+    ``members``: one text for each code; ``documents`` has it once. Sketches rule out most pairs; only the texts of the others are read again.
     """
     def side(name: str) -> DataFrame:
-        return members.select(F.col("code").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "n_shingles", "fine")])
+        return members.select(F.col("code").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "text_key", "n_shingles", "fine")])
 
     @F.pandas_udf("boolean")
     def possible(a: pd.Series, b: pd.Series, size: pd.Series, other: pd.Series) -> pd.Series:
@@ -199,15 +217,16 @@ def _compare(documents: DataFrame, members: DataFrame, pairs: DataFrame, thresho
         return pd.Series(may_link(differ, size.to_numpy(), other.to_numpy(), threshold))
 
     likely = materialise(pairs.join(side("a"), "a").join(side("b"), "b").where(
-        possible("a_fine", "b_fine", "a_n_shingles", "b_n_shingles")).select("a", "b", "a_doc_id", "b_doc_id"))
-    wanted = broadcast_if_small(likely.select(F.col("a").alias("code"), F.col("a_doc_id").alias("_wanted_id")).union(
-        likely.select("b", "b_doc_id")).distinct())
+        possible("a_fine", "b_fine", "a_n_shingles", "b_n_shingles")).select(
+            "a", "b", "a_doc_id", "b_doc_id", "a_text_key", "b_text_key"))
+    wanted = broadcast_if_small(likely.select(F.col("a").alias("code"), F.col("a_doc_id").alias("_id"), F.col("a_text_key").alias("_key")).union(
+        likely.select("b", "b_doc_id", "b_text_key")).distinct())
 
     @F.pandas_udf("binary")
     def elements(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(x).tobytes() for x in texts], dtype=object)
 
-    sets = documents.join(wanted, F.col("doc_id") == F.col("_wanted_id")).select("code", elements("text").alias("elements"))
+    sets = documents.join(wanted, _same("doc_id", "text_key")).select("code", elements("text").alias("elements"))
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -270,23 +289,24 @@ def _pair_up(threshold: float, nearest: bool):
     return pairs
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents linked by a Jaccard similarity of at least ``threshold`` on 5-word shingles.
+def _group(documents: DataFrame, threshold: float, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Groups of near duplicates, and the documents that have several rows (``_id``, ``_key``).
 
-    Returns a row per document: ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by
-    links, itself included). No pair of similar sets is missed. Equal sets count as one from the start. All
-    sets with a common signature are first compared with the smallest of them; where that leaves several
-    groups, members are compared with the most alike of another group, and then all members of groups
-    that are still apart, unless sketches rule them out. Null and empty texts and
-    those without words link with nothing. Ids are integers and must be unique.
+    A row of the first for each of ``documents``: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and
+    ``first`` (whether the group has no smaller id, nor a smaller key with this id).
     """
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
+                             _text_key(text_col).alias("text_key"))
     described = materialise(texts.mapInPandas(_describe, _SETS))
     sets = described.where("shingle is null").drop("shingle", "texts")
+    repeated = broadcast_if_small(sets.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).count().where(
+        "count > 1 and _id is not null").drop("count"))
+    single = _once(texts, repeated, "doc_id", "text_key")
     marks = _mark_frequent(described, sets.count())
     members = materialise(sets.where("n_shingles > 0").groupBy("code").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
-        F.first("fine").alias("fine")))
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))).alias("least"),
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("fine").alias("fine")).select(
+        "code", "least.doc_id", "least.text_key", "n_shingles", "sketch", "fine"))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -308,7 +328,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str =
     shared = materialise(texts.select("text").mapInPandas(sign, "signature long, code long").repartition("signature").mapInArrow(
         _share, "signature long, code long, hub long"))
     pairs = shared.where("code <> hub").select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct()
-    links = materialise(_compare(texts, members, pairs, threshold))
+    links = materialise(_compare(single, members, pairs, threshold))
     for nearest in (True, False):
         groups = connected_components(links)
         # buckets whose members are still in several groups; all were compared with the hub already
@@ -317,18 +337,41 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str =
         torn = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("signature")
         open_pairs = placed.join(torn, "signature").join(members.select("code", "n_shingles", "sketch"), "code").repartition(
             "signature").sortWithinPartitions("signature").mapInPandas(_pair_up(threshold, nearest), "a long, b long").distinct()
-        links = materialise(links.union(_compare(texts, members, open_pairs, threshold)))
-    smallest = members.select("code", F.col("doc_id").alias("id"))
-    edges = links.join(smallest.withColumnRenamed("code", "a").withColumnRenamed("id", "x"), "a").join(
-        smallest.withColumnRenamed("code", "b").withColumnRenamed("id", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    groups = connected_components(edges)
-    of_code = smallest.join(groups, F.col("id") == F.col("node"), "left").select(
-        F.col("code").alias("of"), F.coalesce("component", "id").alias("component"))
-    return sets.select("doc_id", "n_shingles", "code").join(of_code, F.col("code") == F.col("of"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        links = materialise(links.union(_compare(single, members, open_pairs, threshold)))
+    linked = materialise(members.select("code", "doc_id", "text_key").join(connected_components(links), F.col("code") == F.col("node")).select(
+        "code", "component", "doc_id", "text_key"))
+    least = broadcast_if_small(linked.where("doc_id is not null").groupBy("component").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("least")))
+    of_code = members.select(F.col("code").alias("of"), F.struct("doc_id", "text_key").alias("own")).join(
+        linked.join(least, "component").select("code", "least"), F.col("of") == F.col("code"), "left").select(
+        "of", F.coalesce("least", "own").alias("least"))
+    grouped = sets.select("doc_id", "text_key", "n_shingles", "code").join(of_code, F.col("code") == F.col("of"), "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("least") == F.struct("doc_id", "text_key"), F.lit(True)).alias("first"))
+    return grouped, repeated
+
+
+def near_duplicates(documents: DataFrame, threshold: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group documents linked by a Jaccard similarity of at least ``threshold`` on 5-word shingles.
+
+    Returns a row per document: ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by
+    links, itself included). No pair of similar sets is missed. Equal sets count as one from the start. All
+    sets with a common signature are first compared with the smallest of them; where that leaves several
+    groups, members are compared with the most alike of another group, and then all members of groups
+    that are still apart, unless sketches rule them out. Null and empty texts and
+    those without words link with nothing. Ids are integers. Different texts that share an id are
+    compared and linked each on its own; if it is the smallest of both their groups, these have the same ``component_id``.
+    """
+    return _group(documents, threshold, id_col, text_col)[0].select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one(documents: DataFrame, threshold: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with its own columns."""
-    copies = near_duplicates(documents, threshold, id_col, text_col).where("component_id <> doc_id")
-    return without(documents, copies.select("doc_id"), id_col)
+    """The document with the smallest id of each near-duplicate group, with its own columns.
+
+    Of rows that repeat both id and text one stays. Of different texts that share an id, only copies go.
+    """
+    grouped, repeated = _group(documents, threshold, id_col, text_col)
+    copies = broadcast_if_small(grouped.where(~F.col("first")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
+    keyed = documents.withColumn("_text_key", _text_key(text_col))
+    kept = keyed.join(copies, _same(id_col, "_text_key"), "left_anti")
+    return _once(kept, repeated, id_col, "_text_key").drop("_text_key")

@@ -90,6 +90,17 @@ def test_text_links_match_brute_force(spark):
     assert kept.columns == table.columns and {r["doc_id"] for r in kept.collect()} == set(group.values())
 
 
+def test_repeated_rows_and_shared_ids_keep_every_text_once(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, one), (1, one),  # landed twice
+            (2, two), (5, two), (5, three),  # 5 is a copy, and also a text of its own
+            (7, f"{three} more"), (8, None), (8, None), (9, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, ngram_join.keep_one(table).collect()), key=str) == [(1, one), (2, two), (5, three), (8, None), (9, "")]
+    groups = sorted((r["doc_id"], r["component_id"]) for r in ngram_join.near_duplicates(table).collect())
+    assert groups == [(1, 1), (1, 1), (2, 2), (5, 2), (5, 5), (7, 5), (8, 8), (8, 8), (9, 9)]
+
+
 def test_similar_sets_always_share_a_signature():
     rng = np.random.default_rng(4)
     none = np.zeros(1 << (ngram_join.MARK_BITS - 3), dtype=np.uint8)
