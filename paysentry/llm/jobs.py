@@ -59,7 +59,7 @@ def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = warc.resolve_revisits(warc.read_archives(spark, path))
 
     def page(column: str) -> F.Column:
-        return F.substring(F.col(column), len(warc.RECORD_ID) + 1, 30).cast("long")
+        return F.substring(F.col(column), len(warc.RECORD_ID) + 1, 30).try_cast("long")  # null for pages without an id
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))

@@ -12,7 +12,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.llm.common import materialise
@@ -25,14 +25,19 @@ _RECORDS = "record_id string, record_type string, url string, digest string, ref
 
 
 def find_originals(payloads: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """Digests that several records share, with the smallest record id (``original``).
+    """Digests that several records share, with the smallest id (``original``) and spare number (``original_spare``).
 
-    ``payloads``: ``id``, ``digest``, ``bytes``. Payloads under ``least_bytes`` are not shared:
+    ``payloads``: ``id``, ``spare`` (for those without an id), ``digest``, ``bytes``. Payloads under ``least_bytes`` are not shared:
     a revisit record would take as much room.
     """
     groups = payloads.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(
-        F.min("id").alias("original"), F.count("*").alias("copies"))
-    return groups.where("copies > 1").select("digest", "original")
+        F.min("id").alias("original"), F.min("spare").alias("original_spare"), F.count("*").alias("copies"))
+    return groups.where("copies > 1").select("digest", "original", "original_spare")
+
+
+def _name(id_col: str, spare_col: str) -> Column:
+    """The last part of a record id; null if both columns are."""
+    return F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("none-"), F.col(spare_col).cast("string")))
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, id_col: str = "page_id",
@@ -41,14 +46,17 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, id_col:
 
     One record per page: ``response`` with the payload in UTF-8 (null: empty), or
     ``revisit`` for a repeated payload. Pages without a URL get no target line. Ids must be
-    unique. An empty table gives an archive without records.
+    unique. A page without an id gets a record id of its own, ``urn:page:none-`` and a number. An empty table gives an archive without records.
     """
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(url_col, r"[\x00-\x20\x7F]", "").alias("url"),
+    without_id = materialise(pages.where(F.col(id_col).isNull()).withColumn("_spare", F.monotonically_increasing_id()))
+    pages = pages.where(F.col(id_col).isNotNull()).withColumn("_spare", F.lit(None).cast("long")).unionByName(without_id)
+    rows = pages.select(F.col(id_col).alias("id"), F.col("_spare").alias("spare"), F.regexp_replace(url_col, r"[\x00-\x20\x7F]", "").alias("url"),
                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    originals = find_originals(rows.select("id", "digest", F.octet_length("payload").alias("bytes")), least_bytes)
+    originals = find_originals(rows.select("id", "spare", "digest", F.octet_length("payload").alias("bytes")), least_bytes)
     rows = rows.join(originals, "digest", "left")
-    revisit = F.col("original") != F.col("id")
+    name, original = _name("id", "spare"), _name("original", "original_spare")
+    revisit = original != name
     now = F.lit(written_at) if written_at else F.date_format(F.to_utc_timestamp(
         F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
@@ -57,11 +65,11 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, id_col:
 
     head = F.concat(
         F.lit(f"WARC/1.1{END}"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_ID}"), F.col("id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_ID}"), name, F.lit(">"))),
         line("WARC-Date", now), F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(revisit, F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)), line(
-            "WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), F.col("original").cast("string"), F.lit(">"))))).otherwise(""),
+            "WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), original, F.lit(">"))))).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")))
     block = F.when(revisit, F.lit(HTTP_HEAD)).otherwise(F.concat(F.lit(HTTP_HEAD), F.col("payload").cast("string")))
     record = F.concat(head, line("Content-Length", F.octet_length(block).cast("string")), F.lit(END), block)

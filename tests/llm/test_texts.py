@@ -67,11 +67,16 @@ def test_archives_round_trip(spark, scratch):
     tricky = "WARC/1.0\r\nContent-Length: 3\r\n\r\n" * 9
     pages = [(1, "http://a/ b\n", "x" * 99), (2, None, "x" * 99), (3, "u", tricky), (4, "u", tricky), (5, "u", None), (6, "u", "é" * 50),
              (7, "u", "é" * 50), (8, "u", "\n" * 200)]
-    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/w")
+    without_id = [(None, "u", tricky), (None, "u", "z" * 150), (None, "u", "z" * 150), (None, "u", "short")]
+    warc.write_archives(spark.createDataFrame(pages + without_id, "page_id long, url string, html string"), f"{scratch}/w")
     records = warc.read_archives(spark, f"{scratch}/w")
     payloads = {r["record_id"]: r["payload"] for r in records.collect()}
     assert payloads["urn:page:3"] == tricky.encode() and payloads["urn:page:4"] is None and payloads["urn:page:8"] == b"\n" * 200
     told = {r["record_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.resolve_revisits(records).collect()}
+    spare = {k: told.pop(k) for k in list(told) if k.startswith("urn:page:none-")}
+    first = next(k for k, v in spare.items() if v[:2] == (150, "response"))
+    assert sorted(spare.values(), key=str) == sorted([(len(tricky), "revisit", "urn:page:3"), (150, "response", None),
+                                                      (150, "revisit", first), (5, "response", None)], key=str)
     want = {k: (len((h or "").encode()), "response", None) for k, _, h in pages}
     want |= {4: (len(tricky), "revisit", "urn:page:3"), 7: (100, "revisit", "urn:page:6")}
     assert told == {f"urn:page:{k}": v for k, v in want.items()}
