@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm import bpe, mixing, ngram_join, quality, sharding, topk_search, toxicity, vector_dedup, warc
+from paysentry.llm import (
+    bpe,
+    centroids,
+    fill_in_middle,
+    mixing,
+    ngram_join,
+    quality,
+    secret_scan,
+    sharding,
+    topk_search,
+    toxicity,
+    vector_dedup,
+    warc,
+)
 from paysentry.llm.common import read
 from paysentry.session import new_output_dir
 
@@ -69,3 +82,30 @@ def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a weighted mix of all sources takes each document."""
     return mixing.mix(read(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+
+
+def fill_in_middle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents as fill-in-the-middle texts, and of the originals rebuilt from these."""
+    return fill_in_middle.digest(read(spark, tables_dir, "documents"))
+
+
+def clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings."""
+    vectors = centroids.quantise(read(spark, tables_dir, "embeddings"), length=64)
+    return centroids.cluster(vectors).withColumn("centroid_sha256", F.sha2("centroid", 256)).drop("centroid")
+
+
+def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: how many of each known kind, and where all of them are."""
+    documents = read(spark, tables_dir, "documents")
+    found = secret_scan.find_secrets(documents, secret_scan.train(secret_scan.labelled_strings(documents)))
+    known = F.filter("spans", lambda x: x.kind != "random")
+
+    def listed(spans) -> F.Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))), ",")
+
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
