@@ -177,9 +177,9 @@ class WordEncoder:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.spaces = regex.compile(f"[{SPACE}]+").split
         self.odd_split = re.compile("[\x1c-\x1f]").search  # str.split takes these for white space as well
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Remember the special tokens only. Word number n has ``sizes[n]`` ids from ``starts[n]`` on in ``flat``."""
         self.numbers = {x: n for n, x in enumerate(self.special)}
         self.flat = np.array(list(self.special.values()), dtype=np.int32)
@@ -224,7 +224,7 @@ class WordEncoder:
         """Ids of each text. The texts' new words are merged together."""
         words = [self._words(x) for x in texts]
         if len(self.numbers) > REMEMBERED:
-            self._forget()
+            self.forget()
         if new := set().union(*words).difference(self.numbers):
             self._learn(list(new))
         number = self.numbers.__getitem__
@@ -263,6 +263,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, id_col: str = "doc_i
             for k in range(0, len(texts), TOGETHER):
                 ids += encoder.encode_many(texts[k:k + TOGETHER])
             yield pd.Series(ids, dtype=object)
+        encoder.forget()  # workers live on, and would keep the words while they do other work
 
     return documents.select(id_col, F.pandas_udf(encode, "array<int>")(text_col).alias("ids"))
 
@@ -296,6 +297,7 @@ def digest_codes(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
                     written = " ".join(map(decimal.__getitem__, ids)).encode()
                     out.append((len(ids), sha256(written).hexdigest(), sha256(encoder.decode(ids).encode()).hexdigest()))
             yield pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        encoder.forget()
 
     codes = F.pandas_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     return documents.select(id_col, codes(text_col).alias("codes")).select(id_col, "codes.*")

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysentry.llm.common import materialise
+
 #: Relative and absolute room for rounding in bounds; distances themselves are exact integers.
 SLACK = 1e-9
 _STATE = "cluster int, distance long, measured array<double>, round array<int>"
@@ -166,7 +168,9 @@ def cluster(vectors: DataFrame, k: int = 8, rounds: int = 10, seed: int = 3, id_
         last = rows
         centroids = np.where(counts[:, None] > 0, sums // np.maximum(counts, 1)[:, None], centroids)
         history = np.concatenate([history, centroids[None]])
-    done = _assign(rows, history, last=True).select(id_col, "cluster", "distance")
+    done = materialise(_assign(rows, history, last=True).select(id_col, "cluster", "distance"))
+    if last is not None:
+        last.unpersist()
     inertia = dict(done.groupBy("cluster").agg(F.sum("distance")).collect())
 
     def of_cluster(values: dict[int, object], kind: str) -> Column:

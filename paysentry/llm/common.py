@@ -31,10 +31,19 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = 2_000_000) -> DataFrame
     return F.broadcast(rows) if rows.count() <= most_rows else rows
 
 
-def without(documents: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """The documents whose id isn't in the one column of ``ids``, with their own columns."""
-    dropped = broadcast_if_small(ids.toDF("_dropped_id"))
-    return documents.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+def text_key(text: Column) -> Column:
+    """Tells apart different texts that share an id."""
+    return F.xxhash64(text.cast("binary"))
+
+
+def without(documents: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents that aren't in ``dropped`` (the id, then the text's ``text_key``), with their own columns.
+
+    Another text under the same id stays, and so does a text without an id unless it is named itself.
+    """
+    dropped = broadcast_if_small(dropped.toDF("id", "key").distinct())
+    same = documents[id_col].eqNullSafe(dropped["id"]) & (text_key(documents[text_col]) == dropped["key"])
+    return documents.join(dropped, same, "left_anti")
 
 
 def positions(rows: DataFrame, order: list[Column], name: str) -> DataFrame:

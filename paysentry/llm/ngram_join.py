@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import broadcast_if_small, materialise
+from paysentry.llm.common import broadcast_if_small, materialise, text_key
 from paysentry.llm.components import connected_components
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -32,7 +32,7 @@ _SETS = "doc_id long, text_key long, n_shingles long, code long, sketch binary,
 
 
 class Words(dict):
-    """64-bit hashes of words."""
+    """64-bit hashes of words. Each task has its own, as workers live on and would keep them."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 200_000:
@@ -41,9 +41,6 @@ class Words(dict):
         return value
 
 
-_WORDS = Words()
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit numbers."""
     x = (x ^ (x >> np.uint64(32))) * ODD
@@ -51,14 +48,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(text: bytes | None, words: int = 5) -> np.ndarray:
+def shingles(text: bytes | None, known: Words, words: int = 5) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles.
 
     Letters A-Z are lower-cased and words part at ASCII white space. A text with fewer than
     ``words`` words has one shingle, one without words none.
     """
     found = (text or b"").lower().split()
-    codes = np.fromiter(map(_WORDS.__getitem__, found), dtype=np.uint64, count=len(found))
+    codes = np.fromiter(map(known.__getitem__, found), dtype=np.uint64, count=len(found))
     if not len(codes):
         return codes
     width = min(words, len(codes))
@@ -143,8 +140,9 @@ def _rows(sketches) -> np.ndarray:
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Size, code and sketch of each set, and shingles that many texts of a batch have."""
+    known = Words()
     for batch in (b[k:k + 2500] for b in batches for k in range(0, len(b), 2500)):
-        sets = [shingles(x) for x in batch["text"]]
+        sets = [shingles(x, known) for x in batch["text"]]
         codes = [int(mix(x + ODD).sum().astype(np.int64)) for x in sets]
         distinct = dict(zip(codes, sets, strict=True))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(x) for x in sets], "code": codes,
@@ -185,11 +183,6 @@ def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[at:at + 100_000]) for x in columns], names=["signature", "code", "hub"])
 
 
-def _text_key(text_col: str) -> Column:
-    """Tells apart different texts that share an id."""
-    return F.xxhash64(F.col(text_col).cast("binary"))
-
-
 def _same(id_col: str, key_col: str) -> Column:
     """Whether a document is the one that ``_id`` and ``_key`` name."""
     return (F.col(id_col) == F.col("_id")) & (F.col(key_col) == F.col("_key"))
@@ -223,8 +216,10 @@ def _compare(documents: DataFrame, members: DataFrame, pairs: DataFrame, thresho
         likely.select("b", "b_doc_id", "b_text_key")).distinct())
 
     @F.pandas_udf("binary")
-    def elements(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(x).tobytes() for x in texts], dtype=object)
+    def elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = Words()
+        for texts in batches:
+            yield pd.Series([shingles(x, known).tobytes() for x in texts], dtype=object)
 
     sets = documents.join(wanted, _same("doc_id", "text_key")).select("code", elements("text").alias("elements"))
 
@@ -296,7 +291,7 @@ def _group(documents: DataFrame, threshold: float, id_col: str, text_col: str) -
     ``first`` (whether the group has no smaller id, nor a smaller key with this id).
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
-                             _text_key(text_col).alias("text_key"))
+                             text_key(F.col(text_col)).alias("text_key"))
     described = materialise(texts.mapInPandas(_describe, _SETS))
     sets = described.where("shingle is null").drop("shingle", "texts")
     repeated = broadcast_if_small(sets.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).count().where(
@@ -310,10 +305,11 @@ def _group(documents: DataFrame, threshold: float, id_col: str, text_col: str) -
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
+        known = Words()
         for batch in batches:
             codes, found = [], []
             for text in batch["text"]:
-                elements = shingles(text)
+                elements = shingles(text, known)
                 code = int(mix(elements + ODD).sum().astype(np.int64))
                 if len(elements) and code not in seen:
                     seen.add(code)
@@ -372,6 +368,6 @@ def keep_one(documents: DataFrame, threshold: float = 0.75, id_col: str = "doc_i
     """
     grouped, repeated = _group(documents, threshold, id_col, text_col)
     copies = broadcast_if_small(grouped.where(~F.col("first")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    keyed = documents.withColumn("_text_key", _text_key(text_col))
+    keyed = documents.withColumn("_text_key", text_key(F.col(text_col)))
     kept = keyed.join(copies, _same(id_col, "_text_key"), "left_anti")
     return _once(kept, repeated, id_col, "_text_key").drop("_text_key")

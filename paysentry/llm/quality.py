@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import materialise, positions, without
+from paysentry.llm.common import materialise, positions, text_key, without
 
 #: Each kind of n-gram has so many buckets to itself: words, pairs of words, pairs of word forms.
 KIND_BITS = 14
@@ -29,7 +29,7 @@ _LETTERS, _DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
 
 class Forms(dict):
-    """Two numbers for a word, in one: a hash of the word and one of its form.
+    """Two numbers for a word, in one: a hash of the word and one of its form. Each task has its own.
 
     The form is what is left when runs of letters shrink to their case: ``Word,`` and
     ``Text,`` share one. Rare words say little by themselves, but junk also shows in forms:
@@ -46,9 +46,6 @@ class Forms(dict):
         return value
 
 
-_FORMS = Forms()
-
-
 def _bucket(mixed: np.ndarray, kind: int) -> np.ndarray:
     return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - KIND_BITS)).astype(np.int64) + (kind << KIND_BITS)
 
@@ -59,17 +56,17 @@ def _pairs(codes: np.ndarray) -> np.ndarray:
     return (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def ngram_buckets(text: str | None) -> np.ndarray:
+def ngram_buckets(text: str | None, known: Forms) -> np.ndarray:
     """Hash buckets of a text's n-grams: its words, pairs of neighbours, and pairs of their forms, marked when a word repeats."""
     found = (text or "").split()
-    codes = np.fromiter(map(_FORMS.__getitem__, found), dtype=np.int64, count=len(found)).astype(np.uint64)
+    codes = np.fromiter(map(known.__getitem__, found), dtype=np.int64, count=len(found)).astype(np.uint64)
     words, forms = codes >> np.uint64(31), codes & np.uint64(0x7FFFFFFF)
     again = np.append(False, words[1:] == words[:-1]) if len(words) else np.zeros(0, dtype=bool)
     return np.concatenate([_bucket(words, 0), _bucket(_pairs(words), 1), _bucket(_pairs(forms) + again, 2)])
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    sums = np.zeros((2, BUCKETS), dtype=np.int64)
+    sums, known = np.zeros((2, BUCKETS), dtype=np.int64), Forms()
     held: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])  # of other texts, of good ones
 
     def add() -> None:
@@ -82,7 +79,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         size = 0
         for text, good in zip(batch["text"], batch["good"], strict=True):
-            held[bool(good)].append(ngram_buckets(text))
+            held[bool(good)].append(ngram_buckets(text, known))
             size += len(held[bool(good)][-1])
             if size > 1_000_000:
                 add()
@@ -124,13 +121,13 @@ def log_ratios(raw: np.ndarray, target: np.ndarray, share: float) -> np.ndarray:
 
 def importance(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                most_labelled: int = MOST_LABELLED) -> DataFrame:
-    """Log importance of every document: the id, ``importance`` and ``quality`` (its label if in the sample).
+    """Log importance of every document: the id, ``text_key``, ``importance`` and ``quality`` (its label if in the sample).
 
     The sum over a text's n-grams of log p(target) / p(raw). A text of the target is measured by a
     target model without it, or it would look better than its like. Null and empty texts have 0.
-    Ids that repeat in ``labels`` count once, by their best label.
+    ``labels`` holds ``quality`` and the id, in a column named as in ``documents``; ids that repeat there count once, by their best label.
     """
-    sample = F.broadcast(materialise(labelled_sample(labels, "quality", most_labelled, labels.columns[0])))
+    sample = F.broadcast(materialise(labelled_sample(labels, "quality", most_labelled, id_col)))
     rows = documents.select(F.col(id_col), F.col(text_col).alias("text")).join(
         sample, F.col(id_col) == F.col("_labelled_id"), "left")
     rows = rows.withColumn("good", F.coalesce("_label", F.lit(0)) == 1)
@@ -138,18 +135,20 @@ def importance(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     all_raw, all_target = max(1.0, raw.sum()), target.sum()
     ratios = log_ratios(raw, target, all_target / all_raw)
 
-    def measure(text: str | None, good: bool) -> float:
-        found = ngram_buckets(text)
+    def measure(text: str | None, good: bool, known: Forms) -> float:
+        found = ngram_buckets(text, known)
         if not good:
             return float(ratios[found].sum())
         own = np.bincount(found, minlength=BUCKETS)[found]
         return float(log_ratios(raw[found], target[found] - own, (all_target - len(found)) / all_raw).sum())
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series, good: pd.Series) -> pd.Series:
-        return pd.Series([measure(*x) for x in zip(texts, good, strict=True)], dtype=float)
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known = Forms()
+        for texts, good in batches:
+            yield pd.Series([measure(*x, known) for x in zip(texts, good, strict=True)], dtype=float)
 
-    return rows.select(id_col, score("text", "good").alias("importance"), F.col("_label").alias("quality"))
+    return rows.select(id_col, text_key(F.col("text")).alias("text_key"), score("text", "good").alias("importance"), F.col("_label").alias("quality"))
 
 
 def best_cut(labelled: pd.DataFrame) -> float:
@@ -175,21 +174,21 @@ def resample(documents: DataFrame, labels: DataFrame, keep: int | None = None, s
 
     ``keep``: size of the sample; without it, as many as have an importance above the cut that
     best parts the labelled good from the labelled bad. Returns a row per document: the id,
-    ``importance``, ``noisy`` (with Gumbel noise drawn from the id) and ``kept``. Rows that
-    repeat an id have the same noise. Without labels nothing is known, and all are kept.
+    ``text_key``, ``importance``, ``noisy`` (with Gumbel noise drawn from id and text) and ``kept``. Rows that
+    repeat both are kept or left together. Without labels nothing is known, and all are kept.
     """
     scored = materialise(importance(documents, labels, id_col, text_col))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), "text_key"), 11) + 0.5) / float(1 << 53)
     scored = scored.withColumn("noisy", F.col("importance") - F.log(-F.log(uniform)))
     if keep is None:
         cut = best_cut(scored.where("quality is not null").select("importance", "quality").toPandas())
         keep = scored.where(F.col("importance") > cut).count()
-    order = [F.col("noisy").desc(), F.col(id_col)]
-    ranked = positions(scored.select(id_col, "importance", "noisy"), order, "place")
-    return ranked.select(id_col, "importance", "noisy", (F.col("place") <= keep).alias("kept"))
+    ranked = positions(scored.select("noisy"), [F.col("noisy").desc()], "place")
+    least = ranked.where(F.col("place") <= keep).agg(F.min("noisy")).first()[0]
+    return scored.select(id_col, "text_key", "importance", "noisy", F.coalesce(F.col("noisy") >= F.lit(least), F.lit(False)).alias("kept"))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that resampling keeps, with their own columns; ids must be unique."""
+    """The documents that resampling keeps, with their own columns; other texts under the same id don't matter."""
     scored = resample(documents, labels, id_col=id_col, text_col=text_col)
-    return without(documents, scored.where(~F.col("kept")).select(id_col), id_col)
+    return without(documents, scored.where(~F.col("kept")).select(id_col, "text_key"), id_col, text_col)

@@ -13,10 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import materialise, without
+from paysentry.llm.common import materialise
 from paysentry.llm.quality import labelled_sample
 
 FEATURES = 1 << 18
@@ -35,7 +35,7 @@ _EDGES = ".,;:!?\"'()[]{}«»¿¡…-*#$%&|<>=+_~/\\@"
 
 
 class Words(dict):
-    """Feature numbers of a word: the word itself and its first four and five letters."""
+    """Feature numbers of a word: the word itself and its first four and five letters. Each task has its own."""
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) > 150_000:
@@ -46,12 +46,9 @@ class Words(dict):
         return value
 
 
-_WORDS = Words()
-
-
-def features(words: set[str]) -> np.ndarray:
+def features(words: set[str], known: Words) -> np.ndarray:
     """Features of a text's distinct words, with repeats."""
-    return np.array([f for w in words for f in _WORDS[w]], dtype=np.int32)
+    return np.array([f for w in words for f in known[w]], dtype=np.int32)
 
 
 def swap_identities(words: set[str]) -> set[str]:
@@ -60,12 +57,13 @@ def swap_identities(words: set[str]) -> set[str]:
 
 
 def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    known = Words()
     for batch in batches:
         out = []
         for text, label in zip(batch["text"], batch["label"], strict=True):
             words = set((text or "").split())
             swapped = swap_identities(words)
-            out.append((features(words).tobytes(), features(swapped).tobytes() if swapped != words else None, label))
+            out.append((features(words, known).tobytes(), features(swapped, known).tobytes() if swapped != words else None, label))
         yield pd.DataFrame(out, columns=["found", "swapped", "label"])
 
 
@@ -141,18 +139,20 @@ def fit(examples: pd.DataFrame, penalty: float = 1.0, sparsity: float = 5e-3, st
 
 def train(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED, id_col: str = "doc_id",
           text_col: str = "text") -> tuple[np.ndarray, float]:
-    """Train on the labelled documents (``toxic`` in ``labels``), or ``most_labelled`` of them picked by hash."""
-    sample = F.broadcast(materialise(labelled_sample(labels, "toxic", most_labelled, labels.columns[0])))
+    """Train on the labelled documents, or ``most_labelled`` of them picked by hash.
+
+    ``labels`` holds ``toxic`` and the id, in a column named as in ``documents``; others don't matter.
+    """
+    sample = F.broadcast(materialise(labelled_sample(labels, "toxic", most_labelled, id_col)))
     rows = documents.select(F.col(id_col), F.col(text_col).alias("text")).join(
         sample, F.col(id_col) == F.col("_labelled_id")).select("text", F.col("_label").alias("label"))
     return fit(rows.mapInPandas(_examples, "found binary, swapped binary, label int").toPandas())
 
 
-def score(documents: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Toxicity of every whole text: the id, ``score`` from 0 to 1 and ``predicted`` (1 from 0.5 on).
+def toxicity_of(text: Column, model: tuple[np.ndarray, float]) -> Column:
+    """Toxicity of a whole text from 0 to 1.
 
-    A text's score depends on its distinct words only. Null and empty texts get the model's
-    base score.
+    It depends on the text's distinct words only. Null and empty texts get the model's base score.
     """
     weights, bias = model
     used = np.flatnonzero(weights)
@@ -160,23 +160,31 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float], id_col: str = "
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         worth: dict[str, float] = {}
+        numbers = Words()
         for texts in batches:
             sums = []
             for text in texts:
                 words = set((text or "").split())
                 for w in words.difference(worth):
-                    worth[w] = sum(known.get(f, 0.0) for f in _WORDS[w])
+                    worth[w] = sum(known.get(f, 0.0) for f in numbers[w])
                 sums.append(sum(map(worth.__getitem__, words)))
                 if len(worth) > 150_000:
                     worth.clear()
+                    numbers.clear()
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float) + bias, -30, 30))))
 
-    scored = documents.select(id_col, F.pandas_udf(scores, "double")(text_col).alias("score"))
+    return F.pandas_udf(scores, "double")(text)
+
+
+def score(documents: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id, ``score`` (see ``toxicity_of``) and ``predicted`` (1 from 0.5 on) of every document."""
+    scored = documents.select(id_col, toxicity_of(F.col(text_col), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def remove_toxic(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that a model trained on ``labels`` doesn't find toxic, with their own columns; ids must be unique."""
-    model = train(documents, labels, id_col=id_col, text_col=text_col)
-    toxic = score(documents, model, id_col, text_col).where("predicted = 1")
-    return without(documents, toxic.select(id_col), id_col)
+    """The documents that a model trained on ``labels`` doesn't find toxic, with their own columns.
+
+    Each row goes or stays by its own text, whatever its id.
+    """
+    return documents.where(toxicity_of(F.col(text_col), train(documents, labels, id_col=id_col, text_col=text_col)) < 0.5)
