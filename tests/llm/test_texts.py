@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paysentry.llm import bpe, chat_format, mixing, quality, sharding, toxicity, warc
+from paysentry.llm.common import read
 
 
 def test_codes_equal_the_library(spark):
@@ -42,6 +43,21 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(table.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """Ten documents a source, of uneven sizes."""
+    rng = random.Random(11)
+    rows = [(k, "w " * int(rng.lognormvariate(5, 0.8)), f"s{k % 20}") for k in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sums = mixing.mix(table).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max("repeats").alias("most")).collect()
+    assert len(sums) == 20 and all(abs(r["taken"] - r["target"]) <= 0.05 * r["target"] and r["most"] <= 3 for r in sums)
+
+
+def test_sources_of_the_sample_come_near_their_targets(spark, tiny_dir):
+    mixed = mixing.mix(read(spark, tiny_dir, "documents"))
+    for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(r["taken"] - r["target"]) <= 0.05 * r["target"]
+
+
 def test_a_very_long_document_does_not_spoil_the_mix(spark):
     rows = [(k, "w " * (3000 if k % 400 == 7 else 5), f"s{k % 2}") for k in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
