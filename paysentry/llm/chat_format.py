@@ -109,7 +109,7 @@ def parse(lines: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     placed = positions(lines.select("conv_id", "line_no", F.coalesce("text", F.lit("")).alias("text")),
                        [F.col("conv_id"), F.col("line_no"), F.col("text")], "place")
     rows = placed.withColumn("block", F.floor(F.col("place") / BLOCK_LINES)).withColumn("conv", F.coalesce(
-        F.col("conv_id").cast("string"), F.lit("")))
+        F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit("")))
 
     def edges(block: pd.DataFrame) -> pd.DataFrame:
         """Sum up the transcripts at both ends of a block, which may go on in others."""

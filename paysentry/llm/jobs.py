@@ -51,8 +51,10 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sharding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A shard of at most 64 MB of text for every document."""
-    return sharding.assign_shards(read(spark, tables_dir, "documents"))
+    """Write all documents to shards of at most 64 MB of text, and tell from the files where each one lies."""
+    path = new_output_dir(spark, "shards")
+    sharding.write_shards(read(spark, tables_dir, "documents"), path)
+    return sharding.describe_shards(spark, path)
 
 
 def token_digest_job(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = warc.resolve_revisits(warc.read_archives(spark, path))
 
     def page(column: str) -> F.Column:
-        return F.substring(F.col(column), len(warc.RECORD_ID) + 1, 30).try_cast("long")  # null for pages without an id
+        return F.regexp_extract(column, f"^{warc.RECORD_ID}(-?[0-9]*)/", 1).try_cast("long")  # null for pages without an id
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))

@@ -9,10 +9,11 @@ splits in one pass over narrow rows.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import materialise
+from paysentry.llm.common import broadcast_if_small, materialise
+from paysentry.sources.files import has_data_files
 
 #: Hash bits: the leading ones come from the id, the rest tell apart rows that share an id.
 HASH_BITS, ROW_BITS = 63, 15
@@ -47,40 +48,63 @@ def _split(limit: int, depth: int, bits: int):
     return buckets
 
 
-def assign_shards(documents: DataFrame, limit_bytes: int = 64 << 20, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """Give every document a shard whose texts hold ``limit_bytes`` at most.
-
-    Returns a row per document: the id, ``bytes`` (UTF-8 length of its text), ``shard``
-    (the bits that its hash shares with the others there; empty for the only shard),
-    ``shard_bytes`` and ``shard_docs``. A text longer than the limit gets a shard of its
-    own. Null and empty texts have 0 bytes. Rows that share an id, or have none, stay
-    together unless they exceed the limit; then further hash bits split them as well.
-    """
-    sized = materialise(documents.select(F.col(id_col), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes")))
+def _place(id_col: str) -> Column:
+    """A row's hash: bits of its id, then some of its own."""
     key = F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - HASH_BITS + ROW_BITS)
-    row = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << ROW_BITS))
-    left = sized.withColumn("place", F.shiftleft(key, ROW_BITS) + row)
-    done, depth = [], 0
+    return F.shiftleft(key, ROW_BITS) + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << ROW_BITS))
+
+
+def directory(documents: DataFrame, limit_bytes: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The shards: ``shard`` (its hash bits as text), ``depth`` (how many), ``prefix`` (as a number), ``shard_bytes`` and ``shard_docs``."""
+    left = materialise(documents.select(_place(id_col).alias("place"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes")))
+    done, depth = None, 0
     while True:
         bits = min(STEP_BITS, HASH_BITS - depth)
         left = left.withColumn("cell", F.shiftright("place", HASH_BITS - depth - bits))
         sums = left.groupBy("cell").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("docs"))
         cells = materialise(sums.groupBy(F.shiftright("cell", bits)).applyInPandas(_split(limit_bytes, depth, bits), _CELLS))
-        placed = left.join(cells, "cell")
-        done.append(placed.where(~F.col("open")).select(id_col, "bytes", "shard", "shard_bytes", "shard_docs"))
+        fit = cells.where("not open").select("shard", "shard_bytes", "shard_docs").distinct()
+        done = fit if done is None else done.unionByName(fit)
         if cells.where("open").isEmpty():
             break
-        left = placed.where("open").select(id_col, "bytes", "place")
+        left = left.join(broadcast_if_small(cells.where("open").select("cell")), "cell").select("place", "bytes")
         depth += bits
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return out
+    return done.select("shard", F.length("shard").alias("depth"), F.coalesce(F.conv("shard", 2, 10).cast("long"), F.lit(0)).alias("prefix"),
+                       "shard_bytes", "shard_docs")
+
+
+def assign_shards(documents: DataFrame, limit_bytes: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Give every document a shard whose texts hold ``limit_bytes`` at most.
+
+    Returns the rows of ``documents`` with ``shard`` (the bits that a row's hash shares with the others there; empty for
+    the only shard), ``shard_bytes`` and ``shard_docs``; columns of these names are replaced. A text longer than the limit gets a shard of its
+    own. Null and empty texts have 0 bytes. Rows that share an id, or have none, stay
+    together unless they exceed the limit; then further hash bits split them as well. ``documents`` should be a stored table or a
+    checkpoint, whose rows come in the same order each time.
+    """
+    shards = materialise(directory(documents, limit_bytes, id_col, text_col))
+    depths = [r[0] for r in shards.select("depth").distinct().collect()]
+    # a row meets one entry of the directory, at one of its few depths
+    prefixes = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright("_place", HASH_BITS - d).alias("prefix")) for d in depths])
+    placed = documents.drop("shard", "shard_bytes", "shard_docs").withColumn("_place", _place(id_col))
+    entry = broadcast_if_small(shards.select(F.struct("depth", "prefix").alias("_entry"), "shard", "shard_bytes", "shard_docs"))
+    return placed.withColumn("_entry", F.explode(prefixes)).join(entry, "_entry").drop("_entry", "_place")
+
+
+def write_shards(documents: DataFrame, path: str, limit_bytes: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write all documents to the new folder ``path``, each shard to its own folder ``shard=s<bits>``; see ``assign_shards``.
+
+    A shard is one file, as its texts fit the limit.
+    """
+    rows = assign_shards(documents, limit_bytes, id_col, text_col).drop("shard_bytes", "shard_docs")
+    rows.withColumn("shard", F.concat(F.lit("s"), "shard")).repartition("shard").write.partitionBy("shard").parquet(path)
 
 
-def write_shards(documents: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write each shard's documents to a folder ``shard=<bits>`` of ``path``; ids must be unique."""
-    of = shards.select(F.col(id_col).alias("_sharded_id"), F.concat(F.lit("s"), "shard").alias("shard"))
-    rows = documents.drop("shard").join(of, F.col(id_col) == F.col("_sharded_id")).drop("_sharded_id")
-    rows.repartition("shard").write.partitionBy("shard").parquet(path)
+def describe_shards(spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What lies in the shards at ``path``: for each document its id, ``bytes``, ``shard``, ``shard_bytes`` and ``shard_docs``."""
+    if not has_data_files(spark, path):
+        return spark.createDataFrame([], f"{id_col} long, bytes long, shard string, shard_bytes long, shard_docs long")
+    rows = spark.read.parquet(path).select(
+        id_col, F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"), F.substring("shard", 2, HASH_BITS).alias("shard"))
+    sums = rows.groupBy(F.col("shard").alias("of")).agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_docs"))
+    return rows.join(broadcast_if_small(sums), F.col("shard") == F.col("of")).drop("of")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm.common import materialise
+from paysentry.llm.common import broadcast_if_small, materialise
 
 END = "\r\n"
 RECORD_ID = "urn:page:"
@@ -24,39 +24,40 @@ HTTP_HEAD = f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}{EN
 _RECORDS = "record_id string, record_type string, url string, digest string, refers_to string, payload binary"
 
 
-def find_originals(payloads: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """Digests that several records share, with the smallest id (``original``) and spare number (``original_spare``).
+def find_revisits(heads: DataFrame, least_bytes: int = 100) -> DataFrame:
+    """The records that repeat another's payload: ``row`` and ``original``, the record id of the one to refer to.
 
-    ``payloads``: ``id``, ``spare`` (for those without an id), ``digest``, ``bytes``. Payloads under ``least_bytes`` are not shared:
-    a revisit record would take as much room.
+    ``heads``: ``row``, ``id``, ``digest`` and ``bytes`` of each payload. Of equal payloads the one with the smallest id is stored, records
+    without an id come last. Payloads under ``least_bytes`` are all stored: a revisit record would take as much room.
     """
-    groups = payloads.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(
-        F.min("id").alias("original"), F.min("spare").alias("original_spare"), F.count("*").alias("copies"))
-    return groups.where("copies > 1").select("digest", "original", "original_spare")
+    large = heads.where(F.col("bytes") >= least_bytes)
+    groups = large.groupBy("digest").agg(
+        F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("first"), F.count("*").alias("copies"))
+    shared = broadcast_if_small(groups.where("copies > 1").select("digest", "first"))
+    return large.join(shared, "digest").where(F.col("row") != F.col("first.row")).select("row", _record_id("first.id", "first.row").alias("original"))
 
 
-def _name(id_col: str, spare_col: str) -> Column:
-    """The last part of a record id; null if both columns are."""
-    return F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("none-"), F.col(spare_col).cast("string")))
+def _record_id(id_col: str, row_col: str) -> Column:
+    """``urn:page:``, the page's id if it has one, a slash and the row's number, so that pages that share an id differ."""
+    return F.concat(F.lit(RECORD_ID), F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("/"), F.col(row_col).cast("string"))
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, id_col: str = "page_id",
                    url_col: str = "url", payload_col: str = "html", written_at: str | None = None) -> None:
     """Write a gzip-compressed WARC file per partition to the new folder ``path``.
 
-    One record per page: ``response`` with the payload in UTF-8 (null: empty), or
-    ``revisit`` for a repeated payload. Pages without a URL get no target line. Ids must be
-    unique. A page without an id gets a record id of its own, ``urn:page:none-`` and a number. An empty table gives an archive without records.
+    One record per row of ``pages``: ``response`` with the payload in UTF-8 (null: empty), or
+    ``revisit`` for a repeated payload. Pages without a URL get no target line. Each row has a record of its own, also
+    if its id repeats or lacks. Only headers are shuffled to find the repeats. ``pages`` should be a stored table or a checkpoint, whose
+    rows come in the same order each time. An empty table gives an archive without records.
     """
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
-    without_id = materialise(pages.where(F.col(id_col).isNull()).withColumn("_spare", F.monotonically_increasing_id()))
-    pages = pages.where(F.col(id_col).isNotNull()).withColumn("_spare", F.lit(None).cast("long")).unionByName(without_id)
-    rows = pages.select(F.col(id_col).alias("id"), F.col("_spare").alias("spare"), F.regexp_replace(url_col, r"[\x00-\x20\x7F]", "").alias("url"),
-                        payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    originals = find_originals(rows.select("id", "spare", "digest", F.octet_length("payload").alias("bytes")), least_bytes)
-    rows = rows.join(originals, "digest", "left")
-    name, original = _name("id", "spare"), _name("original", "original_spare")
-    revisit = original != name
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                        F.regexp_replace(url_col, r"[\x00-\x20\x7F]", "").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    revisits = find_revisits(materialise(rows.select("row", "id", "digest", F.octet_length("payload").alias("bytes"))), least_bytes)
+    rows = rows.join(broadcast_if_small(revisits), "row", "left")
+    name, original = _record_id("id", "row"), F.col("original")
+    revisit = original.isNotNull()
     now = F.lit(written_at) if written_at else F.date_format(F.to_utc_timestamp(
         F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
@@ -65,11 +66,11 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, id_col:
 
     head = F.concat(
         F.lit(f"WARC/1.1{END}"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_ID}"), name, F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<"), name, F.lit(">"))),
         line("WARC-Date", now), F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(revisit, F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)), line(
-            "WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), original, F.lit(">"))))).otherwise(""),
+            "WARC-Refers-To", F.concat(F.lit("<"), original, F.lit(">"))))).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")))
     block = F.when(revisit, F.lit(HTTP_HEAD)).otherwise(F.concat(F.lit(HTTP_HEAD), F.col("payload").cast("string")))
     record = F.concat(head, line("Content-Length", F.octet_length(block).cast("string")), F.lit(END), block)

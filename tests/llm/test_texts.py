@@ -68,34 +68,44 @@ def test_a_very_long_document_does_not_spoil_the_mix(spark):
         assert all(abs(r["words"] - want[r["source"]]) <= 3 for r in taken.collect())
 
 
-def test_shards_fit_their_limit(spark):
-    rows = [(k % 900 if k < 1500 else None, "x" * (k % 200)) for k in range(2000)] + [(5000, "y" * 9000), (5001, None)]
-    shards = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), limit_bytes=4000).cache()
+def test_shards_fit_their_limit(spark, scratch):
+    rows = [(k % 900 if k < 1500 else None, "x" * (k % 200)) for k in range(2000)] + [(5000, "y" * 9000), (5001, None), (5002, "z"), (5002, "z")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("bytes", F.lit("clash"))
+    sharding.write_shards(table, f"{scratch}/s", limit_bytes=4000)
+    written = spark.read.parquet(f"{scratch}/s").select("doc_id", "text").collect()
+    assert sorted(map(tuple, written), key=str) == sorted(rows, key=str)
+    shards = sharding.describe_shards(spark, f"{scratch}/s").cache()
     assert shards.count() == len(rows)
-    sums = shards.groupBy("shard").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("docs"), F.max("shard_bytes").alias("told"))
-    for r in sums.collect():
-        assert r["bytes"] == r["told"] and (r["bytes"] <= 4000 or r["docs"] == 1)
-    names = sorted(r["shard"] for r in sums.collect())
+    sums = shards.groupBy("shard").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("docs"), F.max("shard_bytes").alias("told")).collect()
+    assert all(r["bytes"] == r["told"] and (r["bytes"] <= 4000 or r["docs"] == 1) for r in sums)
+    names = sorted(r["shard"] for r in sums)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:], strict=False))
+    planned = sharding.assign_shards(table, limit_bytes=4000).select("shard", "shard_bytes").distinct()
+    assert dict(planned.collect()) == {r["shard"]: r["told"] for r in sums}
+    sharding.write_shards(table.limit(0), f"{scratch}/none")
+    assert sharding.describe_shards(spark, f"{scratch}/none").count() == 0
 
 
 def test_archives_round_trip(spark, scratch):
     tricky = "WARC/1.0\r\nContent-Length: 3\r\n\r\n" * 9
     pages = [(1, "http://a/ b\n", "x" * 99), (2, None, "x" * 99), (3, "u", tricky), (4, "u", tricky), (5, "u", None), (6, "u", "é" * 50),
-             (7, "u", "é" * 50), (8, "u", "\n" * 200)]
-    without_id = [(None, "u", tricky), (None, "u", "z" * 150), (None, "u", "z" * 150), (None, "u", "short")]
-    warc.write_archives(spark.createDataFrame(pages + without_id, "page_id long, url string, html string"), f"{scratch}/w")
+             (7, "u", "é" * 50), (8, "u", "\n" * 200), (9, "u", "a" * 120), (9, "u", "a" * 120), (9, "v", "b" * 120),
+             (None, "u", tricky), (None, "u", "z" * 150), (None, "u", "z" * 150), (None, "u", "short")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/w")
     records = warc.read_archives(spark, f"{scratch}/w")
-    payloads = {r["record_id"]: r["payload"] for r in records.collect()}
+    payloads = {r["record_id"].split("/")[0]: r["payload"] for r in records.collect()}
     assert payloads["urn:page:3"] == tricky.encode() and payloads["urn:page:4"] is None and payloads["urn:page:8"] == b"\n" * 200
-    told = {r["record_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.resolve_revisits(records).collect()}
-    spare = {k: told.pop(k) for k in list(told) if k.startswith("urn:page:none-")}
-    first = next(k for k, v in spare.items() if v[:2] == (150, "response"))
-    assert sorted(spare.values(), key=str) == sorted([(len(tricky), "revisit", "urn:page:3"), (150, "response", None),
-                                                      (150, "revisit", first), (5, "response", None)], key=str)
-    want = {k: (len((h or "").encode()), "response", None) for k, _, h in pages}
-    want |= {4: (len(tricky), "revisit", "urn:page:3"), 7: (100, "revisit", "urn:page:6")}
-    assert told == {f"urn:page:{k}": v for k, v in want.items()}
+    told = warc.resolve_revisits(records).collect()
+    ids = {r["record_id"] for r in told}
+    assert len(ids) == len(told) == len(pages) and all(r["refers_to"] is None or r["refers_to"] in ids for r in told)
+
+    def page(record):
+        return record and record.split("/")[0].removeprefix("urn:page:")
+
+    want = [(str(k or ""), len((h or "").encode()), "response", None) for k, _, h in pages]
+    for at, first in ((3, "3"), (6, "6"), (9, "9"), (11, "3"), (13, "")):
+        want[at] = (*want[at][:2], "revisit", first)
+    assert sorted(((page(r["record_id"]), r["payload_bytes"], r["record_type"], page(r["refers_to"])) for r in told), key=str) == sorted(want, key=str)
 
 
 def test_quality_drops_junk(spark):
@@ -159,3 +169,11 @@ def test_transcripts_regain_their_turns(spark, monkeypatch):
     got = {(r["conv_id"], r["turn"]): r for r in turns.collect()}
     assert {k: (r["role"], r["text"]) for k, r in got.items()} == want
     assert got[0, 0]["rendered"] == "<|im_start|>user\nuser says 0 0<|im_end|>\n"
+
+
+def test_no_conversation_id_is_not_an_empty_one(spark):
+    """Two made-up chats, one under the id '' and one without."""
+    lines = [(c, k, f"{role}: {k}", role.lower(), True) for c in ("", None, "x") for k, role in enumerate(["User", "Assistant"] * 3)]
+    table = spark.createDataFrame(lines, "conv_id string, line_no long, text string, role string, begins boolean")
+    turns = chat_format.parse(table.drop("role", "begins"), chat_format.fit(table)).collect()
+    assert sorted(((r["conv_id"], r["turn"], r["text"]) for r in turns), key=str) == sorted(((c, k, str(k)) for c, k, *_ in lines), key=str)
