@@ -132,8 +132,9 @@ def fit(examples: pd.DataFrame, penalty: float = 1.0, sparsity: float = 5e-3, st
         ahead, ahead_bias = new + (last - 1) / t * (new - weights), new_bias + (last - 1) / t * (new_bias - bias)
         weights, bias = new, new_bias
     weights = weights * scale
-    # clean texts lie close together: halve their distance to the boundary, as toxic ones may show little evidence
-    clean = found.dot(weights)[labels == 0].max() + bias
+    # clean texts lie close together: halve their distance to the boundary, as toxic ones may show little evidence;
+    # the very highest are left out of this, as they may be labelled wrongly
+    clean = np.quantile(found.dot(weights)[labels == 0], 0.999, method="lower") + bias
     return weights, float(bias - min(0.0, clean) / 2)
 
 
