@@ -27,7 +27,7 @@ NO_PAIR = 1 << 62
 #: White space as the vocabulary's own rules see it (U+001C to U+001F are not).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words whose ids each worker process remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Longest pieces that are merged many at a time.
 MOST_TOGETHER = 64
 #: Texts whose new words are merged together.
