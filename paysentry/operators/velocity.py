@@ -15,8 +15,8 @@ Three counters:
   probe; a window over the union of probes and history, no pairwise join.
 * ``arrival_velocity`` - arrival order is the message sequence, which can
   disagree with event time for late messages.  The count is two-dimensional
-  (earlier seq, event time in window), so each shard is counted in one
-  pandas batch with a Fenwick tree, O(n log n).
+  (earlier seq, event time in window); numpy counts it by merging ever larger
+  runs of arrivals, without a step per row.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ from pyspark.sql import types as T
 
 from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_SECONDS
 from paysentry.functions.timeutil import MICROS_PER_SECOND, micros
-from paysentry.session import ensure_package_on_executors
+from paysentry.session import ensure_checkpoint_dir, ensure_package_on_executors
+
+#: Payments that one pandas call should count at most, on average.
+GROUP_ROWS = 200_000
 
 
 def _shard_columns(df: DataFrame, time_col: str, window_us: int, shard_us: int, copy_to_next: bool) -> DataFrame:
@@ -89,25 +92,22 @@ def time_span_micros(df: DataFrame, time_col: str) -> tuple[int | None, int | No
     return int(row["lo"]), int(row["hi"])
 
 
-def restrict_to_span(history: DataFrame, history_time: str, probes: DataFrame, probe_time: str,
-                     window_us: int, date_col: str = "created_date") -> DataFrame:
-    """Keep history rows that can fall in some probe's trailing window.
+def within_span(history: DataFrame, history_time: str, lo: int | None, hi: int | None, window_us: int,
+                date_col: str = "created_date") -> DataFrame:
+    """Keep history rows that can fall in the trailing window of an instant from ``lo`` to ``hi`` (microseconds).
 
     The bounds become literal timestamps, so Parquet skips row groups outside
-    the probes' time span; when the history carries its UTC date partition
+    the span; when the history carries its UTC date partition
     column, whole date folders outside the span are skipped as well.
     """
-    lo, hi = time_span_micros(probes, probe_time)
-    if lo is None:
+    if lo is None or hi is None:
         return history.limit(0)
     cond = ((F.col(history_time) >= F.timestamp_micros(F.lit(lo - window_us)))
             & (F.col(history_time) <= F.timestamp_micros(F.lit(hi))))
     if date_col in history.columns:
         day = 86_400_000_000
-        first_day = (lo - window_us) // day
-        last_day = hi // day
-        cond = cond & F.col(date_col).between(F.date_from_unix_date(F.lit(first_day)),
-                                              F.date_from_unix_date(F.lit(last_day)))
+        cond = cond & F.col(date_col).between(F.date_from_unix_date(F.lit((lo - window_us) // day)),
+                                              F.date_from_unix_date(F.lit(hi // day)))
     return history.filter(cond)
 
 
@@ -125,7 +125,7 @@ def count_recent_history(probes: DataFrame, history: DataFrame, key: str = "cust
     window_us = window_seconds * MICROS_PER_SECOND
     shard_us = shard_seconds * MICROS_PER_SECOND
     cols = probes.columns
-    hist = restrict_to_span(history, history_time, probes, probe_time, window_us)
+    hist = within_span(history, history_time, *time_span_micros(probes, probe_time), window_us)
     hist = hist.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
     p = _shard_columns(probes.withColumn("_h", F.lit(0)), probe_time, window_us, shard_us, copy_to_next=False)
     h = _shard_columns(hist.withColumn("_h", F.lit(1)), "_ht", window_us, shard_us, copy_to_next=True)
@@ -148,6 +148,27 @@ def _range_count_sorted(sorted_t: np.ndarray, t: np.ndarray, window_us: int) ->
             - np.searchsorted(sorted_t, t - window_us, side="left")).astype(np.int64)
 
 
+def count_earlier_up_to(ranks: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each row i and each row of ``limits``: how many j < i have ``ranks[j] <= limits[i]``.
+
+    Rows are taken in runs of 1, 2, 4, ...: every second run counts, for each of its
+    rows, how many of the run before it are small enough.  All runs of one length are
+    sorted and searched at once, so there are log n array steps and none per row.
+    ``ranks`` are from 0 to n - 1, ``limits`` from -1 on.
+    """
+    n = len(ranks)
+    counts = np.zeros(limits.shape, dtype=np.int64)
+    at, width = np.arange(n, dtype=np.int64), 1
+    while width < n:
+        run = at // width
+        placed = np.sort(run * (n + 1) + ranks, kind="stable")
+        second = np.flatnonzero(run & 1)
+        first = run[second] - 1  # a whole run, which begins at first * width
+        counts[:, second] += np.searchsorted(placed, first * (n + 1) + limits[:, second], side="right") - first * width
+        width *= 2
+    return counts
+
+
 def count_earlier_in_window(t: np.ndarray, seq: np.ndarray, probe: np.ndarray, window_us: int,
                             history_t: np.ndarray | None = None) -> np.ndarray:
     """For each probe i: rows j with seq[j] < seq[i] and t[j] in [t[i] - w, t[i]].
@@ -155,8 +176,7 @@ def count_earlier_in_window(t: np.ndarray, seq: np.ndarray, probe: np.ndarray, w
     ``history_t`` holds times of rows that precede every row (stored history);
     each of them inside the window counts too.  Rows are visited in ``seq``
     order; when event time never goes backwards the earlier rows are a prefix
-    and a binary search gives the count, otherwise a Fenwick tree over the
-    ranks of ``t`` holds the rows seen so far (O(n log n)).
+    and a binary search gives the count, otherwise ``count_earlier_up_to`` does.
     """
     n = len(t)
     out = np.zeros(n, dtype=np.int64)
@@ -171,31 +191,11 @@ def count_earlier_in_window(t: np.ndarray, seq: np.ndarray, probe: np.ndarray, w
         first_in = np.searchsorted(t_vis, t_vis - window_us, side="left")
         out[order] += pos - first_in
         return np.where(probe, out, 0)
-    uniq = np.unique(t)
-    size = len(uniq)
-    rank = (np.searchsorted(uniq, t) + 1).tolist()
-    lo = np.searchsorted(uniq, t - window_us, side="left").tolist()
-    hi = np.searchsorted(uniq, t, side="right").tolist()
-    probe_list = probe.tolist()
-    tree = [0] * (size + 1)
-    counts = [0] * n
-    for idx in order.tolist():
-        if probe_list[idx]:
-            total = 0
-            i = hi[idx]
-            while i > 0:
-                total += tree[i]
-                i -= i & -i
-            i = lo[idx]
-            while i > 0:
-                total -= tree[i]
-                i -= i & -i
-            counts[idx] = total
-        i = rank[idx]
-        while i <= size:
-            tree[i] += 1
-            i += i & -i
-    out += np.asarray(counts, dtype=np.int64)
+    ranked = np.sort(t)
+    upto = np.searchsorted(ranked, t_vis, side="right")
+    before = np.searchsorted(ranked, t_vis - window_us, side="left")
+    earlier = count_earlier_up_to(np.searchsorted(ranked, t_vis, side="left"), np.stack([upto, before]) - 1)
+    out[order] += earlier[0] - earlier[1]
     return np.where(probe, out, 0)
 
 
@@ -266,19 +266,25 @@ def arrival_velocity(payments: DataFrame, history: DataFrame | None = None, key:
     arrived before it, as a stream would decide it on arrival.
 
     Work is grouped by a hash of (key, event-time shard) into ``key_buckets``
-    groups (default: the shuffle partition count); one pandas call counts all
+    groups; one pandas call counts all
     (key, shard) pairs of a group at once, and a busy key is still split by
-    shard, so no group holds more than one shard of any key.
+    shard, so no group holds more than one shard of any key.  By default there are
+    as many groups as shuffle partitions, and more when a group would exceed
+    ``GROUP_ROWS`` rows on average.  The payments are stored in the checkpoint folder first, as they are
+    read to find their number and time span, then to count.
     """
     window_us = window_seconds * MICROS_PER_SECOND
     shard_us = shard_seconds * MICROS_PER_SECOND
     spark = payments.sparkSession
-    buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = payments.columns
-    pay = payments.filter(F.col(key).isNotNull())
+    ensure_checkpoint_dir(spark)
+    pay = payments.filter(F.col(key).isNotNull()).checkpoint()
+    instant = micros(F.col(time_col))
+    rows, lo, hi = pay.agg(F.count(F.lit(1)), F.min(instant), F.max(instant)).first()
+    buckets = key_buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // GROUP_ROWS))
     h = None
     if history is not None:
-        h = restrict_to_span(history, history_time, payments, time_col, window_us)
+        h = within_span(history, history_time, lo, hi, window_us)
         h = h.select(F.col(key), F.col(history_time).alias("_ht")).filter(F.col(key).isNotNull())
     p = _shard_columns(pay, time_col, window_us, shard_us, copy_to_next=True)
     p = p.withColumn("_s", F.col(seq_col).cast("long")).withColumn("_hist", F.lit(False))

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysentry.operators.velocity import (arrival_velocity, count_earlier_in_window, count_recent_history,
-                                          velocity_count)
+from paysentry.operators import velocity
+from paysentry.operators.ids import assign_row_ids
+from paysentry.operators.velocity import (
+    arrival_velocity,
+    count_earlier_in_window,
+    count_earlier_up_to,
+    count_recent_history,
+    velocity_count,
+)
 
 T0 = dt.datetime(2026, 3, 2, 0, 59, 0, tzinfo=dt.timezone.utc)
 SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType()), T.StructField("customer_id", T.StringType()),
@@ -71,6 +79,36 @@ def test_count_earlier_in_window_matches_brute_force():
         assert got[i] == exp
 
 
+def test_counting_out_of_order_arrivals_takes_no_step_per_row():
+    """Many equal times and arrivals in any order, against a plain count; then a size that a loop over rows would make slow."""
+    rng = np.random.default_rng(8)
+    for n in (1, 2, 3, 7, 64, 201):
+        ranks, limits = rng.integers(0, n, n), rng.integers(-1, n, (2, n))
+        want = [[int((ranks[:i] <= q[i]).sum()) for i in range(n)] for q in limits]
+        assert count_earlier_up_to(ranks, limits).tolist() == want
+    t = np.arange(1_000_000) + rng.integers(0, 1000, 1_000_000)
+    began = time.monotonic()
+    counts = count_earlier_in_window(t, np.arange(1_000_000), np.ones(1_000_000, dtype=bool), 50)
+    assert 0 < counts.max() <= 1000 and time.monotonic() - began < 20
+
+
+def test_groups_grow_in_number_not_in_size(spark, monkeypatch):
+    rows = [(tid, c, t - dt.timedelta(seconds=90) if s % 17 == 0 else t, s) for tid, c, t, s in _rows(300, seed=11)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = {r["transaction_id"]: r["recent_count"] for r in arrival_velocity(df).collect()}
+    monkeypatch.setattr(velocity, "GROUP_ROWS", 5)
+    counted = arrival_velocity(df, shard_seconds=60)
+    assert {r["transaction_id"]: r["recent_count"] for r in counted.collect()} == want
+    assert arrival_velocity(df.limit(0), history=df.withColumnRenamed("event_time", "created_at")).count() == 0
+
+
+def test_row_ids_have_no_gaps(spark):
+    df = spark.range(1000).select((F.col("id") * 7 % 1000).alias("seq"), F.lit("x").alias("id"))
+    ids = {r["seq"]: r["id"] for r in assign_row_ids(df.repartition(5), ["seq"], 41).collect()}
+    assert ids == {k: 42 + k for k in range(1000)}
+    assert assign_row_ids(df.limit(0), ["seq"], 0).count() == 0
+
+
 def test_arrival_velocity_counts_late_payments_against_earlier_arrivals(spark):
     rows = _rows(300, seed=11)
     # seq order disagrees with event time for a few late payments
