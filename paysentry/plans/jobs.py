@@ -30,7 +30,13 @@ from paysentry.session import new_output_dir
 from paysentry.sources import tables
 from paysentry.sources.csv_export import export_csv, read_csv_export
 from paysentry.sources.dead_letters import read_dead_letters, write_dead_letters
-from paysentry.sources.decision_table import DecisionTable, read_scored, write_scored
+from paysentry.sources.decision_table import (
+    DecisionTable,
+    arrange_table,
+    lookup_customer_window,
+    read_scored,
+    write_scored,
+)
 from paysentry.sources.files import path_exists
 from paysentry.sources.publish import payment_messages_from_records, write_messages
 
@@ -245,6 +251,19 @@ def write_scored_job(spark, tables_dir, out_dir=None) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path)
 
 
+def lookup_customer_window_job(spark, tables_dir, customer_id, start, end, table_path=None) -> DataFrame:
+    """One customer's decisions between two times, from a decision table arranged for such lookups.
+
+    Without ``table_path`` the stored decisions are arranged in a new table first.
+    """
+    if table_path is None:
+        table_path = _out(spark, None, "arranged")
+        if write_scored(tables.decisions(spark, tables_dir), table_path) == 0:
+            return spark.createDataFrame([], DECISION_SCHEMA)
+        arrange_table(spark, table_path, least_files=1)
+    return lookup_customer_window(spark, table_path, customer_id, start, end)
+
+
 def _decisions(spark, tables_dir):
     return tables.decisions(spark, tables_dir)
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysentry.functions.timeutil import utc_date
+from paysentry.functions.timeutil import as_timestamp, utc_date
 from paysentry.schemas import DECISION_COLUMNS, DECISION_SCHEMA
+from paysentry.sources import arrangement
 from paysentry.sources.files import has_data_files, path_exists
 
 STORED_SCHEMA = T.StructType(DECISION_SCHEMA.fields + [T.StructField("created_date", T.DateType())])
@@ -57,10 +58,28 @@ def read_scored(spark: SparkSession, path: str, with_partition: bool = False) ->
     if not has_data_files(spark, path):
         empty = spark.createDataFrame([], DECISION_SCHEMA)
         return with_created_date(empty) if with_partition else empty
-    table = spark.read.schema(STORED_SCHEMA).parquet(path)
+    table = (arrangement.read_current(spark, path, STORED_SCHEMA) if arrangement.is_arranged(spark, path)
+             else spark.read.schema(STORED_SCHEMA).parquet(path))
     return table if with_partition else table.select(*DECISION_COLUMNS)
 
 
+def arrange_table(spark: SparkSession, path: str, least_files: int = 8, rows_per_file: int = 2_000_000) -> int:
+    """Merge the small files of busy days and sort their rows for lookups; see ``paysentry.sources.arrangement``."""
+    return arrangement.arrange(spark, path, STORED_SCHEMA, least_files, rows_per_file)
+
+
+def lookup_customer_window(spark: SparkSession, path: str, customer_id: str, start: str, end: str) -> DataFrame:
+    """One customer's decisions with ``created_at`` from ``start`` to ``end``, both included.
+
+    Only date folders of the span are opened; in arranged files the row groups of other customers are skipped by
+    their value ranges and Bloom filters.  Rows appended since the last merge are found as well.
+    """
+    first, last = as_timestamp(start), as_timestamp(end)
+    return read_scored(spark, path, with_partition=True).where(
+        F.col("created_date").between(utc_date(first), utc_date(last)) & (F.col("customer_id") == customer_id)
+        & F.col("created_at").between(first, last)).select(*DECISION_COLUMNS)
+
+
 def has_partition_dirs(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -108,6 +127,12 @@ SELECT id, transaction_id, customer_id, amount, score, prediction, status, reaso
 FROM decisions
 """
 
+LOOKUP_CUSTOMER_WINDOW_SQL = """
+SELECT id, transaction_id, customer_id, amount, score, prediction, status, reason, created_at, processed_at
+FROM decisions
+WHERE customer_id = '{customer_id}' AND created_at BETWEEN TIMESTAMPTZ '{start}' AND TIMESTAMPTZ '{end}'
+"""
+
 WRITE_SCORED_SQL = """
 SELECT id, transaction_id, customer_id, amount, score, prediction, status, reason, created_at, processed_at,
        (DATE '1970-01-01' + CAST(epoch_us(created_at) // 86400000000 AS INTEGER)) AS created_date

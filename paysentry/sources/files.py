@@ -68,3 +68,35 @@ def rename_single_file(spark: SparkSession, folder: str, suffix: str, target: st
         return None
     rename(spark, parts[0], target)
     return target
+
+
+def create_file(spark: SparkSession, path: str, content: str) -> None:
+    """Write a small text file; fails if it exists, so that only one of several writers succeeds."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(content.encode()))
+    out.close()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_data_files(spark: SparkSession, path: str) -> list[str]:
+    """Parquet files at any depth of a folder, relative to it, without hidden files and folders."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    root = fs.getFileStatus(hpath).getPath().toString().rstrip("/") + "/"
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().toString().removeprefix(root)
+        if name.endswith(".parquet") and not any(part.startswith(("_", ".")) for part in name.split("/")):
+            found.append(name)
+    return sorted(found)
