@@ -155,6 +155,30 @@ def test_kept_payment_job_equals_batch_for_any_trigger_size(spark, tiny_dir, scr
     assert spark.read.parquet(f"{scratch}/all/kept").count() == len(results[0])
 
 
+def test_velocity_state_expires_and_survives_restarts(spark, scratch):
+    """Nine payments of one customer, one second apart, land in three files; the query stops after each."""
+    import datetime as dt
+    import time
+
+    start = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    schema = "seq long, event_time timestamp, transaction_id string, customer_id string"
+
+    def run(name, keep_seconds):
+        for part in range(3):
+            rows = [(k, start + dt.timedelta(seconds=k), f"t{k}", "A") for k in range(3 * part, 3 * part + 3)]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}/in")
+            stream = spark.readStream.schema(schema).parquet(f"{scratch}/{name}/in")
+            counted = velocity_on_arrival(stream, key_buckets=1, keep_seconds=keep_seconds)
+            query = stream_jobs.run_append(counted, f"{scratch}/{name}/out", f"{scratch}/{name}/ck", available_now=keep_seconds is None)
+            if keep_seconds:
+                time.sleep(12)  # some batches without new payments, in which timers run
+                query.stop()
+        return {r["seq"]: r["recent_count"] for r in spark.read.parquet(f"{scratch}/{name}/out").collect()}
+
+    assert run("all", None) == {k: k for k in range(9)}
+    assert run("short", 1) == {k: k % 3 for k in range(9)}
+
+
 def test_state_store_velocity_equals_kept_table_job(spark, tiny_dir, scratch):
     a = {r["transaction_id"]: r["recent_count"]
          for r in stream_jobs.state_store_velocity_job(spark, tiny_dir, f"{scratch}/a").collect()}
