@@ -1,8 +1,10 @@
-"""Command line: run one job over a folder of tables.
+"""Command line: run one job over a folder of tables, or the scoring service until it is stopped.
 
     python -m paysentry list
     python -m paysentry run JOB TABLES_DIR [--param NAME=VALUE ...] [--out PATH] [--master URL]
                         [--checkpoint-dir DIR]
+    python -m paysentry serve TABLES_DIR STATE_DIR [--kafka-servers HOST:PORT] [--topic NAME]
+                        [--dead-letter-topic NAME] [--master URL]
 
 The result is written as Parquet to ``--out`` when given, otherwise its first
 rows are printed.  Parameter values are read as numbers when they look like
@@ -19,9 +21,10 @@ def _job_table() -> dict:
     from paysentry.plans import jobs
     from paysentry.streaming import jobs as stream_jobs
     from paysentry.streaming import monitoring as stream_panels
+    from paysentry.streaming import service
 
     found = {}
-    for module in (jobs, stream_jobs, stream_panels):
+    for module in (jobs, stream_jobs, stream_panels, service):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_") and callable(getattr(module, attr)):
                 found[attr[: -len("_job")]] = getattr(module, attr)
@@ -48,7 +51,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--master", help="Spark master URL (default: from the environment)")
     run.add_argument("--checkpoint-dir", help="shared folder for checkpoints when the session has none")
+    server = sub.add_parser("serve", help="score incoming payments until interrupted; the next run goes on from there")
+    server.add_argument("tables_dir", help="holds labelled_payments and, without Kafka, payment_messages")
+    server.add_argument("state_dir", help="shared folder for the model, decisions, dead letters and the stream's place")
+    server.add_argument("--kafka-servers", help="read payments from Kafka instead of a folder")
+    server.add_argument("--topic", default="payments")
+    server.add_argument("--dead-letter-topic", default="payments_dlq")
+    server.add_argument("--master", help="Spark master URL (default: from the environment)")
     args = parser.parse_args(argv)
+    if args.command == "serve":
+        from paysentry.session import build_session
+        from paysentry.streaming.service import serve
+
+        spark = build_session(args.master)
+        if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+            spark.sparkContext.setCheckpointDir(f"{args.state_dir}/work")
+        serve(spark, args.tables_dir, args.state_dir, args.kafka_servers, args.topic, args.dead_letter_topic)
+        return 0
 
     table = _job_table()
     if args.command == "list":

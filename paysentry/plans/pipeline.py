@@ -18,10 +18,11 @@ from paysentry.functions.timeutil import utc_date
 from paysentry.operators.dedup import RECORD_ARRIVAL_ORDER, drop_stored, first_per_key
 from paysentry.operators.ids import assign_row_ids, max_stored_id
 from paysentry.operators.ingest import INVALID, SKIPPED, VALID, inspect_messages
+from paysentry.operators.model import predict_fraud_score
 from paysentry.operators.model_scores import latest_model_scores
 from paysentry.operators.scoring import decide, decision_rows
 from paysentry.operators.velocity import arrival_velocity, count_recent_history, velocity_count
-from paysentry.schemas import MESSAGE_SCHEMA, PAYMENT_FIELDS
+from paysentry.schemas import FEATURES, MESSAGE_SCHEMA, PAYMENT_FIELDS
 from paysentry.session import ensure_checkpoint_dir
 from paysentry.sources.dead_letters import DEAD_LETTER_COLUMNS, read_dead_letters, write_dead_letters
 from paysentry.sources.files import has_data_files
@@ -58,6 +59,13 @@ def classify_for_scoring(messages: DataFrame, model_scores: DataFrame,
                   .withColumn("outcome", F.when(no_score, F.lit(INVALID)).otherwise(F.col("outcome"))))
 
 
+def classify_with_model(messages: DataFrame, model, rules: DecisionRules = DEFAULT_RULES) -> DataFrame:
+    """Inspect messages and score the valid payments with a trained model; none lacks a score."""
+    inspected = inspect_messages(messages, rules).fillna(0.0, subset=FEATURES)  # the model takes no nulls, which only others have
+    scored = predict_fraud_score(model, inspected).drop("prediction")
+    return scored.withColumn("ml_score", F.when(F.col("outcome") == VALID, F.col("ml_score")))
+
+
 def new_payments_in_arrival_order(classified: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid, scored payments: the first per transaction_id by seq, minus stored ids."""
     valid = classified.filter(F.col("outcome") == VALID)
@@ -94,22 +102,34 @@ def score_message_backlog(messages: DataFrame, model_scores: DataFrame, table, d
     ``table`` is a ``DecisionTable``.  Running it again on the updated table
     adds no decisions and no dead letters.
     """
-    ensure_checkpoint_dir(messages.sparkSession)
+    return decide_classified(classify_for_scoring(messages, model_scores, rules, model_version), table, dead_letter_path,
+                             rules, shard_seconds)
+
+
+def decide_classified(classified: DataFrame, table, dead_letter_path: str, rules: DecisionRules = DEFAULT_RULES,
+                      shard_seconds: int = DEFAULT_SHARD_SECONDS, publish_failures=None) -> BacklogResult:
+    """Decide the new payments among classified messages and store them; dead-letter the failures.
+
+    ``publish_failures`` also gets the new dead letters, before they are stored: after a stop in between it gets them again.
+    """
+    spark = classified.sparkSession
+    ensure_checkpoint_dir(spark)
     stored = table.read()
     # Rows landed twice share their seq and are identical: the valid copies
     # collapse in the per-id de-duplication, the failures are de-duplicated by
     # seq, so no step shuffles all messages just to drop copies.
-    classified = classify_for_scoring(messages, model_scores, rules, model_version)
     classified = classified.checkpoint(eager=True)
     new_payments = new_payments_in_arrival_order(classified, stored)
     decided = decide_new_payments(new_payments, stored, rules, shard_seconds).checkpoint(eager=True)
     failures = (classified.filter(F.col("outcome") == INVALID).select(*DEAD_LETTER_COLUMNS)
                 .dropDuplicates(["seq"]))
-    already = read_dead_letters(messages.sparkSession, dead_letter_path).select("seq")
+    already = read_dead_letters(spark, dead_letter_path).select("seq")
     fresh_failures = failures.join(already, "seq", "left_anti")
+    if publish_failures:
+        publish_failures(fresh_failures)
     write_dead_letters(fresh_failures, dead_letter_path)
     n = table.append(decided)
-    return BacklogResult(decided, read_dead_letters(messages.sparkSession, dead_letter_path), n)
+    return BacklogResult(decided, read_dead_letters(spark, dead_letter_path), n)
 
 
 def redrive_dead_letters(dead_letters: DataFrame, model_scores: DataFrame, table, still_failing_path: str,

@@ -23,6 +23,12 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(path)
 
 
+def publish_dead_letters(failures: DataFrame, servers: str, topic: str = "payments_dlq") -> None:
+    """Write failed messages to a Kafka topic (needs the Kafka connector on the classpath)."""
+    to_kafka_records(failures).write.format("kafka").option("kafka.bootstrap.servers", servers).option("includeHeaders", "true").option(
+        "topic", topic).save()
+
+
 def to_kafka_records(failures: DataFrame) -> DataFrame:
     """Shape dead letters for a Kafka sink: the raw value plus the error as a header."""
     from pyspark.sql import functions as F

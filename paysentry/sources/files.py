@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Names of the files directly inside a folder, ending in ``suffix``."""
     fs, hpath = _fs_and_path(spark, path)
