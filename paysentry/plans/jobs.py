@@ -480,6 +480,21 @@ def _scored_test(spark, tables_dir, model, seed=ML.DEFAULT_SEED):
     return ML.predict_fraud_score(model, test).select("example_id", "label", "ml_score")
 
 
+def threshold_outcomes_job(spark, tables_dir):
+    """Fraud caught and genuine payments stopped at each score threshold, measured on the held-out examples."""
+    scored = _scored_test(spark, tables_dir, trained_model(spark, tables_dir))
+    return tuning.threshold_outcomes(scored.join(tables.labelled_payments(spark, tables_dir).select("example_id", "amount"), "example_id"))
+
+
+def model_switch_preview_job(spark, tables_dir, model_version, other_version, changes_path=None):
+    """Payments by their status under two model versions; ``changes_path`` gets each one whose status would change."""
+    kept = bursts.kept_payments(tables.payment_messages(spark, tables_dir))
+    changes = tuning.model_switch_changes(kept, tables.model_scores(spark, tables_dir), model_version, other_version)
+    if changes_path:
+        changes.filter(~F.col("status").eqNullSafe(F.col("other_status"))).write.parquet(changes_path)
+    return tuning.model_switch_preview(changes)
+
+
 def label_by_rule_job(spark, tables_dir):
     return ML.label_by_rule(tables.labelled_payments(spark, tables_dir)).select("example_id", "rule_label")
 

@@ -2,16 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_SECONDS, REASON_VELOCITY, STATUS_DECLINED
-from paysentry.functions.rules import is_usable_score
+from paysentry.config import DEFAULT_RULES, DEFAULT_SHARD_SECONDS, REASON_VELOCITY, STATUS_DECLINED, DecisionRules
+from paysentry.functions.rules import boosted_score, classify_status, is_usable_score
 from paysentry.functions.timeutil import utc_date, utc_hour
+from paysentry.operators.model_scores import latest_model_scores
 from paysentry.operators.velocity import velocity_count
 from paysentry.session import ensure_checkpoint_dir
 
 
+def threshold_outcomes(scored: DataFrame) -> DataFrame:
+    """What each score threshold from 0 to 100 percent would have caught and stopped, by confirmed outcomes.
+
+    ``scored`` holds ``ml_score``, ``label`` and ``amount``.  Examples are summed by the highest threshold that
+    they reach, so only 101 rows are compared with each other.
+    """
+    near = F.floor(F.col("ml_score") * 100).cast("int")
+    reached = F.greatest(*[F.when(F.col("ml_score") >= (near + k) / F.lit(100.0), near + k) for k in (-1, 0, 1)])
+
+    def of(label: int, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("label") == label, value)), F.lit(0))
+
+    sums = scored.groupBy(F.least(reached, F.lit(100)).alias("reached")).agg(
+        of(1, F.lit(1)).alias("f"), of(0, F.lit(1)).alias("g"), of(1, F.col("amount")).alias("fa"), of(0, F.col("amount")).alias("ga"))
+    every = scored.sparkSession.range(101).select(F.col("id").cast("int").alias("threshold_pct"))
+    return every.join(F.broadcast(sums), F.col("reached") >= F.col("threshold_pct"), "left").groupBy("threshold_pct").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(name) for c, kind, name in (
+            ("f", "long", "fraud_caught"), ("g", "long", "genuine_stopped"), ("fa", "double", "fraud_amount"), ("ga", "double", "genuine_amount"))])
+
+
+def model_switch_changes(kept: DataFrame, model_scores: DataFrame, model_version: str, other_version: str,
+                         rules: DecisionRules = DEFAULT_RULES) -> DataFrame:
+    """Each kept payment with its ``status`` under one model version and ``other_status`` under the other.
+
+    ``kept`` is the result of ``bursts.kept_payments``.  A status is null when that version has no usable score, as the payment
+    would be dead-lettered.
+    """
+    out = kept
+    for name, version in (("status", model_version), ("other_status", other_version)):
+        scores = latest_model_scores(model_scores, version).select(F.col("transaction_id").alias("_id"), F.col("ml_score").alias("_ml"))
+        score = boosted_score(F.col("_ml"), F.col("recent_count"), rules)
+        out = out.join(scores, F.col("transaction_id") == F.col("_id"), "left").withColumn(
+            name, F.when(F.col("_ml").isNotNull(), classify_status(score, rules))).drop("_id", "_ml")
+    return out
+
+
+def model_switch_preview(changes: DataFrame) -> DataFrame:
+    """Payments and their amounts for each pair of statuses in ``model_switch_changes``."""
+    return changes.groupBy("status", "other_status").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount_sum"))
+
+
 def customer_velocity_profile(decisions: DataFrame, rules=DEFAULT_RULES,
                               shard_seconds: int = DEFAULT_SHARD_SECONDS) -> DataFrame:
     """Per customer and UTC hour: payments, peak trailing-window count, rule hits.

@@ -99,14 +99,17 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 _EMPTY_MARK = "\u0000"
 
 
-def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an exported CSV back with a known schema (nulls and empty text kept apart)."""
+def read_csv_export(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") -> DataFrame:
+    """Read an exported CSV back with a known schema (nulls and empty text kept apart).
+
+    Malformed records stop the read unless ``mode`` is ``PERMISSIVE``: then missing fields are null.
+    """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = _EMPTY_MARK
-    opts["mode"] = "FAILFAST"
+    opts["mode"] = mode
     opts["multiLine"] = "true"
     df = spark.read.schema(schema).options(**opts).csv(path)
     cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
