@@ -21,47 +21,74 @@ from pyspark.sql import functions as F
 from paysentry.llm.common import materialise
 from paysentry.llm.components import connected_components
 
-LEAF = 96
-#: Children of a node at most; vectors that none of them covers share one more leaf.
-MOST_CHILDREN = 24
+#: Vectors or nodes that are compared with others in one array step.
+TOGETHER = 512
 MOST_CENTRES = 512
 _FOUND = "vec_id long, links long, near long"
 SLACK = 1e-9
+#: Room for rounding in distances that come from products.
+ROUNDING = 1e-6
+
+
+def cosine_at(distance: float) -> float:
+    """Cosine of two unit vectors that are ``distance`` apart."""
+    return 1 - distance * distance / 2
 
 
 class CoverTree:
-    """Nodes of unit vectors; ``rows`` orders the vectors so that each node is a slice of it."""
+    """Nested covers of unit vectors: the children of a node are vectors of it that cover all others within half its level's radius.
+
+    The first cover has half the radius ``reach`` within which links are searched, as wider ones hardly ever rule out a pair.
 
-    def __init__(self, points: np.ndarray):
+    Every vector that no centre covers becomes one itself, down to single vectors. ``rows`` orders the vectors so that
+    each node is a slice of it; ``radii`` holds how far its farthest vector really lies from the centre, 0 for a single one.
+    """
+
+    def __init__(self, points: np.ndarray, reach: float):
         self.points, self.rows = points, np.arange(len(points))
         self.centres, self.radii, self.slices, self.children = [], [], [], []
-        if len(points):
-            self._grow(0, len(points), points.mean(axis=0))
-
-    def _grow(self, start: int, end: int, centre: np.ndarray) -> int:
-        node, held = len(self.centres), self.rows[start:end]
-        radius = float(np.linalg.norm(self.points[held] - centre, axis=1).max())
-        self.centres.append(centre)
-        self.radii.append(radius)
-        self.slices.append((start, end))
-        self.children.append([])
-        if end - start <= LEAF or radius < SLACK:
-            return node
-        parts, left = [], held
-        while len(left) and len(parts) < MOST_CHILDREN:
-            middle = self.points[left[0]]
-            near = np.linalg.norm(self.points[left] - middle, axis=1) <= radius / 2
-            parts.append((left[near], middle))
-            left = left[~near]
-        if len(left) == 0 or len(left) < 0.9 * len(held):
-            if len(left):
-                parts.append((left, self.points[left].mean(axis=0)))
-            self.rows[start:end] = np.concatenate([p for p, _ in parts])
-            at = start
-            for part, middle in parts:
-                self.children[node].append(self._grow(at, at + len(part), middle))
-                at += len(part)
-        return node
+        todo = [(0, len(points), reach, -1)] if len(points) else []
+        while todo:
+            start, end, level, parent = todo.pop()
+            node, held = len(self.centres), self.rows[start:end]
+            if parent >= 0:
+                self.children[parent].append(node)
+            radius = float(np.linalg.norm(points[held] - points[held[0]], axis=1).max())
+            self.centres.append(int(held[0]))
+            self.radii.append(radius)
+            self.slices.append((start, end))
+            self.children.append([])
+            if radius < SLACK:
+                continue
+            while level / 2 >= radius:  # levels at which the node has no child but itself
+                level /= 2
+            owner = self._cover(held, level / 2)
+            order = np.argsort(owner, kind="stable")  # a centre comes first among its own
+            self.rows[start:end] = held[order]
+            edges = np.append(np.flatnonzero(np.diff(owner[order], prepend=-1)), end - start) + start
+            todo += [(int(x), int(y), level / 2, node) for x, y in zip(edges[:-1], edges[1:], strict=True)]
+        self.nodes = np.array(self.centres, dtype=np.int64)
+        self.spread = np.array(self.radii)
+
+    def _cover(self, held: np.ndarray, radius: float) -> np.ndarray:
+        """For each vector the number of the centre that covers it; the first in order that no centre covers is the next."""
+        owner, centres = np.full(len(held), -1), []
+        for at in range(0, len(held), TOGETHER):
+            part = self.points[held[at:at + TOGETHER]]
+            mine = owner[at:at + TOGETHER]
+            if centres:
+                alike = part @ self.points[centres].T
+                near = alike.argmax(axis=1)
+                covered = alike[np.arange(len(part)), near] >= cosine_at(radius)
+                mine[covered] = near[covered]
+            left = np.flatnonzero(mine < 0)
+            close = part[left] @ part[left].T >= cosine_at(radius)
+            for k, x in enumerate(left):
+                if mine[x] < 0:
+                    new = left[close[k] & (mine[left] < 0)]
+                    mine[new] = mine[x] = len(centres)
+                    centres.append(int(held[at + x]))
+        return owner
 
 
 class Groups:
@@ -86,46 +113,50 @@ def link_block(left: np.ndarray, right: np.ndarray | None, copies: np.ndarray, t
     to (without itself) and the first vector of its group.
     """
     reach = math.sqrt(max(0.0, 2 - 2 * threshold))
-    one = CoverTree(left)
-    two = one if right is None else CoverTree(right)
+    one = CoverTree(left, reach)
+    two = one if right is None else CoverTree(right, reach)
     shift = 0 if right is None else len(left)
     links, groups = np.zeros(len(copies), dtype=np.int64), Groups(len(copies))
+
+    def link(x: np.ndarray, y: np.ndarray) -> None:
+        """Compare all vectors x of one node with all y of the other."""
+        for p in range(0, len(x), TOGETHER):
+            part = x[p:p + TOGETHER]
+            close = left[part] @ two.points[y].T >= threshold
+            if right is None:
+                close &= part[:, None] != y
+            links[part] += close @ copies[y + shift]
+            if x is not y:
+                links[y + shift] += copies[part] @ close
+            at = np.nonzero(close)
+            groups.join(part[at[0]], y[at[1]] + shift)
+
     todo = [(0, 0)] if len(left) and (right is None or len(right)) else []
     while todo:
         i, j = todo.pop()
-        (a, b), (c, d) = one.slices[i], two.slices[j]
         same = right is None and i == j
-        if not same:
-            apart = float(np.linalg.norm(one.centres[i] - two.centres[j]))
-            spread = one.radii[i] + two.radii[j]
-            if apart > spread + reach + SLACK:
-                continue
-            if apart + spread < reach - SLACK:
-                x, y = one.rows[a:b], two.rows[c:d] + shift
-                links[x] += copies[y].sum()
-                links[y] += copies[x].sum()
-                groups.join(np.append(x, y[:1].repeat(len(y))), np.append(y[:1].repeat(len(x)), y))
-                continue
-        first, second = one.children[i], two.children[j]
-        if same and first:
-            todo += [(x, y) for k, x in enumerate(first) for y in first[k:]]
-        elif first and (not second or one.radii[i] >= two.radii[j]):
-            todo += [(x, j) for x in first]
-        elif second:
-            todo += [(i, y) for y in second]
-        else:
-            for p in range(a, b, 1024):
-                x, y = one.rows[p:min(p + 1024, b)], two.rows[c:d]
-                close = left[x] @ two.points[y].T >= threshold
-                if same:
-                    close &= x[:, None] != y
-                if not close.any():
-                    continue
-                links[x] += close @ copies[y + shift]
-                if not same:
-                    links[y + shift] += copies[x] @ close
-                at = np.nonzero(close)
-                groups.join(x[at[0]], y[at[1]] + shift)
+        mine, others = np.array(one.children[i] or [i]), np.array(two.children[j] or [j])
+        if same and not one.children[i]:
+            held = one.rows[slice(*one.slices[i])]
+            link(held, held)
+            continue
+        for p in range(0, len(mine), TOGETHER):
+            part = mine[p:p + TOGETHER]
+            alike = left[one.nodes[part]] @ two.points[two.nodes[others]].T
+            widest = one.spread[part].max() + two.spread[others].max() + reach + ROUNDING
+            a, b = np.nonzero(alike >= cosine_at(widest))
+            apart, spread = np.sqrt(np.maximum(2 - 2 * alike[a, b], 0)), one.spread[part[a]] + two.spread[others[b]]
+            near = apart <= spread + reach + ROUNDING  # even the nearest vectors of all other pairs are too far apart
+            if same:
+                near &= part[a] <= others[b]
+            inside = apart + spread < reach - ROUNDING
+            for x, y, whole in zip(part[a[near]].tolist(), others[b[near]].tolist(), inside[near].tolist(), strict=True):
+                if right is None and x == y:
+                    todo.append((x, y))
+                elif not one.children[x] and not two.children[y] or whole:
+                    link(one.rows[slice(*one.slices[x])], two.rows[slice(*two.slices[y])])
+                else:
+                    todo.append((x, y))
     return links, groups.label
 
 
@@ -159,11 +190,15 @@ def _deal(vectors: DataFrame, threshold: float, block: int) -> DataFrame:
 
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cells, apart = [], []
-            for x in batch:
-                far = [np.linalg.norm(x - c) if len(c) == len(x) else np.inf for c in centres]
-                cells.append(int(np.argmin(far)))
-                apart.append(float(min(far)))
+            sizes, cells, apart = batch.map(len).to_numpy(), np.zeros(len(batch), np.int32), np.zeros(len(batch))
+            for size in np.unique(sizes):  # centres of another length are never nearest; without any the first cell takes all
+                own = [k for k, c in enumerate(centres) if len(c) == size]
+                at = np.flatnonzero(sizes == size)
+                apart[at] = np.inf
+                for part in np.array_split(at, -(-len(at) // TOGETHER)) if own else ():
+                    points, middle = np.stack(batch.iloc[part]), np.stack([centres[k] for k in own])
+                    near = (points @ middle.T).argmax(axis=1)
+                    cells[part], apart[part] = np.array(own)[near], np.linalg.norm(points - middle[near], axis=1)
             yield pd.DataFrame({"cell": cells, "apart": apart})
 
     placed = materialise(vectors.drop("original").withColumn("at", F.pandas_udf(nearest, "cell int, apart double")("vector")))
@@ -189,7 +224,7 @@ def _deal(vectors: DataFrame, threshold: float, block: int) -> DataFrame:
                       (F.col("me") > you).alias("second"))
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block: int = 4096, id_col: str = "vec_id",
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block: int = 16384, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """Link all pairs of vectors with cosine similarity of at least ``threshold``, exactly.
 
