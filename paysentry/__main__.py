@@ -19,12 +19,13 @@ import sys
 
 def _job_table() -> dict:
     from paysentry.plans import jobs
+    from paysentry.streaming import awaiting
     from paysentry.streaming import jobs as stream_jobs
     from paysentry.streaming import monitoring as stream_panels
     from paysentry.streaming import service
 
     found = {}
-    for module in (jobs, stream_jobs, stream_panels, service):
+    for module in (jobs, stream_jobs, awaiting, stream_panels, service):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_") and callable(getattr(module, attr)):
                 found[attr[: -len("_job")]] = getattr(module, attr)

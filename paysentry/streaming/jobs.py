@@ -11,18 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paysentry.config import STATUS_DECLINED, TOP_CUSTOMERS_LIMIT
-from paysentry.functions.timeutil import diff_ms, utc_minute
+from paysentry.functions.timeutil import diff_ms, utc_date, utc_minute
+from paysentry.operators.dedup import drop_stored
 from paysentry.operators.ingest import INVALID, VALID, inspect_messages
+from paysentry.operators.velocity import arrival_velocity
 from paysentry.plans import pipeline
 from paysentry.schemas import DECISION_SCHEMA, MESSAGE_SCHEMA, PAYMENT_FIELDS
-from paysentry.session import new_output_dir, table_path
+from paysentry.session import ensure_checkpoint_dir, new_output_dir, table_path
 from paysentry.sources import tables
 from paysentry.sources.dead_letters import DEAD_LETTER_COLUMNS, read_dead_letters
 from paysentry.sources.decision_table import DecisionTable, read_scored
 from paysentry.sources.files import has_data_files
-from paysentry.streaming.operators import first_delivery, velocity_on_arrival
+from paysentry.streaming.operators import first_delivery, pass_new_keys, velocity_on_arrival
 from paysentry.streaming.results import LatestResult
 
 
@@ -100,6 +103,34 @@ def run_complete(df: DataFrame, out_path: str, checkpoint: str, finalize=None, a
     return q
 
 
+def run_top_customers(decisions: DataFrame, out_path: str, checkpoint: str, limit: int = TOP_CUSTOMERS_LIMIT,
+                      available_now: bool = True):
+    """Keep the customers with most declines current: each trigger writes a new ``LatestResult`` at ``out_path``.
+
+    A refresh sees only the customers that had decisions since the last one, and the last top list.  That is enough, as
+    totals never fall: a customer without new decisions can't enter the list.
+    """
+    totals = customer_totals_stream(decisions)
+    result = LatestResult(decisions.sparkSession, out_path)
+
+    def refresh(changed: DataFrame, epoch: int) -> None:
+        known = changed.unionByName(result.read(totals.schema, before_epoch=epoch))
+        newest = known.groupBy("customer_id").agg(F.max("total_tx").alias("total_tx"), F.max("fraud_tx").alias("fraud_tx"))
+        result.write(top_customers(newest, limit), epoch)
+
+    return run_batches(totals, refresh, checkpoint, available_now)
+
+
+def run_batches(rows: DataFrame, on_batch, checkpoint: str, available_now: bool):
+    """Hand the changed rows of every trigger to ``on_batch`` and wait when draining."""
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
+    q = writer.start()
+    if available_now:
+        q.awaitTermination()
+    return q
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if has_data_files(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -132,62 +163,74 @@ def kept_payment_stream(messages: DataFrame) -> DataFrame:
     return first_delivery(valid.select("seq", "event_time", *PAYMENT_FIELDS))
 
 
-KEPT_COLUMNS = ["seq", "event_time", *PAYMENT_FIELDS, "recent_count"]
+def first_payment_schema() -> T.StructType:
+    ids = [T.StructField(c, T.StringType()) for c in ("transaction_id", "customer_id")]
+    numbers = [T.StructField(c, T.DoubleType()) for c in ("amount", "feature_1", "feature_2", "feature_3")]
+    return T.StructType([MESSAGE_SCHEMA["seq"], MESSAGE_SCHEMA["event_time"], *ids, *numbers, T.StructField("batch", T.LongType())])
 
 
-def kept_table_schema():
-    from pyspark.sql import types as T
+def kept_table_schema() -> T.StructType:
+    """First payments with their velocity, in folders by the UTC date of the payment."""
+    return T.StructType([*first_payment_schema().fields, T.StructField("recent_count", T.LongType()),
+                         T.StructField("event_date", T.DateType())])
 
-    fields = [MESSAGE_SCHEMA["seq"], MESSAGE_SCHEMA["event_time"]]
-    fields += [T.StructField(c, T.StringType()) for c in ("transaction_id", "customer_id")]
-    fields += [T.StructField(c, T.DoubleType()) for c in ("amount", "feature_1", "feature_2", "feature_3")]
-    fields += [T.StructField("recent_count", T.LongType())]
-    return T.StructType(fields)
 
+def first_payments(messages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Each valid payment of the stream once, unless its id is in the stream ``stored``; run it in update mode."""
+    valid = inspect_messages(messages).filter(F.col("outcome") == VALID).select("seq", "event_time", *PAYMENT_FIELDS)
+    return pass_new_keys(valid, "transaction_id", "seq", stored)
 
-def keep_new_payments(batch: DataFrame, kept: DataFrame, excluded_ids: DataFrame | None = None) -> DataFrame:
-    """One micro-batch: first valid payment per id, minus ids already kept (or excluded),
-    with its count of earlier kept payments of the customer in the trailing window."""
-    from paysentry.operators.dedup import drop_stored, first_per_key
-    from paysentry.operators.velocity import arrival_velocity
 
-    valid = inspect_messages(batch).filter(F.col("outcome") == VALID).select("seq", "event_time", *PAYMENT_FIELDS)
-    firsts = first_per_key(valid, "transaction_id", ["seq"])
-    seen = kept.select("transaction_id")
-    if excluded_ids is not None:
-        seen = seen.unionByName(excluded_ids.select("transaction_id"))
-    new = drop_stored(firsts, seen)
-    history = kept.select("customer_id", F.col("event_time").alias("created_at"))
-    return arrival_velocity(new, history=history).select(*KEPT_COLUMNS)
+def append_once(spark: SparkSession, out_path: str, schema: T.StructType, prepare=None, partition_by: tuple[str, ...] = ()):
+    """A batch handler that appends rows with the number of their ``batch``, each once.
 
+    Only the first batch after a start can have been written before, wholly or in part, so only that one is compared
+    with the table.  ``prepare(rows, earlier)`` may add columns; ``earlier`` is the table as the batches before left it.
+    """
+    started = False
 
-def start_kept_payments(spark: SparkSession, messages: DataFrame, out_path: str, checkpoint: str,
-                        excluded_ids: DataFrame | None = None, available_now: bool = True):
+    def write(rows: DataFrame, epoch: int) -> None:
+        nonlocal started
+        table = _read_or_empty(spark, out_path, schema)
+        rows = rows.withColumn("batch", F.lit(epoch).cast("long"))
+        if prepare:
+            rows = prepare(rows, table.filter(F.col("batch") < epoch))
+        if not started:
+            written = table.filter(F.col("batch") == epoch)
+            rows = drop_stored(rows, written).select(*schema.fieldNames()).checkpoint()
+        rows.select(*schema.fieldNames()).write.mode("append").partitionBy(*partition_by).parquet(out_path)
+        started = True
+
+    return write
+
+
+def _with_velocity(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    history = earlier.select("customer_id", F.col("event_time").alias("created_at"), F.col("event_date").alias("created_date"))
+    return arrival_velocity(rows, history=history).withColumn("event_date", utc_date(F.col("event_time")))
+
+
+def start_kept_payments(spark: SparkSession, messages: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Keep each payment once and count its velocity on arrival, continuously.
 
-    The kept-payment table at ``out_path`` is the job's memory: each
-    micro-batch is compared with it (ids already kept are duplicates; kept
-    payments in the trailing window count towards the velocity), so a
-    restart or a replayed batch neither loses nor repeats a payment, and the
-    result does not depend on the trigger size.  Everything runs on the JVM
-    except the arrival-order count.
+    Keyed state in the checkpoint folder remembers the ids already seen, and the kept payments at ``out_path`` are the
+    history that new ones are counted against; only the days that new payments fall on are read.  So a trigger costs the
+    same however long the stream has run.  The two folders belong together: a restart with both loses and repeats
+    nothing, and the result does not depend on the trigger size.
     """
-    schema = kept_table_schema()
+    ensure_checkpoint_dir(spark)
+    write = append_once(spark, out_path, kept_table_schema(), _with_velocity, ("event_date",))
+    return run_batches(first_payments(messages), write, checkpoint, available_now)
 
-    def on_batch(batch: DataFrame, _epoch: int) -> None:
-        kept = _read_or_empty(spark, out_path, schema)
-        new = keep_new_payments(batch, kept, excluded_ids).checkpoint(eager=True)
-        new.write.mode("append").parquet(out_path)
 
-    from paysentry.session import ensure_checkpoint_dir
+def start_dedup(spark: SparkSession, messages: DataFrame, stored: DataFrame, out_path: str, checkpoint: str,
+                available_now: bool = True):
+    """Append each payment of the stream to ``out_path`` once, unless the stream ``stored`` had its transaction_id before.
 
+    Stored ids are read once, as they come, and then remembered in the same keyed state as those of the payments.
+    """
     ensure_checkpoint_dir(spark)
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return run_batches(first_payments(messages, stored), append_once(spark, out_path, first_payment_schema()), checkpoint,
+                        available_now)
 
 
 def stream_velocity_job(spark, tables_dir, out_dir=None) -> DataFrame:
@@ -212,11 +255,9 @@ def stream_velocity_alerts_job(spark, tables_dir, out_dir=None) -> DataFrame:
 def stream_dedup_job(spark, tables_dir, out_dir=None) -> DataFrame:
     """Each payment once, however often redelivered, and never one already stored."""
     base = out_dir or new_output_dir(spark, "stream_dedup")
-    stored_ids = tables.decisions(spark, tables_dir).select("transaction_id").filter(F.col("transaction_id").isNotNull())
-    start_kept_payments(spark, message_stream(spark, existing_table(spark, tables_dir, "payment_messages")), f"{base}/kept", f"{base}/_checkpoint",
-                        excluded_ids=stored_ids)
-    kept = _read_or_empty(spark, f"{base}/kept", kept_table_schema())
-    return kept.select(*PAYMENT_FIELDS, "seq")
+    start_dedup(spark, message_stream(spark, existing_table(spark, tables_dir, "payment_messages")),
+                decision_stream(spark, existing_table(spark, tables_dir, "decisions")), f"{base}/kept", f"{base}/_checkpoint")
+    return _read_or_empty(spark, f"{base}/kept", first_payment_schema()).select(*PAYMENT_FIELDS, "seq")
 
 
 def state_store_velocity_job(spark, tables_dir, out_dir=None) -> DataFrame:
@@ -339,8 +380,10 @@ def stream_latency_metrics_job(spark, tables_dir, out_dir=None):
 
 
 def stream_top_risk_customers_job(spark, tables_dir, out_dir=None):
-    return _complete_job(spark, tables_dir, out_dir, "stream_top_risk_customers", customer_totals_stream,
-                         top_customers)
+    base = out_dir or new_output_dir(spark, "stream_top_risk_customers")
+    decisions = decision_stream(spark, existing_table(spark, tables_dir, "decisions"))
+    run_top_customers(decisions, f"{base}/result", f"{base}/_checkpoint")
+    return LatestResult(spark, f"{base}/result").read(customer_totals_stream(decisions).schema)
 
 
 def stream_latency_percentiles_job(spark, tables_dir, out_dir=None):

@@ -89,7 +89,6 @@ LIFETIME_PANELS = {
     "status_totals": (jobs.status_totals_stream, None),
     "reason_breakdown": (jobs.reason_breakdown_stream, None),
     "latency": (jobs.latency_stream, None),
-    "top_risk_customers": (jobs.customer_totals_stream, jobs.top_customers),
     "throughput_per_minute": (jobs.throughput_stream, None),
 }
 
@@ -99,6 +98,8 @@ def start_monitoring(decisions: DataFrame, folder: str, as_of=None, available_no
     queries = [jobs.run_complete(build(decisions), f"{folder}/{name}/result", f"{folder}/{name}/_checkpoint", finish,
                                  available_now)
                for name, (build, finish) in LIFETIME_PANELS.items()]
+    top = f"{folder}/top_risk_customers"
+    queries.append(jobs.run_top_customers(decisions, f"{top}/result", f"{top}/_checkpoint", available_now=available_now))
     queries.append(start_velocity_suspects(decisions, f"{folder}/velocity_suspects", as_of, available_now=available_now))
     queries.append(start_recent_high_risk(decisions, f"{folder}/recent_high_risk", as_of, available_now=available_now))
     return queries

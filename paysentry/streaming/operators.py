@@ -3,6 +3,8 @@
 Streaming DataFrames accept no analytic windows, so the per-payment decisions
 that need history keep it in state:
 
+* ``pass_new_keys`` passes each key once, by an aggregate that runs wholly on the JVM; its queries
+  run in update mode.
 * ``first_delivery`` keeps, per transaction_id, whether a valid payment was
   already passed on; in each micro-batch the lowest ``seq`` of an unseen id
   passes.  Redeliveries hours later are dropped; a late first copy passes.
@@ -59,6 +61,25 @@ def first_delivery(payments: DataFrame, key: str = "transaction_id", seq_col: st
         keep_first, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
+def pass_new_keys(rows: DataFrame, key: str, order: str, stored: DataFrame | None = None) -> DataFrame:
+    """Pass the first row per key in ``order``, in the trigger that first meets the key; run it in update mode.
+
+    ``stored`` is a stream of rows whose keys count as known from the trigger on that reads them, the same one included.
+    The state is an ordinary aggregate: it holds the first row of each key and the times of the first and the latest trigger that
+    met it.  Those are equal only in the trigger that brings the key.  A repeated trigger has its old time again.
+    """
+    cols = rows.columns
+    seen = rows.select(F.col(key).alias("_key"), F.struct(*cols).alias("_row"), F.col(order).alias("_order"), F.lit(False).alias("_stored"))
+    if stored is not None:
+        seen = seen.unionByName(stored.filter(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.lit(True).alias("_stored")),
+                                allowMissingColumns=True)
+    known = seen.withColumn("_trigger", F.current_timestamp()).groupBy("_key").agg(
+        F.min_by("_row", "_order").alias("_row"), F.bool_or("_stored").alias("_stored"),
+        F.min("_trigger").alias("_first"), F.max("_trigger").alias("_latest"))
+    new = known.filter((F.col("_first") == F.col("_latest")) & ~F.col("_stored"))
+    return new.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+
+
 class _ArrivalCounter(StatefulProcessor):
     """Counts new payments against those seen before in the same shard of time and bucket of customers.
 
