@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysentry.sources.csv_records import read_records
 from paysentry.sources.files import list_files
 
 CSV_OPTIONS = {
@@ -102,6 +103,7 @@ _EMPTY_MARK = "\u0000"
 def read_csv_export(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") -> DataFrame:
     """Read an exported CSV back with a known schema (nulls and empty text kept apart).
 
+    Many tasks share a large file, also when texts in it hold line breaks.
     Malformed records stop the read unless ``mode`` is ``PERMISSIVE``: then missing fields are null.
     """
     from pyspark.sql import functions as F
@@ -110,8 +112,8 @@ def read_csv_export(spark: SparkSession, path: str, schema, mode: str = "FAILFAS
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = _EMPTY_MARK
     opts["mode"] = mode
-    opts["multiLine"] = "true"
-    df = spark.read.schema(schema).options(**opts).csv(path)
+    fields = F.from_csv("record", schema.toDDL(), opts)
+    df = read_records(spark, path).select(fields.alias("fields")).select("fields.*")
     cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
     return df.select(*cols)

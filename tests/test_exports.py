@@ -41,3 +41,21 @@ def test_many_parts_keep_order_and_one_header(spark, scratch):
     path = export_csv(df, scratch, "r.csv")
     lines = open(path).read().splitlines()
     assert lines[0] == "id" and [int(x) for x in lines[1:]] == list(range(5000))
+
+
+def test_tasks_share_a_file_with_line_breaks_in_texts(spark, scratch):
+    # Made-up texts; some span several blocks of the file.
+    texts = [(k, [f"plain {k}", f'a "b",\n\n"{k}\n', None, "", "\n" * 90 + '",\n"', 'say "x"'][k % 6]) for k in range(600)]
+    df = spark.createDataFrame(texts, "id long, text string").coalesce(1)
+    path = export_csv(df, scratch, "t.csv")
+    names = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        back = read_csv_export(spark, path, df.schema)
+        assert back.rdd.getNumPartitions() > 20
+        assert sorted(map(tuple, back.collect())) == texts
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
