@@ -6,6 +6,7 @@ import datetime as dt
 
 from paysentry.plans import history, tuning
 from paysentry.schemas import DECISION_SCHEMA
+from paysentry.sources.csv_export import read_csv_export
 from paysentry.sources.decision_table import DecisionTable
 
 HEAD = "id,transaction_id,customer_id,amount,score,prediction,status,reason,created_at,processed_at"
@@ -58,3 +59,23 @@ def test_switching_models_swaps_the_statuses(spark):
     want = [("DECLINED", "APPROVED", 1, 1.0), ("DECLINED", "REVIEW", 1, 2.0), (None, "REVIEW", 1, 4.0), (None, None, 1, 8.0)]
     assert preview("new", "old") == sorted(want, key=str)
     assert preview("old", "new") == sorted(((b, a, n, x) for a, b, n, x in want), key=str)
+
+
+def test_bad_records_of_a_large_file_stay_apart(spark, scratch):
+    # Made-up records: a stray quote, a missing field and a line break within a text.
+    lines = [[f"{k},t{k},x", f'{k},t"{k},x', f"{k},t{k}", f'{k},"t\n{k}",x'][k % 4] for k in range(400)]
+    with open(f"{scratch}/h.csv", "w") as file:
+        file.write("\n".join(["id,transaction_id,customer_id", *lines]) + "\n")
+    schema = spark.createDataFrame([], "id string, transaction_id string, customer_id string").schema
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name, value in zip(names, ("300", "1"), strict=True):
+            spark.conf.set(name, value)
+        records = read_csv_export(spark, f"{scratch}/h.csv", schema, mode="PERMISSIVE")
+        assert records.rdd.getNumPartitions() > 10
+        want = [(str(k), [f"t{k}", f't"{k}', f"t{k}", f"t\n{k}"][k % 4], None if k % 4 == 2 else "x") for k in range(400)]
+        assert sorted(map(tuple, records.collect())) == sorted(want)
+    finally:
+        for name, value in zip(names, before, strict=True):
+            spark.conf.set(name, value)
