@@ -10,22 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentry.llm import bpe, mixing, ngram_join, quality, toxicity
-from paysentry.llm.common import read
+from paysentry.llm.common import read, send_few_texts_at_once
 from paysentry.session import new_output_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that importance resampling towards well-written text leaves out."""
+    send_few_texts_at_once(spark)
     return quality.keep_good(docs, read(spark, sf_dir, "labels"))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
+    send_few_texts_at_once(spark)
     return toxicity.remove_toxic(docs, read(spark, sf_dir, "labels"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    send_few_texts_at_once(spark)
     return ngram_join.keep_one(docs)
 
 
@@ -36,6 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token counts and digests of the corpus, encoded and decoded again."""
+    send_few_texts_at_once(spark)
     return bpe.digest_codes(docs, bpe.default_vocabulary())
 
 

@@ -16,6 +16,21 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Whole texts that go to a Python worker at once, at most.
+TEXTS_AT_ONCE = 2500
+
+
+def send_few_texts_at_once(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``TEXTS_AT_ONCE`` rows, unless they are smaller already.
+
+    Both the executor and its Python workers hold a batch, some of them several times. The setting
+    stays, as Spark reads it only when a result is computed.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_AT_ONCE:
+        spark.conf.set(name, str(TEXTS_AT_ONCE))
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and go on from there.
 
