@@ -8,7 +8,8 @@ from paysentry.llm.common import TEXTS_AT_ONCE
 NAME = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def test_stages_send_few_texts_at_once(spark):
+def test_stages_send_few_texts_at_once(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", scratch)  # no text is encoded here
     docs = spark.createDataFrame([(1, "one made-up text for the test")], "doc_id long, text string")
     before = spark.conf.get(NAME)
     try:
