@@ -26,9 +26,9 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 FREQUENT = 0.0005
 #: ... and is marked in a table of this many bits, as large for any input.
 MARK_BITS = 24
-#: Bits of the short sketch that bounds how much two sets differ.
+#: Bits, at least, of a sketch that bounds how much two sets differ.
 SKETCH_BITS = 1024
-_SETS = "doc_id long, text_key long, n_shingles long, code long, sketch binary, fine binary, shingle long, texts long"
+_SETS = "doc_id long, text_key long, n_shingles long, code long, fine binary, shingle long, texts long"
 
 
 class Words(dict):
@@ -134,8 +134,27 @@ def may_link(differ: np.ndarray, sizes: np.ndarray, others: np.ndarray, threshol
     return (differ <= most) & (np.minimum(sizes, others) >= threshold * np.maximum(sizes, others) - 1e-6)
 
 
-def _rows(sketches) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches), dtype=np.uint64).reshape(-1, SKETCH_BITS // 64)
+class Sketches:
+    """Fine sketches of several sets, folded to each length that one of them has, so that many pairs are compared at once."""
+
+    def __init__(self, fine: pd.Series):
+        words = [np.frombuffer(x, dtype=np.uint64) for x in fine]
+        self.length = np.array([len(x) for x in words])
+        self.folded = {}
+        for length in np.unique(self.length):
+            long = self.length >= length
+            bits = np.stack([np.bitwise_xor.reduce(words[k].reshape(-1, length)) for k in np.flatnonzero(long)])
+            self.folded[length] = np.cumsum(long) - 1, bits
+
+    def differing_bits(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """In how many bits the sketches at the places ``one`` differ from those at ``other``."""
+        length, out = np.minimum(self.length[one], self.length[other]), np.zeros(len(one), dtype=np.int64)
+        for common in np.unique(length):
+            place, bits = self.folded[common]
+            pairs = np.flatnonzero(length == common)
+            for k in np.array_split(pairs, 1 + len(pairs) * common // 1_000_000):
+                out[k] = np.bitwise_count(bits[place[one[k]]] ^ bits[place[other[k]]]).sum(axis=1)
+        return out
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,11 +165,10 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = [int(mix(x + ODD).sum().astype(np.int64)) for x in sets]
         distinct = dict(zip(codes, sets, strict=True))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(x) for x in sets], "code": codes,
-                            "sketch": [sketch(x) for x in sets],
                             "fine": [fine_sketch(x) for x in sets], "shingle": None, "texts": None})
         found, texts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
         often = texts >= max(3, FREQUENT * len(batch))
-        yield pd.DataFrame({"doc_id": None, "text_key": None, "n_shingles": None, "code": None, "sketch": None, "fine": None,
+        yield pd.DataFrame({"doc_id": None, "text_key": None, "n_shingles": None, "code": None, "fine": None,
                             "shingle": found[often].view(np.int64), "texts": texts[often]})
 
 
@@ -165,7 +183,7 @@ def _mark_frequent(described: DataFrame, documents: int) -> np.ndarray:
 
 
 def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the signatures dealt to a task, those that several sets have, with the smallest of these (``hub``)."""
+    """For the signatures dealt to a task: the smallest of the sets that share one (``hub``) with each of the others, once."""
     held = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
     if not held:
         return
@@ -173,14 +191,11 @@ def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held.clear()
     order = np.lexsort((code, signature))
     signature, code = signature[order], code[order]
-    new = np.append(True, (signature[1:] != signature[:-1]) | (code[1:] != code[:-1]))
-    signature, code = signature[new], code[new]
     starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
-    sizes = np.diff(np.append(starts, len(signature)))
-    several = np.repeat(sizes > 1, sizes)
-    columns = [signature[several], code[several], np.repeat(code[starts], sizes)[several]]
-    for at in range(0, len(columns[0]), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(x[at:at + 100_000]) for x in columns], names=["signature", "code", "hub"])
+    hub = np.repeat(code[starts], np.diff(np.append(starts, len(signature))))
+    found = pd.DataFrame({"hub": hub[code != hub], "code": code[code != hub]}).drop_duplicates()
+    for at in range(0, len(found), 100_000):
+        yield pa.RecordBatch.from_pandas(found[at:at + 100_000], preserve_index=False)
 
 
 def _same(id_col: str, key_col: str) -> Column:
@@ -236,35 +251,53 @@ def _compare(documents: DataFrame, members: DataFrame, pairs: DataFrame, thresho
         sets.select(F.col("code").alias("b"), F.col("elements").alias("y")), "b").where(similar("x", "y")).select("a", "b")
 
 
+def _deal(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """Deal the sets around each hub to buckets, so that any two of them meet in one; left out are hubs whose sets are all in one group.
+
+    The sets of a hub with many are split into blocks, and each two blocks make a bucket. So a bucket grows with
+    the square root of their number, and many tasks share them.
+    """
+    torn = broadcast_if_small(placed.groupBy("hub").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.sqrt(F.count("code")) / 8).cast("int").alias("blocks")).where(
+        "x <> y").select("hub", "blocks"))
+    own = F.pmod("code", "blocks").cast("int")
+    return placed.join(torn, "hub").join(members.select("code", "n_shingles", "fine"), "code").withColumn("block", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
+        F.when(F.col("block") == F.col("other"), -1).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"),
+        "code", "component", "n_shingles", "fine")
+
+
 def _pair_up(threshold: float, nearest: bool):
     """Pairs of a bucket's members in different groups that sketches allow, bucket by bucket in sorted rows.
 
+    Members on the same ``side`` of a bucket meet in another one, unless it is -1.
     ``nearest``: for each member only the one with the closest sketch, and only from the smaller group to the larger.
     """
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def check(rows: pd.DataFrame) -> pd.DataFrame:
-            signature, code, group, size = (rows[c].to_numpy() for c in ("signature", "code", "component", "n_shingles"))
-            bits, out = _rows(rows["sketch"]), []
+            bucket, side, code, group, size = (rows[c].to_numpy() for c in ("bucket", "side", "code", "component", "n_shingles"))
+            sketches, out = Sketches(rows["fine"]), []
             least, partner = np.full(len(rows), np.inf), np.full(len(rows), -1)
             at, ahead = np.arange(len(rows)), 0
             while len(at):
                 ahead += 1
                 at = at[at + ahead < len(rows)]
-                at = at[signature[at] == signature[at + ahead]]
-                i = at[group[at] != group[at + ahead]]
-                for part in np.array_split(i, max(1, len(i) // 50_000)):
-                    differ = np.bitwise_count(bits[part] ^ bits[part + ahead]).sum(axis=1)
-                    may = may_link(differ, size[part], size[part + ahead], threshold)
-                    k, differ = part[may], differ[may]
-                    if not nearest:
-                        out.append(np.stack([code[k], code[k + ahead]], axis=1))
-                        continue
-                    for x, y in ((k, k + ahead), (k + ahead, k)):
-                        closer = differ < least[x]
-                        least[x[closer]], partner[x[closer]] = differ[closer], y[closer]
+                at = at[bucket[at] == bucket[at + ahead]]
+                i = at[(group[at] != group[at + ahead]) & ((side[at] < 0) | (side[at] != side[at + ahead]))]
+                i = i[may_link(np.zeros(len(i)), size[i], size[i + ahead], threshold)]
+                differ = sketches.differing_bits(i, i + ahead)
+                may = may_link(differ, size[i], size[i + ahead], threshold)
+                k, differ = i[may], differ[may]
+                if not nearest:
+                    out.append(np.stack([code[k], code[k + ahead]], axis=1))
+                    continue
+                for x, y in ((k, k + ahead), (k + ahead, k)):
+                    closer = differ < least[x]
+                    least[x[closer]], partner[x[closer]] = differ[closer], y[closer]
             if nearest:
-                here = rows.groupby(["signature", "component"])["code"].transform("size").to_numpy()
+                here = rows.groupby(["bucket", "component"])["code"].transform("size").to_numpy()
                 k = np.flatnonzero(partner >= 0)
                 k = k[here[k] <= here[partner[k]]]
                 out.append(np.stack([code[k], code[partner[k]]], axis=1))
@@ -274,7 +307,7 @@ def _pair_up(threshold: float, nearest: bool):
         rest = None
         for batch in batches:
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            whole = rest["signature"] != rest["signature"].iloc[-1]  # the last bucket may go on in the next batch
+            whole = rest["bucket"] != rest["bucket"].iloc[-1]  # the last bucket may go on in the next batch
             if whole.any():
                 yield check(rest[whole])
                 rest = rest[~whole]
@@ -300,8 +333,8 @@ def _group(documents: DataFrame, threshold: float, id_col: str, text_col: str) -
     marks = _mark_frequent(described, sets.count())
     members = materialise(sets.where("n_shingles > 0").groupBy("code").agg(
         F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))).alias("least"),
-        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("fine").alias("fine")).select(
-        "code", "least.doc_id", "least.text_key", "n_shingles", "sketch", "fine"))
+        F.first("n_shingles").alias("n_shingles"), F.first("fine").alias("fine")).select(
+        "code", "least.doc_id", "least.text_key", "n_shingles", "fine"))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -321,18 +354,15 @@ def _group(documents: DataFrame, threshold: float, id_col: str, text_col: str) -
             if codes:
                 yield pd.DataFrame({"signature": np.concatenate(found).view(np.int64), "code": np.repeat(codes, [len(x) for x in found])})
 
-    shared = materialise(texts.select("text").mapInPandas(sign, "signature long, code long").repartition("signature").mapInArrow(
-        _share, "signature long, code long, hub long"))
-    pairs = shared.where("code <> hub").select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct()
-    links = materialise(_compare(single, members, pairs, threshold))
+    around = materialise(texts.select("text").mapInPandas(sign, "signature long, code long").repartition("signature").mapInArrow(
+        _share, "hub long, code long").distinct())
+    links = materialise(_compare(single, members, around.toDF("a", "b"), threshold))
     for nearest in (True, False):
         groups = connected_components(links)
-        # buckets whose members are still in several groups; all were compared with the hub already
-        placed = shared.where("code <> hub").join(groups, F.col("code") == F.col("node"), "left").select(
-            "signature", "code", F.coalesce("component", "code").alias("component"))
-        torn = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("signature")
-        open_pairs = placed.join(torn, "signature").join(members.select("code", "n_shingles", "sketch"), "code").repartition(
-            "signature").sortWithinPartitions("signature").mapInPandas(_pair_up(threshold, nearest), "a long, b long").distinct()
+        # sets that share a signature are around the same hub; all were compared with it already
+        placed = around.join(groups, F.col("code") == F.col("node"), "left").select("hub", "code", F.coalesce("component", "code").alias("component"))
+        open_pairs = _deal(placed, members).repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
+            _pair_up(threshold, nearest), "a long, b long").distinct()
         links = materialise(links.union(_compare(single, members, open_pairs, threshold)))
     linked = materialise(members.select("code", "doc_id", "text_key").join(connected_components(links), F.col("code") == F.col("node")).select(
         "code", "component", "doc_id", "text_key"))

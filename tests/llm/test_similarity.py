@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from paysentry.llm import ngram_join, topk_search, vector_dedup
@@ -112,3 +114,31 @@ def test_similar_sets_always_share_a_signature():
             both = len(np.intersect1d(one, other))
             if len(other) and both >= 0.75 * (len(one) + len(other) - both):
                 assert np.intersect1d(ngram_join.signatures(one, 0.75, none), ngram_join.signatures(other, 0.75, none)).size
+
+
+def test_sets_with_many_common_signatures_are_paired_once():
+    signature, code = (x.ravel() for x in np.meshgrid(np.arange(100), np.array([5, 7, 9])))
+    batch = pa.RecordBatch.from_arrays([pa.array(signature), pa.array(code)], names=["signature", "code"])
+    assert [r for b in ngram_join._share(iter([batch])) for r in b.to_pylist()] == [{"hub": 5, "code": 7}, {"hub": 5, "code": 9}]
+
+
+def test_sets_around_a_busy_hub_meet_once_in_small_buckets(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 60).astype(np.uint64)
+    codes = rng.integers(-2**62, 2**62, 700).tolist()
+    sets = [np.unique(np.append(base[1:], rng.integers(0, 2**63, 1).astype(np.uint64))) for _ in codes]
+    members = spark.createDataFrame([(c, len(x), ngram_join.fine_sketch(x)) for c, x in zip(codes, sets, strict=True)],
+                                    "code long, n_shingles long, fine binary")
+    placed = spark.createDataFrame([(1, c, k % 2) for k, c in enumerate(codes)] + [(2, c, 0) for c in codes[::2]], "hub long, code long, component long")
+    dealt = ngram_join._deal(placed, members).cache()
+    assert max(r["count"] for r in dealt.groupBy("bucket").count().collect()) < 450
+    met = dealt.repartition(4, "bucket").sortWithinPartitions("bucket").mapInPandas(ngram_join._pair_up(0.75, False), "a long, b long").collect()
+    assert len(met) == 350 * 350 and {tuple(r) for r in met} == {(min(a, b), max(a, b)) for a in codes[::2] for b in codes[1::2]}
+
+
+def test_many_sketches_differ_as_two_do():
+    rng = np.random.default_rng(6)
+    fine = [ngram_join.fine_sketch(np.unique(rng.integers(0, 2**63, n).astype(np.uint64))) for n in (3, 300, 600, 700, 2500, 9000)]
+    one, other = (x.ravel() for x in np.meshgrid(np.arange(6), np.arange(6)))
+    want = [ngram_join.differing_bits(fine[a], fine[b]) for a, b in zip(one, other, strict=True)]
+    assert ngram_join.Sketches(pd.Series(fine)).differing_bits(one, other).tolist() == want
