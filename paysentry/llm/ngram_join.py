@@ -22,13 +22,17 @@ from paysentry.llm.common import broadcast_if_small, materialise, text_key
 from paysentry.llm.components import connected_components
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: A shingle counts as frequent when more than this share of all texts has it ...
-FREQUENT = 0.0005
+#: A shingle counts as frequent when more than this share of all texts has it, and 8 at least, ...
+FREQUENT = 0.00002
 #: ... and is marked in a table of this many bits, as large for any input.
 MARK_BITS = 24
 #: Bits, at least, of a sketch that bounds how much two sets differ.
 SKETCH_BITS = 1024
-_SETS = "doc_id long, text_key long, n_shingles long, code long, fine binary, shingle long, texts long"
+#: So many of a set's shingles, those with the smallest hashes, find most of its relatives ahead of the signatures ...
+LEAST = 16
+#: ... which are sets with at least about this similarity.
+RELATED = 0.2
+_SETS = "doc_id long, text_key long, n_shingles long, code long, fine binary, least array<long>, shingle long, texts long"
 
 
 class Words(dict):
@@ -65,45 +69,52 @@ def shingles(text: bytes | None, known: Words, words: int = 5) -> np.ndarray:
     return np.unique(mix(sums))
 
 
-def parts_of(band: int) -> int:
+def most_apart(size: float, other: float, threshold: float) -> int:
+    """In how many elements two sets of these sizes differ at most if they are ``threshold`` similar."""
+    return int((size + other) * (1 - threshold) / (1 + threshold) + 1e-9)
+
+
+def parts_of(band: int, threshold: float) -> int:
     """Into how many parts the sets of up to 2^band elements split the domain.
 
-    Enough that nearly all sets fill more parts than can differ; small sets need more, as their
-    elements spread less evenly.
+    More than can differ, and so few that most parts hold several elements; small sets need more, as
+    their elements spread less evenly.
     """
-    return max(1, (1 << band) * (4 if band <= 4 else 1) // (1 if band <= 6 else 2))
+    largest = 1 << band
+    return max(most_apart(largest, largest, threshold) + 1, largest * 4 if band <= 4 else int(largest / 2.4))
 
 
 def signatures(found: np.ndarray, threshold: float, frequent: np.ndarray) -> np.ndarray:
     """Signatures of a set of shingle hashes: any set at least ``threshold`` similar shares one.
 
-    A set of n elements differs from a similar one in at most d = n (1 / threshold - 1) elements, so
-    in at most d parts. In any fixed order of part contents, the first d + 1 of one set and of
-    the other then have a content in common. Contents of frequent shingles only come late in that
-    order, empty parts last, so that few sets ever use them. A set near the top of its size band
-    also enumerates the parts of the next, where larger partners are.
+    Two similar sets differ in at most d elements, so in at most d parts. In any fixed order of part
+    contents, the first d + 1 of one set and of the other then have a content in common. Contents with
+    several rare shingles come first in that order, as unrelated sets hardly share them, those of frequent
+    shingles only come late, and empty parts last. A set near the top of its size band also enumerates the
+    parts of the next, where larger partners are.
     """
     n = len(found)
     if not n:
         return found
-    differ = int(n * (1 / threshold - 1) + 1e-9)
-    band = max(0, math.ceil(math.log2(n)))
     common = frequent[found >> np.uint64(67 - MARK_BITS)] >> (found >> np.uint64(64 - MARK_BITS) & np.uint64(7)).astype(np.uint8) & 1
     mixed, out = mix(found + ODD), []
-    for at in (band, band + 1) if n / threshold > 1 << band else (band,):
-        count = parts_of(at)
+    at = max(0, math.ceil(math.log2(n)))
+    while True:
+        differ, count = most_apart(n, min(n / threshold, 1 << at), threshold), parts_of(at, threshold)
         part = (found >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)  # rises with the sorted hashes
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        rare = np.minimum.reduceat(common, starts) == 0
+        rare = np.add.reduceat(1 - common.astype(np.int64), starts)
         content = np.add.reduceat(mixed, starts)
         names = part[starts]
-        order = np.append(np.flatnonzero(rare), np.flatnonzero(~rare))[:differ + 1]
+        order = np.argsort(-np.minimum(rare, 3), kind="stable")[:differ + 1]
         picked = content[order] + mix(names[order] + np.uint64(at << 40))
         if len(order) <= differ:
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), names)[:differ + 1 - len(order)]
             picked = np.append(picked, mix(empty + np.uint64(at << 40)))
         out.append(mix(picked))
-    return np.concatenate(out)
+        if n / threshold <= 1 << at:
+            return np.concatenate(out)
+        at += 1
 
 
 def sketch(found: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
@@ -128,6 +139,13 @@ def differing_bits(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
+def likeness(a: bytes, b: bytes, size: int, other: int) -> float:
+    """About how similar two sets are, by their fine sketches and sizes."""
+    bits = 8 * min(len(a), len(b))
+    apart = -bits / 2 * math.log(max(1 - 2 * differing_bits(a, b) / bits, 1 / bits))
+    return (size + other - apart) / (size + other + apart)
+
+
 def may_link(differ: np.ndarray, sizes: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
     """Whether pairs of sets can be similar, by the bits in which their sketches differ and their sizes. Never wrongly denies it."""
     most = (sizes + others) * ((1 - threshold) / (1 + threshold)) + 1e-6
@@ -165,10 +183,11 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = [int(mix(x + ODD).sum().astype(np.int64)) for x in sets]
         distinct = dict(zip(codes, sets, strict=True))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(x) for x in sets], "code": codes,
-                            "fine": [fine_sketch(x) for x in sets], "shingle": None, "texts": None})
+                            "fine": [fine_sketch(x) for x in sets], "least": [x[:LEAST].view(np.int64) for x in sets],
+                            "shingle": None, "texts": None})
         found, texts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
-        often = texts >= max(3, FREQUENT * len(batch))
-        yield pd.DataFrame({"doc_id": None, "text_key": None, "n_shingles": None, "code": None, "fine": None,
+        often = texts > 1
+        yield pd.DataFrame({"doc_id": None, "text_key": None, "n_shingles": None, "code": None, "fine": None, "least": None,
                             "shingle": found[often].view(np.int64), "texts": texts[often]})
 
 
@@ -182,18 +201,47 @@ def _mark_frequent(described: DataFrame, documents: int) -> np.ndarray:
     return marks
 
 
+def _centres(members: DataFrame) -> DataFrame:
+    """For sets with relatives (``code``) the smallest of these that shares one of their least shingles (``hub``).
+
+    Sets without a smaller relative have no row. This finds relatives early and may miss some.
+    """
+    keys = members.select("code", F.explode("least").alias("key"))
+    shared = broadcast_if_small(keys.groupBy("key").agg(F.min("code").alias("hub"), F.count("code").alias("sets")).where("sets > 1").drop("sets"))
+
+    @F.pandas_udf("boolean")
+    def related(a: pd.Series, b: pd.Series, size: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([likeness(*x) >= RELATED for x in zip(a, b, size, other, strict=True)], dtype=bool)
+
+    def side(name: str) -> DataFrame:
+        return members.select(F.col("code").alias(name), F.col("fine").alias(f"{name}_fine"), F.col("n_shingles").alias(f"{name}_size"))
+
+    pairs = keys.join(shared, "key").where("code <> hub").select("hub", "code").distinct()
+    return pairs.join(side("hub"), "hub").join(side("code"), "code").where(
+        related("hub_fine", "code_fine", "hub_size", "code_size")).groupBy("code").agg(F.min("hub").alias("hub")).select("hub", "code")
+
+
 def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the signatures dealt to a task: the smallest of the sets that share one (``hub``) with each of the others, once."""
-    held = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
-    if not held:
+    """For the signatures dealt to a task: a set (``hub``) with each of those around it that share one, once.
+
+    A third column names the hub that a set is known to be around, if any. The smallest set of a signature
+    chooses: its known hub, or else itself. Sets known to be around the same one are left out.
+    """
+    held = []
+    for b in batches:
+        code = b.column(1).to_numpy()
+        held.append((b.column(0).to_numpy(), code, b.column(2).fill_null(0).to_numpy() if b.num_columns > 2 else np.zeros_like(code)))
+    if not sum(len(x[0]) for x in held):
         return
-    signature, code = (np.concatenate(x) for x in zip(*held, strict=True))
+    signature, code, known = (np.concatenate(x) for x in zip(*held, strict=True))
     held.clear()
     order = np.lexsort((code, signature))
-    signature, code = signature[order], code[order]
+    signature, code, known = signature[order], code[order], known[order]
+    known = np.where(known == 0, code, known)
     starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
-    hub = np.repeat(code[starts], np.diff(np.append(starts, len(signature))))
-    found = pd.DataFrame({"hub": hub[code != hub], "code": code[code != hub]}).drop_duplicates()
+    hub = np.repeat(known[starts], np.diff(np.append(starts, len(signature))))
+    new = (code != hub) & (known != hub)
+    found = pd.DataFrame({"hub": hub[new], "code": code[new]}).drop_duplicates()
     for at in range(0, len(found), 100_000):
         yield pa.RecordBatch.from_pandas(found[at:at + 100_000], preserve_index=False)
 
@@ -333,29 +381,37 @@ def _group(documents: DataFrame, threshold: float, id_col: str, text_col: str) -
     marks = _mark_frequent(described, sets.count())
     members = materialise(sets.where("n_shingles > 0").groupBy("code").agg(
         F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))).alias("least"),
-        F.first("n_shingles").alias("n_shingles"), F.first("fine").alias("fine")).select(
-        "code", "least.doc_id", "least.text_key", "n_shingles", "fine"))
+        F.first("n_shingles").alias("n_shingles"), F.first("fine").alias("fine"), F.first("least").alias("shingles")).select(
+        "code", "least.doc_id", "least.text_key", "n_shingles", "fine", F.col("shingles").alias("least")))
+    near = materialise(_centres(members))
+    known = broadcast_if_small(sets.select("text_key", "code").join(near, "code").groupBy("text_key").agg(F.min("hub").alias("hub")))
+
+    def rows(codes: list[int], found: list[np.ndarray], hubs: list[int]) -> pd.DataFrame:
+        each = [len(x) for x in found]
+        return pd.DataFrame({"signature": np.concatenate(found).view(np.int64), "code": np.repeat(codes, each), "hub": np.repeat(hubs, each)})
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         known = Words()
         for batch in batches:
-            codes, found = [], []
-            for text in batch["text"]:
+            codes, found, hubs = [], [], []
+            for text, hub in zip(batch["text"], batch["hub"], strict=True):
                 elements = shingles(text, known)
                 code = int(mix(elements + ODD).sum().astype(np.int64))
                 if len(elements) and code not in seen:
                     seen.add(code)
                     codes.append(code)
                     found.append(signatures(elements, threshold, marks))
+                    hubs.append(hub)
                 if len(codes) == 1000:
-                    yield pd.DataFrame({"signature": np.concatenate(found).view(np.int64), "code": np.repeat(codes, [len(x) for x in found])})
-                    codes, found = [], []
+                    yield rows(codes, found, hubs)
+                    codes, found, hubs = [], [], []
             if codes:
-                yield pd.DataFrame({"signature": np.concatenate(found).view(np.int64), "code": np.repeat(codes, [len(x) for x in found])})
+                yield rows(codes, found, hubs)
 
-    around = materialise(texts.select("text").mapInPandas(sign, "signature long, code long").repartition("signature").mapInArrow(
-        _share, "hub long, code long").distinct())
+    signed = texts.join(known, "text_key", "left").select("text", F.coalesce("hub", F.lit(0)).alias("hub")).mapInPandas(
+        sign, "signature long, code long, hub long")
+    around = materialise(signed.repartition("signature").mapInArrow(_share, "hub long, code long").union(near).distinct())
     links = materialise(_compare(single, members, around.toDF("a", "b"), threshold))
     for nearest in (True, False):
         groups = connected_components(links)

@@ -122,6 +122,22 @@ def test_sets_with_many_common_signatures_are_paired_once():
     assert [r for b in ngram_join._share(iter([batch])) for r in b.to_pylist()] == [{"hub": 5, "code": 7}, {"hub": 5, "code": 9}]
 
 
+def test_sets_known_to_be_around_one_hub_are_not_paired_again():
+    signature, code = (x.ravel() for x in np.meshgrid(np.arange(100), np.array([5, 7, 9])))
+    known = pa.array([3 if c < 9 else None for c in code], pa.int64())
+    batch = pa.RecordBatch.from_arrays([pa.array(signature), pa.array(code), known], names=["signature", "code", "hub"])
+    assert [r for b in ngram_join._share(iter([batch])) for r in b.to_pylist()] == [{"hub": 3, "code": 9}]
+
+
+def test_sets_with_one_common_shingle_hardly_share_signatures():
+    rng = np.random.default_rng(7)
+    none = np.zeros(1 << (ngram_join.MARK_BITS - 3), dtype=np.uint8)
+    common = rng.integers(0, 2**63, 1).astype(np.uint64) * np.uint64(2)
+    sets = [np.unique(np.append(common, rng.integers(0, 2**63, 200).astype(np.uint64) * np.uint64(2))) for _ in range(300)]
+    times = np.unique(np.concatenate([ngram_join.signatures(x, 0.75, none) for x in sets]), return_counts=True)[1]
+    assert times[times > 1].sum() <= 6
+
+
 def test_sets_around_a_busy_hub_meet_once_in_small_buckets(spark):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**63, 60).astype(np.uint64)
